@@ -81,23 +81,22 @@ def fct_budget_execution(enriched: DataFrame) -> DataFrame:
     )
 
 
-def fact_from_unified(unified: DataFrame) -> DataFrame:
-    """The execution fact straight from unified lines in one pass over the data.
+GROUP_COLS = SERIES + SERIES_ORDER[:3]
+
+
+def line_groups(unified: DataFrame) -> DataFrame:
+    """Unified lines folded into one row per (agency, category, year, source, name) group.
 
-    Lines are shuffled once, by (agency, category, year, source, name), and
-    ordered by (credit, execution) inside each group, which spreads a large
-    agency over many tasks. Each group is folded into one row of partial
-    sums right after the window, still in the same stage. Only the first
-    line of a group needs a value from outside it (the last line of the
-    previous group of its series); that fix-up runs on the per-group rows,
-    which are few, and the groups then roll up to the fact grain. The result
-    equals ``fct_budget_execution(int_budget_enriched(unified))``.
+    Lines are shuffled once, by the group, and ordered by (credit, execution)
+    inside it, which spreads a large agency over many tasks. Each group is
+    folded right after the window, in the same stage, into exact partial
+    sums plus its first and last line's values. The result is small (one
+    row per group) and carries everything the fact and both dimensions need.
     """
-    group_cols = SERIES + SERIES_ORDER[:3]
     cur, spent = F.col("credito_vigente"), F.col("ejecucion")
     within = Window.partitionBy("_gk").orderBy(cur.asc_nulls_first(), spent.asc_nulls_first())
     lined = unified.select(
-        F.struct(*[F.col(c) for c in group_cols]).alias("_gk"), "credito_vigente", "ejecucion"
+        F.struct(*[F.col(c) for c in GROUP_COLS]).alias("_gk"), "credito_vigente", "ejecucion"
     ).select(
         "*",
         F.row_number().over(within).alias("_rn"),
@@ -114,21 +113,33 @@ def fact_from_unified(unified: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("_rn") > 1, inner_yoy).cast(dec)).alias("s_yoy_inner"),
         F.count(F.when(F.col("_rn") > 1, inner_yoy)).alias("n_yoy_inner"),
-        F.max(F.when(F.col("_rn") == 1, F.struct(cur.alias("c")))).alias("_first"),
-        F.max(F.struct(cur.alias("c"), spent.alias("e"))).alias("_last"),
+        F.max(F.when(F.col("_rn") == 1, F.struct(cur.alias("c")))).alias("first_line"),
+        F.max(F.struct(cur.alias("c"), spent.alias("e"))).alias("last_line"),
     )
-    series_key = F.struct(*[F.col(f"_gk.{c}") for c in SERIES])
-    prior = Window.partitionBy(series_key).orderBy(*[F.col(f"_gk.{c}").asc_nulls_first() for c in SERIES_ORDER[:3]])
-    with_prior = groups.withColumn("_before", F.lag("_last").over(prior))
-    p, c0 = F.col("_before.c"), F.col("_first.c")
+    return groups.select(*[F.col(f"_gk.{c}").alias(c) for c in GROUP_COLS], *groups.columns[1:])
+
+
+def fact_from_groups(groups: DataFrame) -> DataFrame:
+    """Finish the fact from :func:`line_groups`: fix each group's first line, then roll up.
+
+    Only the first line of a group needs a value from outside it: the last
+    line of the previous group of its series. That lag runs over the group
+    rows (few), and the groups then roll up to the fact grain.
+    """
+    series_key = F.struct(*[F.col(c) for c in SERIES])
+    prior = Window.partitionBy(series_key).orderBy(*[F.col(c).asc_nulls_first() for c in SERIES_ORDER[:3]])
+    with_prior = groups.withColumn("_before", F.lag("last_line").over(prior))
+    p, c0 = F.col("_before.c"), F.col("first_line.c")
     first_yoy = F.when(p > 0, pct_of(c0 - p, p)).otherwise(F.lit(0.0))
+    dec = "decimal(38,6)"
+    zero = F.lit(0).cast(dec)
     per_group = with_prior.select(
-        *[F.col(f"_gk.{c}").alias(c) for c in group_cols],
+        *GROUP_COLS,
         "s_cred",
         "s_exec",
         "s_rate",
         "n",
-        (F.coalesce("s_yoy_inner", F.lit(0).cast(dec)) + F.coalesce(first_yoy.cast(dec), F.lit(0).cast(dec))).alias("s_yoy"),
+        (F.coalesce("s_yoy_inner", zero) + F.coalesce(first_yoy.cast(dec), zero)).alias("s_yoy"),
         (F.col("n_yoy_inner") + F.when(first_yoy.isNotNull(), 1).otherwise(0)).alias("n_yoy"),
     )
     n_yoy = F.sum("n_yoy")
@@ -146,9 +157,21 @@ def fact_from_unified(unified: DataFrame) -> DataFrame:
     )
 
 
+def fact_from_unified(unified: DataFrame) -> DataFrame:
+    """The execution fact straight from unified lines in one pass over the data.
+
+    Equals ``fct_budget_execution(int_budget_enriched(unified))`` without
+    materialising row-level previous values.
+    """
+    return fact_from_groups(line_groups(unified))
+
+
 def dim_incisos(unified: DataFrame) -> DataFrame:
     """One name per agency code: credits names first, then the smallest in code-point order.
 
+    Works on unified lines or on :func:`line_groups`, which hold the same
+    distinct (agency, name, source) triples.
+
     Distinct (agency, name, priority) triples come first from a hash
     aggregate; the minimum over (priority, name) then sees only those few
     rows. Agencies whose names are all NULL get no row.
@@ -167,7 +190,7 @@ def dim_incisos(unified: DataFrame) -> DataFrame:
 
 
 def dim_categories(unified: DataFrame) -> DataFrame:
-    """Distinct non-NULL categories numbered 1..n in code-point order.
+    """Distinct non-NULL categories numbered 1..n in code-point order (from lines or line groups).
 
     The numbering window runs on the distinct categories only (a handful of
     rows), after a distributed ``distinct``.

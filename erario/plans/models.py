@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from erario.operators import conform, extraction, marts, staging
+from erario.plans.workspace import ensure_checkpoint_dir
 from erario.sources.tables import RawTables
 
 
@@ -60,17 +61,30 @@ class BudgetModels:
     def int_budget_enriched(self) -> DataFrame:
         return marts.enrich(self.previous_values)
 
+    @cached_property
+    def line_groups(self) -> DataFrame:
+        """Lines folded per (agency, category, year, source, name): the one pass the marts share."""
+        return marts.line_groups(self.int_budget_unified)
+
+    def keep_line_groups(self) -> "BudgetModels":
+        """Checkpoint the line groups (small) so the three marts read lines only once."""
+        ensure_checkpoint_dir(self.raw.spark)
+        self.__dict__["line_groups"] = self.line_groups.checkpoint(eager=True)
+        for name in ("fct_budget_execution", "dim_incisos", "dim_categories"):
+            self.__dict__.pop(name, None)
+        return self
+
     @cached_property
     def fct_budget_execution(self) -> DataFrame:
-        return marts.fact_from_unified(self.int_budget_unified)
+        return marts.fact_from_groups(self.line_groups)
 
     @cached_property
     def dim_incisos(self) -> DataFrame:
-        return marts.dim_incisos(self.int_budget_unified)
+        return marts.dim_incisos(self.line_groups)
 
     @cached_property
     def dim_categories(self) -> DataFrame:
-        return marts.dim_categories(self.int_budget_unified)
+        return marts.dim_categories(self.line_groups)
 
 
 def models_from_dir(spark, root: str, loaded_at: str | None = None) -> BudgetModels:

@@ -49,6 +49,7 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 def materialize_marts(models: BudgetModels, out: str) -> dict[str, str]:
     """Rebuild the three marts as stored tables (the fact partitioned by year); returns their paths."""
     paths = {name: os.path.join(out, name) for name in MART_TABLES}
+    models.keep_line_groups()
     write_fact(models.fct_budget_execution, paths["fct_budget_execution"])
     models.dim_incisos.orderBy("inciso").coalesce(1).write.mode("overwrite").parquet(paths["dim_incisos"])
     models.dim_categories.orderBy("categoria").coalesce(1).write.mode("overwrite").parquet(paths["dim_categories"])
