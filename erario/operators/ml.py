@@ -195,3 +195,17 @@ def top_predictions(scored: DataFrame, pairs: DataFrame, n: int = 15) -> DataFra
         F.col("actual").asc_nulls_first(),
     ]
     return named.orderBy(*order).limit(n).select("inciso", "denominacion_inciso", "predicted_total_credito_vigente", "actual")
+
+
+def _features_sql() -> str:
+    from erario.operators.marts import FCT_BUDGET_EXECUTION_SQL
+
+    return (
+        "SELECT fiscal_year, inciso, coalesce(avg_credito_yoy_pct_change, 0.0) AS yoy_change, "
+        "coalesce(avg_execution_rate_pct, 0.0) AS exec_rate, total_credito_vigente "
+        f"FROM ({FCT_BUDGET_EXECUTION_SQL}) WHERE total_credito_vigente > 0"
+    )
+
+
+# Reference SQL (DuckDB) of the training rows.
+FORECAST_FEATURES_SQL = _features_sql()

@@ -156,3 +156,34 @@ def profile_numeric_approx(tables: dict[str, DataFrame], accuracy: int = APPROX_
         "dataset", "column", "n", "n_null", "mean", "stddev", "min",
         *[F.col("_q")[i].alias(k) for i, k in enumerate(QUARTILES)], "max",
     )
+
+
+def numeric_profile_sql(numeric_columns: dict[str, list[str]]) -> str:
+    """Reference SQL (DuckDB) of :func:`profile_numeric` for the given tables' numeric columns."""
+    long_form = " UNION ALL ".join(
+        f"SELECT '{t}' AS dataset, '{c}' AS \"column\", CAST({c} AS DOUBLE) AS v FROM {t}"
+        for t, cols in numeric_columns.items()
+        for c in cols
+    )
+    picks = ", ".join(
+        f"max(CASE WHEN rn = greatest(ceil(cnt * {f}), 1) THEN v END) AS {k}" for k, f in QUARTILES.items()
+    )
+    return (
+        f"WITH l AS ({long_form}), "
+        "r AS (SELECT dataset, \"column\", v, row_number() OVER (PARTITION BY dataset, \"column\" ORDER BY v) AS rn, "
+        "count(*) OVER (PARTITION BY dataset, \"column\") AS cnt FROM l WHERE v IS NOT NULL), "
+        f"q AS (SELECT dataset, \"column\", {picks} FROM r GROUP BY dataset, \"column\") "
+        "SELECT l.dataset, l.\"column\", CAST(count(v) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS n_null, "
+        "CASE WHEN count(v) > 0 THEN CAST(sum(CAST(v AS DECIMAL(38,6))) AS DOUBLE) / count(v) END AS mean, "
+        "stddev_samp(v) AS stddev, min(v) AS min, any_value(q.p25) AS p25, any_value(q.p50) AS p50, "
+        "any_value(q.p75) AS p75, max(v) AS max FROM l LEFT JOIN q USING (dataset, \"column\") GROUP BY l.dataset, l.\"column\""
+    )
+
+
+# Integer and floating-point columns of the four raw budget tables, as stored.
+RAW_NUMERIC_COLUMNS = {
+    "credit_lines_int": ["a_o", "org_id", "ue_id", "monto_aprobado", "monto_vigente", "monto_ejecutado"],
+    "credit_lines_text": ["a_o", "org_id", "ue_id"],
+    "credit_lines_2021": ["a_o", "organismo_codigo", "ue_codigo"],
+}
+PROFILE_NUMERIC_SQL = numeric_profile_sql(RAW_NUMERIC_COLUMNS)

@@ -91,3 +91,41 @@ def quality_report(spark: SparkSession, models: dict[str, DataFrame], checks: li
 
 class QualityCheckFailed(RuntimeError):
     """Raised when a run's declared checks report failures."""
+
+
+# Reference SQL (DuckDB): the declared checks over the models' reference SQL.
+def _sql() -> str:
+    from erario.operators.conform import INT_BUDGET_UNIFIED_SQL
+    from erario.operators.extraction import STG_PDF_EXTRACTIONS_SQL
+    from erario.operators.marts import DIM_CATEGORIES_SQL, DIM_INCISOS_SQL, FCT_BUDGET_EXECUTION_SQL, INT_BUDGET_ENRICHED_SQL
+    from erario.operators.staging import STG_BUDGET_CREDITS_SQL
+
+    models = {
+        "stg_budget_credits": STG_BUDGET_CREDITS_SQL,
+        "stg_pdf_extractions": STG_PDF_EXTRACTIONS_SQL,
+        "int_budget_unified": INT_BUDGET_UNIFIED_SQL,
+        "int_budget_enriched": INT_BUDGET_ENRICHED_SQL,
+        "fct_budget_execution": FCT_BUDGET_EXECUTION_SQL,
+        "dim_incisos": DIM_INCISOS_SQL,
+        "dim_categories": DIM_CATEGORIES_SQL,
+    }
+    parts = []
+    for c in DECLARED_CHECKS:
+        src = models[c.model]
+        if c.check == "not_null":
+            q = f"SELECT count(*) FROM ({src}) WHERE {c.column} IS NULL"
+        elif c.check == "unique":
+            q = f"SELECT count(*) FROM (SELECT {c.column} FROM ({src}) WHERE {c.column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+        else:
+            q = (
+                f"SELECT count(*) FROM ({src}) m WHERE m.{c.column} IS NOT NULL AND NOT EXISTS "
+                f"(SELECT 1 FROM ({models[c.parent]}) p WHERE p.{c.parent_column} = m.{c.column})"
+            )
+        parts.append(
+            f"SELECT '{c.model}' AS model, '{c.column}' AS \"column\", '{c.check}' AS \"check\", "
+            f"CAST(({q}) AS BIGINT) AS failures, ({q}) = 0 AS passed"
+        )
+    return " UNION ALL ".join(parts)
+
+
+BUDGET_QUALITY_REPORT_SQL = _sql()

@@ -64,16 +64,28 @@ def stored_marts(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFr
     }
 
 
-def affected_years(stored: DataFrame, batch_unified: DataFrame) -> DataFrame:
-    """Years whose fact rows a batch of lines can change.
-
-    The batch's own years, plus, for every series (agency, category) the
-    batch touches in a year, the next year that series has: its first line
-    there takes its previous values from the batch's year. Presence of a
-    series in a year is read from the stored fact, which has a row for every
-    (year, agency, category) that has lines.
+def renamed_series(base: BudgetModels, combined: BudgetModels) -> DataFrame:
+    """(agency, category, year) of extraction records whose canonical name a batch changes.
+
+    New credit lines can bring a spelling that sorts first; every extraction
+    record of that agency, in any year, is then repaired to the new name.
+    """
+    old = base.canonical_names.select("inciso", F.col("canonical_name").alias("_old"))
+    new = combined.canonical_names.select("inciso", F.col("canonical_name").alias("_new"))
+    changed = old.join(new, "inciso", "full").filter(~F.col("_old").eqNullSafe(F.col("_new"))).select("inciso")
+    return combined.stg_pdf_extractions.join(changed, "inciso", "left_semi").select("inciso", "categoria", "fiscal_year")
+
+
+def affected_years(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """Years whose fact rows change when lines of the ``touched`` (agency, category, year) series change.
+
+    The touched years themselves, plus, for every touched series and year,
+    the next year that series has: its first line there takes its previous
+    values from the touched year. Presence of a series in a year is read
+    from the stored fact, which has a row for every (year, agency, category)
+    that has lines.
     """
-    touched = batch_unified.select("inciso", "categoria", "fiscal_year").distinct()
+    touched = touched.select("inciso", "categoria", "fiscal_year").distinct()
     present = stored.select("inciso", "categoria", "fiscal_year").unionByName(touched).distinct()
     series = F.struct("inciso", "categoria")
     nxt = present.withColumn("_next", F.lead("fiscal_year").over(Window.partitionBy(series).orderBy("fiscal_year")))
@@ -86,11 +98,11 @@ def affected_years(stored: DataFrame, batch_unified: DataFrame) -> DataFrame:
     )
 
 
-def years_needed(stored: DataFrame, batch_unified: DataFrame, affected: list[int]) -> list[int]:
+def years_needed(stored: DataFrame, touched: DataFrame, affected: list[int]) -> list[int]:
     """Affected years plus, for every series present in them, the series' previous year."""
     present = (
         stored.select("inciso", "categoria", "fiscal_year")
-        .unionByName(batch_unified.select("inciso", "categoria", "fiscal_year"))
+        .unionByName(touched.select("inciso", "categoria", "fiscal_year"))
         .distinct()
     )
     prev = present.withColumn(
@@ -104,35 +116,38 @@ def upsert_fact_years(spark: SparkSession, path: str, base: RawTables, batch: Ra
     """Merge a batch of lines into the stored fact, replacing only the year partitions it affects.
 
     ``base`` holds the lines the stored fact was built from and ``batch`` the
-    new ones; the affected years are recomputed from both and the result
-    equals a full rebuild. Rerunning the same batch rewrites the same rows.
+    new ones. A batch changes the years of its own lines, the years whose
+    extraction records it renames (through new canonical names), and the
+    next year of each series touched in those years. Those years are
+    recomputed from both inputs and overwritten; the result equals a full
+    rebuild, and rerunning the same batch rewrites the same rows.
     """
+    ensure_checkpoint_dir(spark)
     stored = read_fact(spark, path)
-    batch_unified = BudgetModels(batch).int_budget_unified
-    affected = sorted(r[0] for r in affected_years(stored, batch_unified).collect())
+    full = BudgetModels(_union_all(spark, base, batch))
+    touched = (
+        BudgetModels(batch).int_budget_unified.select("inciso", "categoria", "fiscal_year")
+        .unionByName(renamed_series(BudgetModels(base), full))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    affected = sorted(r[0] for r in affected_years(stored, touched).collect())
     if not affected:
         return []
-    needed = years_needed(stored, batch_unified, affected)
+    needed = years_needed(stored, touched, affected)
     combined = BudgetModels(
-        RawTables(
-            spark,
-            None,
-            {
-                "credit_lines_int": _union_years(base, batch, "credit_lines_int", needed),
-                "credit_lines_text": _union_years(base, batch, "credit_lines_text", needed),
-                "credit_lines_2021": _union_years(base, batch, "credit_lines_2021", needed),
-                "pdf_extractions": _union_years(base, batch, "pdf_extractions", needed),
-            },
-        )
+        RawTables(spark, None, {name: _union_years(base, batch, name, needed) for name in _RAW_NAMES})
     )
     # Names are repaired with the canonical names of all credit lines, not only the needed years.
-    full = BudgetModels(_union_all(spark, base, batch))
     combined.__dict__["canonical_names"] = full.canonical_names
     recomputed = combined.fct_budget_execution.filter(F.col("fiscal_year").isin(affected))
     write_fact(recomputed, path, years=recomputed)
     return affected
 
 
+_RAW_NAMES = ("credit_lines_int", "credit_lines_text", "credit_lines_2021", "pdf_extractions")
+
+
 def _year_col(name: str) -> str:
     return "fiscal_year" if name == "pdf_extractions" else "a_o"
 
@@ -161,7 +176,7 @@ def _union_years(base: RawTables, batch: RawTables, name: str, years: list[int])
 
 def _union_all(spark: SparkSession, base: RawTables, batch: RawTables) -> RawTables:
     merged = {}
-    for name in ("credit_lines_int", "credit_lines_text", "credit_lines_2021", "pdf_extractions"):
+    for name in _RAW_NAMES:
         parts = []
         for tables in (base, batch):
             try:
@@ -247,3 +262,25 @@ def enforce_quality(report: DataFrame) -> DataFrame:
     if failed:
         raise quality.QualityCheckFailed("; ".join(f"{r.model}.{r.column} {r.check}: {r.failures}" for r in failed))
     return report
+
+
+# Reference SQL (DuckDB) over the raw tables.
+def _sql() -> dict[str, str]:
+    from erario.operators.marts import DIM_CATEGORIES_SQL, DIM_INCISOS_SQL, FCT_BUDGET_EXECUTION_SQL as FCT
+
+    s = {
+        "fact_partitioned_write": f"SELECT fiscal_year, CAST(count(*) AS BIGINT) AS n_rows FROM ({FCT}) GROUP BY fiscal_year",
+        "materialize_marts": (
+            f"SELECT 'fct_budget_execution' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM ({FCT}) UNION ALL "
+            f"SELECT 'dim_incisos', CAST(count(*) AS BIGINT) FROM ({DIM_INCISOS_SQL}) UNION ALL "
+            f"SELECT 'dim_categories', CAST(count(*) AS BIGINT) FROM ({DIM_CATEGORIES_SQL})"
+        ),
+        "fact_year_upsert": FCT,
+    }
+    return s
+
+
+STORAGE_SQL = _sql()
+FACT_PARTITIONED_WRITE_SQL = STORAGE_SQL["fact_partitioned_write"]
+MATERIALIZE_MARTS_SQL = STORAGE_SQL["materialize_marts"]
+FACT_YEAR_UPSERT_SQL = STORAGE_SQL["fact_year_upsert"]

@@ -60,3 +60,19 @@ def register_sources(spark: SparkSession, listing: DataFrame, lake_root: str | N
         for name, paths in by_name.items():
             spark.read.parquet(*paths).createOrReplaceTempView(name)
     return counts
+
+
+def _sql() -> str:
+    listed = " UNION ALL ".join(f"SELECT '{n}' AS name, '{p}' AS path" for n, ps in REGISTERED_FILES.items() for p in ps)
+    names = " UNION ALL ".join(f"SELECT '{n}' AS name" for n in list(REGISTERED_FILES) + list(REGISTERED_RULES))
+    rules = " UNION ALL ".join(
+        f"SELECT '{n}' AS name, path FROM lake_objects WHERE NOT ends_with(path, '/') AND starts_with(path, '{pre}') "
+        f"AND contains(path, '{mid}') AND ends_with(path, '{suf}')"
+        for n, (pre, mid, suf) in REGISTERED_RULES.items()
+    )
+    found = f"SELECT l.name, l.path FROM ({listed}) l JOIN lake_objects o ON o.path = l.path UNION ALL {rules}"
+    return f"SELECT n.name, CAST(count(f.path) AS BIGINT) AS n_files FROM ({names}) n LEFT JOIN ({found}) f USING (name) GROUP BY n.name"
+
+
+# Reference SQL (DuckDB) over ``lake_objects``.
+SOURCE_REGISTRATION_SQL = _sql()

@@ -43,3 +43,16 @@ def staged_table(spark: SparkSession, out: str) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
     return appended_batches(spark, os.path.join(out, "quarantine"))
+
+
+def _sql() -> str:
+    from erario.operators.extraction import STG_PDF_EXTRACTIONS_SQL
+
+    return (
+        "SELECT inciso, denominacion_inciso, categoria, monto, fiscal_year, pdf_source_file, data_source "
+        f"FROM ({STG_PDF_EXTRACTIONS_SQL})"
+    )
+
+
+# Reference SQL (DuckDB): the staged table after the whole stream.
+EXTRACTION_STREAM_INGEST_SQL = _sql()

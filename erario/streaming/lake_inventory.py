@@ -41,3 +41,12 @@ def run_zone_counts(spark: SparkSession, objects_stream: DataFrame, table: str,
     )
     query.awaitTermination()
     return latest_version(spark, table)
+
+
+# Reference SQL (DuckDB) of the final zone table over the whole listing.
+LAKE_INVENTORY_STREAM_SQL = (
+    "SELECT zone, CAST(count(*) AS BIGINT) AS n_objects, CAST(sum(size_bytes) AS BIGINT) AS total_bytes, "
+    "max(modified_at) AS last_modified, CAST(count(*) FILTER (WHERE size_bytes = 0) AS BIGINT) AS n_empty FROM ("
+    "SELECT regexp_extract(path, '^([^/]+/[^/]+/)', 1) AS zone, size_bytes, modified_at FROM lake_objects "
+    "WHERE NOT ends_with(path, '/')) WHERE zone <> '' GROUP BY zone"
+)
