@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import exact_mean, exact_sum, execution_rate, pct_of, surrogate_key
@@ -42,6 +42,7 @@ def previous_values(unified: DataFrame, split_depth: int = 3) -> DataFrame:
         values=["credito_vigente", "ejecucion"],
         out=["prev_year_credito", "prev_year_ejecucion"],
         split_depth=split_depth,
+        bucket=amount_bucket,
     )
 
 
@@ -82,52 +83,74 @@ def fct_budget_execution(enriched: DataFrame) -> DataFrame:
 
 
 GROUP_COLS = SERIES + SERIES_ORDER[:3]
+# Resolution of the credit-amount split inside a group: buckets per doubling of |credit|.
+BUCKETS_PER_DOUBLING = 1
 
 
-def line_groups(unified: DataFrame) -> DataFrame:
-    """Unified lines folded into one row per (agency, category, year, source, name) group.
+def amount_bucket(col: Column, per_doubling: int = BUCKETS_PER_DOUBLING) -> Column:
+    """An order-preserving bucket of an amount: sign times floor(log2(|x| + 1) * per_doubling).
 
-    Lines are shuffled once, by the group, and ordered by (credit, execution)
-    inside it, which spreads a large agency over many tasks. Each group is
-    folded right after the window, in the same stage, into exact partial
-    sums plus its first and last line's values. The result is small (one
-    row per group) and carries everything the fact and both dimensions need.
+    Non-decreasing in the amount, NULL for NULL (which sorts first, like the
+    amount itself), so splitting a group by it keeps the group's row order.
+    """
+    mag = F.floor(F.log2(F.abs(col) + F.lit(1.0)) * F.lit(float(per_doubling)))
+    return (F.signum(col) * mag).cast("int")
+
+
+def line_groups(unified: DataFrame, per_doubling: int = BUCKETS_PER_DOUBLING) -> DataFrame:
+    """Unified lines folded into one row per (agency, category, year, source, name, credit bucket).
+
+    Identical lines are first collapsed to one row with a count by a hash
+    aggregate that combines map-side, so repeated lines never travel twice.
+    The distinct lines are then shuffled by their group and an
+    order-preserving credit bucket, and ordered by (credit, execution)
+    inside it: a large agency, or one large group, spreads over many tasks.
+    Each bucket is folded right after the window, in the same stage, into
+    exact partial sums plus its first and last line's values. The result is
+    small (one row per bucket) and carries everything the fact and both
+    dimensions need.
     """
     cur, spent = F.col("credito_vigente"), F.col("ejecucion")
+    collapsed = unified.groupBy(
+        *GROUP_COLS, amount_bucket(cur, per_doubling).alias("credit_bucket"), "credito_vigente", "ejecucion"
+    ).agg(F.count(F.lit(1)).alias("_k"))
+    keys = GROUP_COLS + ["credit_bucket"]
     within = Window.partitionBy("_gk").orderBy(cur.asc_nulls_first(), spent.asc_nulls_first())
-    lined = unified.select(
-        F.struct(*[F.col(c) for c in GROUP_COLS]).alias("_gk"), "credito_vigente", "ejecucion"
+    lined = collapsed.select(
+        F.struct(*[F.col(c) for c in keys]).alias("_gk"), "credito_vigente", "ejecucion", "_k"
     ).select(
         "*",
         F.row_number().over(within).alias("_rn"),
         F.lag(cur).over(within).alias("_prev"),
     )
-    prev = F.col("_prev")
+    prev, k = F.col("_prev"), F.col("_k")
     inner_yoy = F.when(prev > 0, pct_of(cur - prev, prev)).otherwise(F.lit(0.0))
     rate = execution_rate(spent, cur)
     dec = "decimal(38,6)"
+    # Copies after the first of a distinct line have themselves as previous line: change 0, never NULL.
     groups = lined.groupBy("_gk").agg(
-        F.sum(cur.cast(dec)).alias("s_cred"),
-        F.sum(spent.cast(dec)).alias("s_exec"),
-        F.sum(rate.cast(dec)).alias("s_rate"),
-        F.count(F.lit(1)).alias("n"),
+        F.sum(cur.cast(dec) * k).alias("s_cred"),
+        F.sum(spent.cast(dec) * k).alias("s_exec"),
+        F.sum(rate.cast(dec) * k).alias("s_rate"),
+        F.sum(k).alias("n"),
         F.sum(F.when(F.col("_rn") > 1, inner_yoy).cast(dec)).alias("s_yoy_inner"),
-        F.count(F.when(F.col("_rn") > 1, inner_yoy)).alias("n_yoy_inner"),
+        (F.count(F.when(F.col("_rn") > 1, inner_yoy)) + F.sum(k - 1)).alias("n_yoy_inner"),
         F.max(F.when(F.col("_rn") == 1, F.struct(cur.alias("c")))).alias("first_line"),
         F.max(F.struct(cur.alias("c"), spent.alias("e"))).alias("last_line"),
     )
-    return groups.select(*[F.col(f"_gk.{c}").alias(c) for c in GROUP_COLS], *groups.columns[1:])
+    return groups.select(*[F.col(f"_gk.{c}").alias(c) for c in keys], *groups.columns[1:])
 
 
 def fact_from_groups(groups: DataFrame) -> DataFrame:
-    """Finish the fact from :func:`line_groups`: fix each group's first line, then roll up.
+    """Finish the fact from :func:`line_groups`: fix each bucket's first line, then roll up.
 
-    Only the first line of a group needs a value from outside it: the last
-    line of the previous group of its series. That lag runs over the group
-    rows (few), and the groups then roll up to the fact grain.
+    Only the first line of a bucket needs a value from outside it: the last
+    line of the bucket before it in its series. That lag runs over the
+    bucket rows (few), and the buckets then roll up to the fact grain.
     """
     series_key = F.struct(*[F.col(c) for c in SERIES])
-    prior = Window.partitionBy(series_key).orderBy(*[F.col(c).asc_nulls_first() for c in SERIES_ORDER[:3]])
+    order = SERIES_ORDER[:3] + ["credit_bucket"]
+    prior = Window.partitionBy(series_key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     with_prior = groups.withColumn("_before", F.lag("last_line").over(prior))
     p, c0 = F.col("_before.c"), F.col("first_line.c")
     first_yoy = F.when(p > 0, pct_of(c0 - p, p)).otherwise(F.lit(0.0))
@@ -151,7 +174,7 @@ def fact_from_groups(groups: DataFrame) -> DataFrame:
             (F.sum("s_rate").cast("double") / F.sum("n")).alias("avg_execution_rate_pct"),
             F.when(n_yoy > 0, F.sum("s_yoy").cast("double") / n_yoy).alias("avg_credito_yoy_pct_change"),
             F.sum("n").alias("record_count"),
-            F.count(F.lit(1)).alias("source_count"),
+            F.count_distinct("data_source").alias("source_count"),
         )
         .select(surrogate_key(*FACT_KEYS).alias("execution_id"), *FACT_COLUMNS[1:])
     )

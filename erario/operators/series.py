@@ -11,7 +11,9 @@ row of the group before it, comes from a per-group summary that is tiny
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,14 +24,19 @@ def lag_in_series(
     values: list[str],
     out: list[str],
     split_depth: int = 1,
+    bucket: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Add ``out[i]`` = ``values[i]`` of the previous row within ``series`` ordered by ``order``.
 
     Ordering is ascending with NULLs first on every column; rows tied on the
     whole order must be interchangeable for the result to be deterministic.
     ``split_depth`` is how many leading ``order`` columns also split the work.
+    ``bucket``, when given, maps the next order column to an order-preserving
+    bucket (non-decreasing, NULL first) that splits each group further.
     """
     split, rest = order[:split_depth], order[split_depth:]
+    df = df.withColumn("_bucket", bucket(F.col(rest[0])) if bucket is not None else F.lit(0))
+    split = split + ["_bucket"]
     gk = F.struct(*[F.col(c) for c in series + split])
     within = Window.partitionBy("_gk").orderBy(*[F.col(c).asc_nulls_first() for c in rest])
     lagged = df.withColumn("_gk", gk).select(
@@ -48,7 +55,7 @@ def lag_in_series(
     before = last.select("_gk", F.lag("_last").over(prior).alias("_prev"))
     joined = lagged.join(before, "_gk", "left")
     first = F.col("_rn") == 1
-    cols = [c for c in df.columns]
+    cols = [c for c in df.columns if c != "_bucket"]
     cols += [
         F.when(first, F.col(f"_prev.v{i}")).otherwise(F.col(f"_lag{i}")).alias(o)
         for i, (v, o) in enumerate(zip(values, out))

@@ -89,8 +89,9 @@ def test_split_lag_equals_single_window(spark):
     series, order, values = marts.SERIES, marts.SERIES_ORDER, ["credito_vigente", "ejecucion"]
     expected = _brute_lag(df, series, order, values)
     for depth in (1, 2, 3):
-        got = lag_in_series(df, series, order, values, ["p_credito_vigente", "p_ejecucion"], split_depth=depth)
-        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+        for bucket in (None, marts.amount_bucket):
+            got = lag_in_series(df, series, order, values, ["p_credito_vigente", "p_ejecucion"], depth, bucket)
+            assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
 def test_hand_series_changes(spark):
