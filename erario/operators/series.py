@@ -31,8 +31,9 @@ def lag_in_series(
     Ordering is ascending with NULLs first on every column; rows tied on the
     whole order must be interchangeable for the result to be deterministic.
     ``split_depth`` is how many leading ``order`` columns also split the work.
-    ``bucket``, when given, maps the next order column to an order-preserving
-    bucket (non-decreasing, NULL first) that splits each group further.
+    ``bucket``, when given, maps the next order column (a number) to an
+    order-preserving bucket (non-decreasing, NULL first) that splits each
+    group further.
     """
     split, rest = order[:split_depth], order[split_depth:]
     df = df.withColumn("_bucket", bucket(F.col(rest[0])) if bucket is not None else F.lit(0))
