@@ -48,7 +48,7 @@ def _well_formed(c: str, pattern: str) -> Column:
     return F.col(c).isNull() | F.col(c).rlike(pattern)
 
 
-def _checks(gate_years=GATE_YEARS, max_amount=MAX_AMOUNT, agency_range=AGENCY_RANGE,
+def _rules(gate_years=GATE_YEARS, max_amount=MAX_AMOUNT, agency_range=AGENCY_RANGE,
             year_range=YEAR_RANGE, prefixes=None) -> list[tuple[str, Column]]:
     """The ordered rules, each as (reason, column that is true when the record fails it)."""
     prefixes = JUNK_NAME_PREFIXES if prefixes is None else prefixes
@@ -88,7 +88,7 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
 
 def validate_extractions(raw: DataFrame) -> DataFrame:
     """Records whose numbers are well formed, amount at most 1e15 and year in 1985-2030, as text."""
-    checks = dict(_checks())
+    checks = dict(_rules())
     return raw.filter(~checks["malformed"] & ~checks["gate"]).select(*RAW_COLUMNS)
 
 
@@ -134,7 +134,7 @@ def stg_pdf_extractions(raw: DataFrame, at: str | None = None) -> DataFrame:
 
 def with_rejection_reason(raw: DataFrame) -> DataFrame:
     """Every raw record with ``reason``: the first rule it fails, NULL when it is accepted."""
-    return raw.select(*RAW_COLUMNS, _first_failure(_checks()).alias("reason"))
+    return raw.select(*RAW_COLUMNS, _first_failure(_rules()).alias("reason"))
 
 
 def extraction_rejections(raw: DataFrame) -> DataFrame:

@@ -158,3 +158,62 @@ def resource_manifest(catalog: DataFrame, listed: DataFrame, dump_base: str = DE
         F.lit("catalog").alias("origin"), F.col("resource_id").alias("item"), "name", "url", "via_datastore", "lake_path"
     )
     return cat.unionByName(listed_manifest(listed, dump_base))
+
+
+# Reference SQL (DuckDB) over ``catalog_responses`` and ``listed_resources``.
+def _sql(org: str = DEFAULT_ORG, dump_base: str = DEFAULT_DUMP_BASE) -> dict[str, str]:
+    valid = (
+        "SELECT response_id, fetched_at, body FROM catalog_responses WHERE body IS NOT NULL AND json_valid(body) "
+        "AND json_extract(body, '$.success') = 'true'::JSON"
+    )
+    pkgs = (
+        "SELECT response_id, fetched_at, unnest(CAST(json_extract(body, '$.result.results') AS JSON[])) AS p FROM (" + valid + ")"
+    )
+    listed = (
+        "SELECT response_id, fetched_at, json_extract_string(p, '$.name') AS package_name, json_extract_string(p, '$.title') AS title, "
+        "json_extract_string(p, '$.organization.name') AS org_name, "
+        "coalesce(CAST(json_extract(p, '$.resources') AS JSON[]), []) AS resources FROM (" + pkgs + ")"
+    )
+    latest = (
+        "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY package_name ORDER BY fetched_at DESC, response_id DESC) AS rn "
+        f"FROM ({listed}) WHERE org_name = '{org}') WHERE rn = 1"
+    )
+    fmt = (
+        "CASE WHEN list_contains(json_keys(r), 'format') THEN json_extract_string(r, '$.format') ELSE '?' END"
+    )
+    s = {}
+    s["catalog_packages"] = (
+        f"SELECT package_name, substring(title, 1, {TITLE_WIDTH}) AS title60, "
+        f"[{fmt} FOR r IN resources] AS formats FROM ({latest})"
+    )
+    res = (
+        "SELECT response_id, fetched_at, package_name, unnest(resources) AS r FROM (" + latest + ")"
+    )
+    picked = (
+        "SELECT * FROM (SELECT package_name, json_extract_string(r, '$.id') AS resource_id, json_extract_string(r, '$.url') AS url, "
+        "coalesce(json_extract_string(r, '$.name'), 'unknown') AS name, "
+        "coalesce(TRY_CAST(json_extract(r, '$.datastore_active') AS BOOLEAN), false) AS via_datastore, "
+        "row_number() OVER (PARTITION BY json_extract_string(r, '$.id') ORDER BY fetched_at DESC, response_id DESC, package_name) AS rn "
+        f"FROM ({res}) WHERE upper(json_extract_string(r, '$.format')) = 'CSV' AND json_extract_string(r, '$.url') <> '') WHERE rn = 1"
+    )
+    s["catalog_csv_resources"] = f"SELECT package_name, resource_id, url, name FROM ({picked})"
+    s["catalog_ingest_run"] = (
+        "SELECT resource_id, package_name, name, CASE WHEN via_datastore THEN "
+        f"'{dump_base}/' || resource_id || '?bom=True&format=csv' ELSE url END AS url, via_datastore, "
+        f"'raw/ckan/' || package_name || '_' || resource_id || '.parquet' AS lake_path FROM ({picked})"
+    )
+    s["resource_manifest"] = (
+        f"SELECT 'catalog' AS origin, resource_id AS item, name, url, via_datastore, lake_path FROM ({s['catalog_ingest_run']}) "
+        "UNION ALL SELECT 'listed', name, name, CASE WHEN resource_id IS NOT NULL AND resource_id <> '' THEN "
+        f"'{dump_base}/' || resource_id || '?bom=True&format=csv' ELSE url END, "
+        "resource_id IS NOT NULL AND resource_id <> '', 'raw/transparency/' || name || '.parquet' FROM listed_resources "
+        "WHERE (resource_id IS NOT NULL AND resource_id <> '') OR (url IS NOT NULL AND url <> '')"
+    )
+    return s
+
+
+CATALOG_SQL = _sql()
+CATALOG_PACKAGES_SQL = CATALOG_SQL["catalog_packages"]
+CATALOG_CSV_RESOURCES_SQL = CATALOG_SQL["catalog_csv_resources"]
+CATALOG_INGEST_RUN_SQL = CATALOG_SQL["catalog_ingest_run"]
+RESOURCE_MANIFEST_SQL = CATALOG_SQL["resource_manifest"]

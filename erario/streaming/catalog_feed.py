@@ -70,3 +70,26 @@ def run_catalog_feed(spark: SparkSession, responses_stream: DataFrame, table: st
     )
     query.awaitTermination()
     return latest_version(spark, table)
+
+
+def _sql() -> str:
+    valid = (
+        "SELECT response_id, fetched_at, body FROM catalog_responses WHERE body IS NOT NULL AND json_valid(body) "
+        "AND json_extract(body, '$.success') = 'true'::JSON"
+    )
+    listings = (
+        "SELECT DISTINCT response_id, fetched_at, json_extract_string(p, '$.name') AS package_name, "
+        "json_extract_string(p, '$.title') AS title, json_extract_string(p, '$.organization.name') AS org_name, "
+        "CAST(coalesce(json_array_length(json_extract(p, '$.resources')), 0) AS BIGINT) AS n_resources FROM ("
+        "SELECT response_id, fetched_at, unnest(CAST(json_extract(body, '$.result.results') AS JSON[])) AS p FROM (" + valid + "))"
+    )
+    return (
+        "SELECT package_name, arg_max(title, (fetched_at, response_id)) AS title, arg_max(org_name, (fetched_at, response_id)) AS org_name, "
+        "arg_max(n_resources, (fetched_at, response_id)) AS n_resources, min(fetched_at) AS first_seen_at, "
+        "max(fetched_at) AS last_seen_at, CAST(count(DISTINCT response_id) AS BIGINT) AS n_responses "
+        f"FROM ({listings}) WHERE package_name IS NOT NULL GROUP BY package_name"
+    )
+
+
+# Reference SQL (DuckDB): the package table after the whole response stream.
+CATALOG_CHANGE_FEED_SQL = _sql()

@@ -6,9 +6,9 @@ import pytest
 
 from erario.operators import ml, profiling, quality
 from erario.plans import analysis, ingest, profile, storage, streams
-from erario.sources import lake, registry
+from erario.sources import catalog, lake, registry
 from erario.sources.tables import read_table
-from erario.streaming import extraction_ingest, lake_inventory
+from erario.streaming import catalog_feed, extraction_ingest, lake_inventory
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -25,6 +25,11 @@ CASES = [
     (ingest.source_registration, registry.SOURCE_REGISTRATION_SQL),
     (streams.lake_inventory_stream, lake_inventory.LAKE_INVENTORY_STREAM_SQL),
     (streams.extraction_stream_ingest, extraction_ingest.EXTRACTION_STREAM_INGEST_SQL),
+    (streams.catalog_change_feed, catalog_feed.CATALOG_CHANGE_FEED_SQL),
+    (ingest.catalog_packages, catalog.CATALOG_PACKAGES_SQL),
+    (ingest.catalog_csv_resources, catalog.CATALOG_CSV_RESOURCES_SQL),
+    (ingest.catalog_ingest_run, catalog.CATALOG_INGEST_RUN_SQL),
+    (ingest.resource_manifest, catalog.RESOURCE_MANIFEST_SQL),
 ]
 
 
