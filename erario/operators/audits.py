@@ -185,6 +185,43 @@ def amount_parse_audit(raw_text: DataFrame, raw_2021: DataFrame) -> DataFrame:
     )
 
 
+def category_execution_by_year(unified: DataFrame) -> DataFrame:
+    """Credit, execution and credit-weighted execution rate per spending category and year, credit files only."""
+    agg = (
+        _credit_rows(unified)
+        .groupBy("fiscal_year", "categoria")
+        .agg(
+            exact_sum("credito_vigente").alias("credito"),
+            exact_sum("ejecucion").alias("ejecucion"),
+            F.count_distinct("inciso").alias("n_agencies"),
+            F.count(F.lit(1)).alias("n_lines"),
+        )
+    )
+    c, e = F.col("credito"), F.col("ejecucion")
+    return agg.select(
+        "fiscal_year", "categoria", "credito", "ejecucion",
+        F.when(c > 0, e / c * F.lit(100.0)).alias("weighted_rate"), "n_agencies", "n_lines",
+    )
+
+
+def agency_source_coverage(unified: DataFrame) -> DataFrame:
+    """Per agency: the years its credit lines and its extraction records cover, and their overlap."""
+    is_credit = F.col("data_source").startswith("credits")
+    years = unified.groupBy("inciso", "fiscal_year").agg(
+        F.max(is_credit.cast("int")).alias("_c"), F.max((~is_credit).cast("int")).alias("_p")
+    )
+    c, p, y = F.col("_c") == 1, F.col("_p") == 1, F.col("fiscal_year")
+    return years.groupBy("inciso").agg(
+        F.count_if(c).alias("credit_years"),
+        F.min(F.when(c, y)).alias("first_credit_year"),
+        F.max(F.when(c, y)).alias("last_credit_year"),
+        F.count_if(p).alias("pdf_years"),
+        F.min(F.when(p, y)).alias("first_pdf_year"),
+        F.max(F.when(p, y)).alias("last_pdf_year"),
+        F.count_if(c & p).alias("both_years"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables.
 def _sql() -> dict[str, str]:
     from erario.functions import sql_exact_sum, sql_parse_decimal_comma, sql_pct_of
@@ -238,6 +275,21 @@ def _sql() -> dict[str, str]:
         "HAVING count(*) FILTER (WHERE starts_with(data_source, 'credits')) > 0 "
         "AND count(*) FILTER (WHERE data_source = 'pdf_extraction') > 0"
     )
+    s["category_execution_by_year"] = (
+        "SELECT fiscal_year, categoria, credito, ejecucion, CASE WHEN credito > 0 THEN ejecucion / credito * 100.0 END AS weighted_rate, "
+        "n_agencies, n_lines FROM (SELECT fiscal_year, categoria, "
+        f"{sql_exact_sum('credito_vigente')} AS credito, {sql_exact_sum('ejecucion')} AS ejecucion, "
+        "CAST(count(DISTINCT inciso) AS BIGINT) AS n_agencies, CAST(count(*) AS BIGINT) AS n_lines "
+        f"FROM ({UNI}) WHERE starts_with(data_source, 'credits') GROUP BY fiscal_year, categoria)"
+    )
+    s["agency_source_coverage"] = (
+        "SELECT inciso, CAST(count(*) FILTER (WHERE c) AS BIGINT) AS credit_years, min(fiscal_year) FILTER (WHERE c) AS first_credit_year, "
+        "max(fiscal_year) FILTER (WHERE c) AS last_credit_year, CAST(count(*) FILTER (WHERE p) AS BIGINT) AS pdf_years, "
+        "min(fiscal_year) FILTER (WHERE p) AS first_pdf_year, max(fiscal_year) FILTER (WHERE p) AS last_pdf_year, "
+        "CAST(count(*) FILTER (WHERE c AND p) AS BIGINT) AS both_years FROM ("
+        "SELECT inciso, fiscal_year, bool_or(starts_with(data_source, 'credits')) AS c, "
+        f"bool_or(NOT starts_with(data_source, 'credits')) AS p FROM ({UNI}) GROUP BY inciso, fiscal_year) GROUP BY inciso"
+    )
     s["distinct_lines_exact"] = (
         "SELECT fiscal_year, CAST(count(DISTINCT (org_id, ue_id, programa, tipo_gasto)) AS BIGINT) AS n_lines, "
         f"CAST(count(*) AS BIGINT) AS n_rows FROM ({STG}) GROUP BY fiscal_year"
@@ -277,3 +329,5 @@ SOURCE_OVERLAP_SQL = AUDIT_SQL["source_overlap"]
 DISTINCT_LINES_EXACT_SQL = AUDIT_SQL["distinct_lines_exact"]
 EXECUTION_RATE_QUANTILES_EXACT_SQL = AUDIT_SQL["execution_rate_quantiles_exact"]
 AMOUNT_PARSE_AUDIT_SQL = AUDIT_SQL["amount_parse_audit"]
+CATEGORY_EXECUTION_BY_YEAR_SQL = AUDIT_SQL["category_execution_by_year"]
+AGENCY_SOURCE_COVERAGE_SQL = AUDIT_SQL["agency_source_coverage"]

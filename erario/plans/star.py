@@ -228,3 +228,13 @@ def amount_parse_audit(spark: SparkSession, root: str) -> DataFrame:
     """Missing and unparseable text amounts per layout, column and year."""
     r = RawTables(spark, root)
     return audits.amount_parse_audit(r.credit_lines_text, r.credit_lines_2021)
+
+
+def category_execution_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Credit-weighted execution per spending category and year."""
+    return audits.category_execution_by_year(_m(spark, root).int_budget_unified)
+
+
+def agency_source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Years each agency is covered by credit files, by extraction records, and by both."""
+    return audits.agency_source_coverage(_m(spark, root).int_budget_unified)

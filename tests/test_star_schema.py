@@ -50,6 +50,8 @@ CASES = [
     (star.duplicate_credit_lines, audits.DUPLICATE_CREDIT_LINES_SQL, ()),
     (star.source_overlap, audits.SOURCE_OVERLAP_SQL, ()),
     (star.amount_parse_audit, audits.AMOUNT_PARSE_AUDIT_SQL, ()),
+    (star.category_execution_by_year, audits.CATEGORY_EXECUTION_BY_YEAR_SQL, ()),
+    (star.agency_source_coverage, audits.AGENCY_SOURCE_COVERAGE_SQL, ()),
 ]
 
 
