@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from erario.operators import ml, reports
 from erario.plans.models import models_from_dir
-from erario.plans.workspace import ensure_checkpoint_dir, run_dir
+from erario.plans.workspace import ensure_checkpoint_dir, run_dir, save_parquet, write_mode
 
 FORECAST_MODEL = "budget_forecast"
 CLUSTER_MODEL = "inciso_clusters"
@@ -29,8 +29,12 @@ def stored_fact(spark: SparkSession, root: str) -> DataFrame:
 
 # Model store: each model under its name, replaced on save.
 def save_model(model: PipelineModel, store: str, name: str) -> str:
+    """Save under ``name``; an older model of that name is replaced only in this run's own store."""
     path = os.path.join(store, name)
-    model.write().overwrite().save(path)
+    writer = model.write()
+    if write_mode(path) == "overwrite":
+        writer = writer.overwrite()
+    writer.save(path)
     return path
 
 
@@ -61,7 +65,7 @@ def train_forecast(spark: SparkSession, fact: DataFrame, store: str) -> tuple[Pi
     features = ml.forecast_features(fact)
     model = ml.fit_forecast(features)
     path = save_model(model, store, FORECAST_MODEL)
-    ml.forecast_coefficients(model).write.mode("overwrite").parquet(path + ".coefficients")
+    save_parquet(ml.forecast_coefficients(model), path + ".coefficients")
     return model, ml.forecast_metrics(model, features)
 
 
@@ -111,7 +115,7 @@ def agency_clustering_run(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "clusters")
     _, assigned = _clustered(spark, fact, os.path.join(out, "store"))
     rows = clustering_rows(fact, assigned).checkpoint(eager=True)
-    ml.cluster_profiles(rows).write.mode("overwrite").parquet(os.path.join(out, "cluster_profiles"))
+    save_parquet(ml.cluster_profiles(rows), os.path.join(out, "cluster_profiles"))
     return rows
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from erario.operators import extraction
 from erario.sources import catalog, csv_payloads, lake, pages, registry
 from erario.sources.tables import read_table
-from erario.plans.workspace import ensure_checkpoint_dir, run_dir
+from erario.plans.workspace import ensure_checkpoint_dir, run_dir, save_parquet
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,12 +38,11 @@ def catalog_ingest_run(spark: SparkSession, root: str) -> DataFrame:
     responses = _t(spark, root, "catalog_responses")
     out = run_dir(spark, "catalog_ingest")
     manifest = catalog.catalog_manifest(responses)
-    manifest.write.mode("overwrite").parquet(os.path.join(out, "manifest"))
-    catalog.rejected_responses(responses).write.mode("overwrite").parquet(os.path.join(out, "rejected_responses"))
+    save_parquet(manifest, os.path.join(out, "manifest"))
+    save_parquet(catalog.rejected_responses(responses), os.path.join(out, "rejected_responses"))
     stored = spark.read.parquet(os.path.join(out, "manifest"))
-    stored.groupBy(F.when(F.col("via_datastore"), "datastore").otherwise("direct").alias("route")).count().write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out, "route_counts"))
+    routes = stored.groupBy(F.when(F.col("via_datastore"), "datastore").otherwise("direct").alias("route")).count()
+    save_parquet(routes, os.path.join(out, "route_counts"))
     return stored
 
 
@@ -71,7 +70,7 @@ def csv_landing_run(spark: SparkSession, root: str) -> DataFrame:
     robust = csv_payloads.csv_robust(ok)
     out = run_dir(spark, "csv_landing")
     csv_payloads.land_files(ok, status, names, robust, out)
-    status.write.mode("overwrite").parquet(os.path.join(out, "landing_status"))
+    save_parquet(status, os.path.join(out, "landing_status"))
     return spark.read.parquet(os.path.join(out, "landing_status"))
 
 
@@ -111,10 +110,12 @@ def lake_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, lake_root: str, zone: str, name: str) -> str:
-    """Write ``df`` as Parquet at ``<lake_root>/<zone>/<name>``, replacing what was there; returns the path."""
-    path = os.path.join(lake_root, zone, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Write ``df`` as Parquet at ``<lake_root>/<zone>/<name>``; returns the path.
+
+    Inside this run's own folders the write replaces what was there;
+    elsewhere it refuses to replace existing data.
+    """
+    return save_parquet(df, os.path.join(lake_root, zone, name))
 
 
 def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -145,11 +146,11 @@ def document_discovery_run(spark: SparkSession, root: str) -> DataFrame:
     links = pages.document_links(_t(spark, root, "portal_pages")).checkpoint(eager=True)
     found = lake.document_discovery(links, _t(spark, root, "lake_objects"))
     out = run_dir(spark, "document_discovery")
-    links.write.mode("overwrite").parquet(os.path.join(out, "links"))
-    found.write.mode("overwrite").parquet(os.path.join(out, "discovered"))
+    save_parquet(links, os.path.join(out, "links"))
+    save_parquet(found, os.path.join(out, "discovered"))
     stored = spark.read.parquet(os.path.join(out, "discovered"))
-    stored.filter(F.col("status") == "pending").write.mode("overwrite").parquet(os.path.join(out, "work_list"))
-    stored.groupBy("status").count().write.mode("overwrite").parquet(os.path.join(out, "status_counts"))
+    save_parquet(stored.filter(F.col("status") == "pending"), os.path.join(out, "work_list"))
+    save_parquet(stored.groupBy("status").count(), os.path.join(out, "status_counts"))
     return stored
 
 
@@ -170,9 +171,9 @@ def extraction_resume(spark: SparkSession, root: str) -> DataFrame:
     """Documents still to extract (or corrupt); writes the merged records and the work list."""
     out = run_dir(spark, "extraction_resume")
     records = _t(spark, root, "pdf_extractions")
-    records.write.mode("overwrite").parquet(os.path.join(out, "processed", "pdf_extractions", "records"))
+    save_parquet(records, os.path.join(out, "processed", "pdf_extractions", "records"))
     todo = lake.extraction_pending(_t(spark, root, "lake_objects"))
-    todo.write.mode("overwrite").parquet(os.path.join(out, "work_list"))
+    save_parquet(todo, os.path.join(out, "work_list"))
     return spark.read.parquet(os.path.join(out, "work_list"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from erario.operators import marts, quality
 from erario.plans.models import BudgetModels
-from erario.plans.workspace import ensure_checkpoint_dir, run_dir
+from erario.plans.workspace import ensure_checkpoint_dir, owned, run_dir, save_parquet, write_mode
 from erario.sources.tables import RawTables
 
 FACT_DIR = "fct_budget_execution"
@@ -31,8 +31,10 @@ def write_fact(fact: DataFrame, path: str, years: DataFrame | None = None) -> st
     folders present in ``fact`` are replaced and all others stay as they were.
     """
     ordered = fact.repartition("fiscal_year").sortWithinPartitions("fiscal_year", "inciso", "categoria")
-    writer = ordered.write.partitionBy("fiscal_year").mode("overwrite")
+    writer = ordered.write.partitionBy("fiscal_year").mode(write_mode(path))
     if years is not None:
+        if not owned(path):
+            raise ValueError(f"year partitions are replaced only in tables this run wrote, not {path}")
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return path
@@ -51,8 +53,8 @@ def materialize_marts(models: BudgetModels, out: str) -> dict[str, str]:
     paths = {name: os.path.join(out, name) for name in MART_TABLES}
     models.keep_line_groups()
     write_fact(models.fct_budget_execution, paths["fct_budget_execution"])
-    models.dim_incisos.orderBy("inciso").coalesce(1).write.mode("overwrite").parquet(paths["dim_incisos"])
-    models.dim_categories.orderBy("categoria").coalesce(1).write.mode("overwrite").parquet(paths["dim_categories"])
+    save_parquet(models.dim_incisos.orderBy("inciso").coalesce(1), paths["dim_incisos"])
+    save_parquet(models.dim_categories.orderBy("categoria").coalesce(1), paths["dim_categories"])
     return paths
 
 
@@ -252,7 +254,7 @@ def budget_quality_report(spark: SparkSession, root: str) -> DataFrame:
         **stored,
     }
     report = quality.quality_report(spark, views)
-    report.write.mode("overwrite").parquet(os.path.join(out, "quality_report"))
+    save_parquet(report, os.path.join(out, "quality_report"))
     return spark.read.parquet(os.path.join(out, "quality_report"))
 
 

@@ -1,9 +1,10 @@
 """Streaming ingest of extracted records: gate, type, range-check and quarantine.
 
 Each micro-batch is split in one pass into staged and rejected records.
-Both go to append tables with one folder per batch id, written with
-overwrite, so a batch replayed after a stop replaces its own output: every
-record lands exactly once however often the job stops and restarts.
+Both go to append tables with one folder per batch and attempt; readers
+take one committed attempt per batch, so a batch replayed after a stop is
+counted once: every record lands exactly once however often the job stops
+and restarts.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from erario.streaming.tables import appended_batches, version_path
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         staged, rejected = split_extractions(batch)
-        staged.drop("loaded_at").write.mode("overwrite").parquet(version_path(os.path.join(out, "staged"), batch_id))
-        rejected.write.mode("overwrite").parquet(version_path(os.path.join(out, "quarantine"), batch_id))
+        staged.drop("loaded_at").write.mode("errorifexists").parquet(version_path(os.path.join(out, "staged"), batch_id))
+        rejected.write.mode("errorifexists").parquet(version_path(os.path.join(out, "quarantine"), batch_id))
 
     return write
 

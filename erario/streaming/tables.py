@@ -1,14 +1,16 @@
-"""Streaming sources over stored tables, and versioned snapshot tables for stream outputs.
+"""Streaming sources over stored tables, and per-batch tables for stream outputs.
 
-A snapshot table keeps one folder per micro-batch (``v=<batch id>``). A
-batch writes its version with overwrite, so a batch replayed after a
-restart rewrites the same folder instead of adding rows; readers take the
-highest version.
+Stream outputs keep one folder per micro-batch and attempt
+(``v=<batch id>/attempt=<id>``). A batch replayed after a restart writes a
+new attempt instead of removing anything; a replay carries the same input
+rows, so readers take one committed attempt per batch. Snapshot readers take
+the highest batch.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,28 +35,39 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 
 def version_path(table: str, batch_id: int) -> str:
-    return os.path.join(table, f"v={batch_id:012d}")
+    """A new attempt folder for one micro-batch."""
+    return os.path.join(table, f"v={batch_id:012d}", f"attempt=a{uuid.uuid4().hex}")
 
 
 def write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(table, batch_id))
+    df.write.mode("errorifexists").parquet(version_path(table, batch_id))
 
 
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the highest version (below ``before`` when given), or None when there is none."""
+def _committed(spark: SparkSession, table: str) -> DataFrame | None:
+    """All rows of one committed attempt per batch (attempts still writing hold no visible files)."""
     try:
-        all_versions = spark.read.parquet(table)
+        rows = spark.read.parquet(table)
     except Exception:
         return None
-    versions = all_versions.select("v").distinct()
+    chosen = rows.groupBy(F.col("v").alias("_v")).agg(F.min("attempt").alias("_a"))
+    # One row per batch: a small table.
+    return rows.join(F.broadcast(chosen), (F.col("v") == F.col("_v")) & (F.col("attempt") == F.col("_a")), "left_semi")
+
+
+def latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the highest batch (below ``before`` when given), or None when there is none."""
+    rows = _committed(spark, table)
+    if rows is None:
+        return None
+    versions = rows.select("v").distinct()
     if before is not None:
         versions = versions.filter(F.col("v") < before)
     top = versions.agg(F.max("v")).first()[0]
     if top is None:
         return None
-    return all_versions.filter(F.col("v") == top).drop("v")
+    return rows.filter(F.col("v") == top).drop("v", "attempt")
 
 
 def appended_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All rows of an append table kept as one folder per batch."""
-    return spark.read.parquet(table).drop("v")
+    """All rows of an append table, one committed attempt per batch."""
+    return _committed(spark, table).drop("v", "attempt")

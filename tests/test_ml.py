@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from erario.operators import ml, reports
 from erario.plans import analysis
 from erario.plans.models import models_from_dir
+from erario.plans.workspace import run_dir
 
 
 def test_forecast_weights_match_least_squares(spark, sf_small):
@@ -67,7 +67,7 @@ def test_model_store_round_trip(spark, sf_small):
     fact = models_from_dir(spark, sf_small).fct_budget_execution
     feats = ml.forecast_features(fact)
     model = ml.fit_forecast(feats)
-    store = tempfile.mkdtemp(prefix="erario-models-")
+    store = run_dir(spark, "test-models")
     analysis.save_model(model, store, analysis.FORECAST_MODEL)
     analysis.save_model(ml.fit_forecast(feats.limit(50)), store, analysis.FORECAST_MODEL + "_other")
     loaded = analysis.load_model(store, analysis.FORECAST_MODEL)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from erario.operators import quality
 from erario.plans import storage
 from erario.plans.models import BudgetModels
+from erario.plans.workspace import run_dir
 from erario.sources.tables import RawTables
 
 
@@ -37,7 +38,7 @@ def test_upsert_touches_only_affected_years_and_is_idempotent(spark, sf_small):
         "credit_lines_2021": storage.empty_like(spark, full.credit_lines_2021),
         "pdf_extractions": storage.empty_like(spark, full.pdf_extractions),
     })
-    path = os.path.join(tempfile.mkdtemp(prefix="erario-fact-"), "fact")
+    path = os.path.join(run_dir(spark, "test-upsert"), "fact")
     storage.write_fact(BudgetModels(base).fct_budget_execution, path)
     before = _files(path)
     affected = storage.upsert_fact_years(spark, path, base, batch)
@@ -62,6 +63,17 @@ def test_year_filter_reads_one_partition(spark, sf_small):
     assert dict(storage.read_fact(spark, path).dtypes)["fiscal_year"] == "bigint"
 
 
+def test_upsert_refuses_tables_this_run_did_not_write(spark, sf_small):
+    path = os.path.join(tempfile.mkdtemp(prefix="erario-foreign-"), "fact")
+    storage.write_fact(BudgetModels(RawTables(spark, sf_small)).fct_budget_execution, path)
+    try:
+        storage.write_fact(BudgetModels(RawTables(spark, sf_small)).fct_budget_execution, path, years=True)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("replacing year folders of a foreign table must be refused")
+
+
 def test_each_check_kind_fails_on_bad_data(spark):
     fact = spark.createDataFrame(
         [("a", 2015, 1), ("a", 2015, 2), (None, None, 3), ("b", 2016, None)],
