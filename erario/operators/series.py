@@ -16,6 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Largest number of copies of one row expanded by a single task.
+COPY_CHUNK = 100_000
+
 
 def lag_in_series(
     df: DataFrame,
@@ -25,6 +28,8 @@ def lag_in_series(
     out: list[str],
     split_depth: int = 1,
     bucket: Callable[[Column], Column] | None = None,
+    collapse_copies: bool = True,
+    chunk: int = COPY_CHUNK,
 ) -> DataFrame:
     """Add ``out[i]`` = ``values[i]`` of the previous row within ``series`` ordered by ``order``.
 
@@ -34,7 +39,16 @@ def lag_in_series(
     ``bucket``, when given, maps the next order column (a number) to an
     order-preserving bucket (non-decreasing, NULL first) that splits each
     group further.
+
+    With ``collapse_copies``, identical rows are first collapsed to one row
+    with a count by a map-side-combined aggregate; the window runs on
+    distinct rows, and the copies are expanded again in chunks of at most
+    ``chunk`` rows spread over tasks. The first copy takes the previous
+    distinct row's values; every later copy's previous row is an identical
+    copy, so it takes its own values.
     """
+    if collapse_copies:
+        return _lag_with_copies(df, series, order, values, out, split_depth, bucket, chunk)
     split, rest = order[:split_depth], order[split_depth:]
     df = df.withColumn("_bucket", bucket(F.col(rest[0])) if bucket is not None else F.lit(0))
     split = split + ["_bucket"]
@@ -62,3 +76,22 @@ def lag_in_series(
         for i, (v, o) in enumerate(zip(values, out))
     ]
     return joined.select(*cols)
+
+
+def _lag_with_copies(df, series, order, values, out, split_depth, bucket, chunk):
+    cols = list(df.columns)
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # The first copy of every distinct row: the window runs once per distinct row.
+    firsts = lag_in_series(distinct.drop("_copies"), series, order, values, out, split_depth, bucket, collapse_copies=False)
+    # Every later copy follows an identical copy, so its previous values are its own. Only rows
+    # that repeat are expanded, in chunks that land in different tasks.
+    extra = F.col("_copies") - 1
+    repeated = distinct.filter(extra > 0).select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((extra - 1) / chunk).cast("int"))).alias("_chunk")
+    )
+    spread = repeated.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    size = F.least(F.lit(chunk), extra - F.col("_chunk") * chunk).cast("int")
+    copies = spread.select("*", F.explode(F.sequence(F.lit(0), size - 1)).alias("_i")).select(
+        *cols, *[F.col(v).alias(o) for v, o in zip(values, out)]
+    )
+    return firsts.unionByName(copies)

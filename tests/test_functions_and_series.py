@@ -83,15 +83,17 @@ def test_split_lag_equals_single_window(spark):
             rnd.choice([None, 0.0, 50.0, 100.0, 100.0, 300.0, -4.0]),
             rnd.choice([0.0, 10.0]),
         ))
-    rows += rows[:200]  # identical repeats
+    rows += rows[:200] + rows[:5] * 7  # identical repeats, some many times
     df = spark.createDataFrame(rows, "inciso bigint, categoria string, fiscal_year bigint, data_source string, "
                                      "denominacion_inciso string, credito_vigente double, ejecucion double")
     series, order, values = marts.SERIES, marts.SERIES_ORDER, ["credito_vigente", "ejecucion"]
     expected = _brute_lag(df, series, order, values)
     for depth in (1, 2, 3):
         for bucket in (None, marts.amount_bucket) if depth == 3 else (None,):
-            got = lag_in_series(df, series, order, values, ["p_credito_vigente", "p_ejecucion"], depth, bucket)
-            assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+            for collapse, chunk in ((False, 1), (True, 3), (True, 100_000)):
+                got = lag_in_series(df, series, order, values, ["p_credito_vigente", "p_ejecucion"], depth, bucket,
+                                    collapse_copies=collapse, chunk=chunk)
+                assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
 def test_hand_series_changes(spark):
