@@ -187,3 +187,38 @@ RAW_NUMERIC_COLUMNS = {
     "credit_lines_2021": ["a_o", "organismo_codigo", "ue_codigo"],
 }
 PROFILE_NUMERIC_SQL = numeric_profile_sql(RAW_NUMERIC_COLUMNS)
+
+
+def profile_tables_sql(columns: dict[str, list[str]]) -> str:
+    """Reference SQL (DuckDB) of :func:`profile_tables` for tables whose column names are given in order."""
+    types = (
+        "CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' "
+        "WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BLOB' THEN 'binary' "
+        "WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END"
+    )
+    nulls = " UNION ALL ".join(
+        f"SELECT '{t}' AS dataset, '{c}' AS col, (SELECT count(*) FROM {t} WHERE \"{c}\" IS NULL) AS n_null, "
+        f"(SELECT count(*) FROM {t}) AS n_rows, {len(cs)} AS n_cols"
+        for t, cs in columns.items()
+        for c in cs
+    )
+    keyword = " OR ".join(f"contains(lower(column_name), '{k}')" for k in BUDGET_KEYWORDS)
+    return (
+        f"SELECT c.table_name AS dataset, CAST(c.ordinal_position AS BIGINT) AS position, c.column_name AS \"column\", "
+        f"{types} AS type, CAST(n.n_rows AS BIGINT) AS n_rows, CAST(n.n_cols AS BIGINT) AS n_cols, "
+        f"CAST(n.n_null AS BIGINT) AS n_null, ({keyword}) AS budget_related "
+        f"FROM information_schema.columns c JOIN ({nulls}) n ON n.dataset = c.table_name AND n.col = c.column_name"
+    )
+
+
+# Columns of the four raw budget tables, in stored order.
+RAW_BUDGET_COLUMNS = {
+    "credit_lines_int": ["a_o", "org_id", "org_nombre", "ue_id", "ue_nombre", "ap_nombre", "programa_nombre",
+                         "tipo_gasto_nombre", "monto_aprobado", "monto_vigente", "monto_ejecutado"],
+    "credit_lines_text": ["a_o", "org_id", "org_nombre", "ue_id", "ue_nombre", "ap_nombre", "programa_nombre",
+                          "tipo_gasto_nombre", "monto_aprobado", "monto_vigente", "monto_ejecutado"],
+    "credit_lines_2021": ["a_o", "organismo_codigo", "organismo_nombre", "ue_codigo", "ue_nombre", "ap_nombre",
+                          "programa_nombre", "tipo_gasto_nombre", "credito", "ejecutado"],
+    "pdf_extractions": ["inciso", "denominacion_inciso", "categoria", "monto", "fiscal_year", "pdf_source_file"],
+}
+PROFILING_RUN_SQL = profile_tables_sql(RAW_BUDGET_COLUMNS)

@@ -18,6 +18,7 @@ CASES = [
     (storage.budget_quality_report, quality.BUDGET_QUALITY_REPORT_SQL),
     (analysis.forecast_features, ml.FORECAST_FEATURES_SQL),
     (profile.profile_numeric, profiling.PROFILE_NUMERIC_SQL),
+    (profile.profiling_run, profiling.PROFILING_RUN_SQL),
     (ingest.lake_inventory, lake.LAKE_INVENTORY_SQL),
     (ingest.document_extraction_yield, lake.DOCUMENT_EXTRACTION_YIELD_SQL),
     (ingest.extraction_resume, lake.EXTRACTION_RESUME_SQL),
