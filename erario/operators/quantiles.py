@@ -64,7 +64,7 @@ def values_at_ranks(
         .checkpoint(eager=True)
     )
     vtype = counts.schema["_v"].dataType
-    totals = counts.groupBy(*group_cols).agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("_d")).checkpoint(eager=True)
+    totals = counts.groupBy(*group_cols).agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("_d"))
     names = list(ranks)
     wanted = totals.select(
         *group_cols,
