@@ -59,12 +59,16 @@ def lag_in_series(
         F.row_number().over(within).alias("_rn"),
         *[F.lag(v).over(within).alias(f"_lag{i}") for i, v in enumerate(values)],
     )
-    # Last row of every group: the struct maximum orders by ``rest`` with NULLs lowest,
-    # matching the ascending NULLS FIRST window order. Rows come pre-clustered by
-    # ``_gk``, so this aggregate needs no further exchange.
+    # Last row of every group: the one with the largest row number. Rows come
+    # clustered and sorted by ``_gk`` from the window, so this aggregate needs no
+    # further exchange.
     fields = [F.col(c).alias(f"o{j}") for j, c in enumerate(rest)]
     fields += [F.col(v).alias(f"v{i}") for i, v in enumerate(values)]
-    last = lagged.groupBy("_gk").agg(F.max(F.struct(*fields)).alias("_last"))
+    # Carrying every column keeps this branch reading the same rows as the main one,
+    # so Spark shares the window's exchange instead of reading the input again.
+    used = set(series + split + rest + values + ["_gk"])
+    fields += [F.col(c).alias(f"x{j}") for j, c in enumerate(c for c in df.columns if c not in used)]
+    last = lagged.groupBy("_gk").agg(F.max_by(F.struct(*fields), F.col("_rn")).alias("_last"))
     series_key = F.struct(*[F.col(f"_gk.{c}") for c in series])
     prior = Window.partitionBy(series_key).orderBy(*[F.col(f"_gk.{c}").asc_nulls_first() for c in split])
     before = last.select("_gk", F.lag("_last").over(prior).alias("_prev"))
@@ -82,7 +86,7 @@ def _lag_with_copies(df, series, order, values, out, split_depth, bucket, chunk)
     cols = list(df.columns)
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     # The first copy of every distinct row: the window runs once per distinct row.
-    firsts = lag_in_series(distinct.drop("_copies"), series, order, values, out, split_depth, bucket, collapse_copies=False)
+    firsts = lag_in_series(distinct, series, order, values, out, split_depth, bucket, collapse_copies=False).drop("_copies")
     # Every later copy follows an identical copy, so its previous values are its own. Only rows
     # that repeat are expanded, in chunks that land in different tasks.
     extra = F.col("_copies") - 1
