@@ -153,3 +153,41 @@ def test_catalog_latest_listing_and_resources(spark):
     assert res["r1"]["lake_path"] == "raw/ckan/pkg-1_r1.parquet"
     rejected = {r["response_id"]: r["reason"] for r in catalog.rejected_responses(responses).collect()}
     assert rejected == {4: "unparseable", 5: "null_body", 6: "failed"}
+
+
+def test_second_discovery_run_after_storing_finds_nothing_pending(spark, sf_odd):
+    from pyspark.sql import functions as F
+
+    from erario.sources.tables import read_table
+
+    links = pages.document_links(read_table(spark, sf_odd, "portal_pages"))
+    listing = read_table(spark, sf_odd, "lake_objects")
+    first = document_discovery(links, listing)
+    pending = first.filter(F.col("status") == "pending")
+    assert pending.count() > 0
+    stored = pending.select(
+        F.concat(F.lit("raw/pdfs/"), F.col("filename")).alias("path"),
+        F.lit(1).cast("bigint").alias("size_bytes"),
+        F.current_timestamp().alias("modified_at"),
+        F.lit(None).cast("binary").alias("content"),
+    )
+    second = document_discovery(links, listing.unionByName(stored))
+    assert second.filter(F.col("status") == "pending").count() == 0
+    assert second.count() == first.count()
+
+
+def test_ingest_summary_agrees_with_the_jobs(spark, sf_odd):
+    from pyspark.sql import functions as F
+
+    from erario.plans import ingest
+
+    summary = {(r["stream"], r["outcome"]): r["n"] for r in ingest.ingest_summary(spark, sf_odd).collect()}
+    assert len(summary) == 6
+    manifest = ingest.catalog_ingest_run(spark, sf_odd)
+    assert summary[("catalog", "datastore")] == manifest.filter("via_datastore").count()
+    assert summary[("catalog", "direct")] == manifest.filter(~F.col("via_datastore")).count()
+    found = ingest.document_discovery_run(spark, sf_odd)
+    assert summary[("documents", "pending")] == found.filter(F.col("status") == "pending").count()
+    status = ingest.csv_landing_run(spark, sf_odd)
+    assert summary[("csv", "ok")] == status.filter(F.col("status") == "ok").count()
+    assert summary[("csv", "skipped")] == status.filter(F.col("status") == "skipped").count()
