@@ -241,8 +241,8 @@ def fact_year_upsert(spark: SparkSession, root: str) -> DataFrame:
     return read_fact(spark, path)
 
 
-def budget_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Build the marts, run the eighteen declared checks, write the report, and fail the run on any failure."""
+def quality_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Build the marts, run the eighteen declared checks over models and stored marts, write and return the report."""
     out = run_dir(spark, "quality")
     models = BudgetModels(RawTables(spark, root))
     stored = stored_marts(spark, materialize_marts(models, os.path.join(out, "marts")))
@@ -255,7 +255,12 @@ def budget_quality_report(spark: SparkSession, root: str) -> DataFrame:
     }
     report = quality.quality_report(spark, views)
     save_parquet(report, os.path.join(out, "quality_report"))
-    return enforce_quality(spark.read.parquet(os.path.join(out, "quality_report")))
+    return spark.read.parquet(os.path.join(out, "quality_report"))
+
+
+def budget_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The quality run as a build gate: the written report, or a failed run when any check fails."""
+    return enforce_quality(quality_report_run(spark, root))
 
 
 def enforce_quality(report: DataFrame) -> DataFrame:

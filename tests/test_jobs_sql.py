@@ -15,7 +15,7 @@ CASES = [
     (storage.fact_partitioned_write, storage.FACT_PARTITIONED_WRITE_SQL),
     (storage.materialize_marts_job, storage.MATERIALIZE_MARTS_SQL),
     (storage.fact_year_upsert, storage.FACT_YEAR_UPSERT_SQL),
-    (storage.budget_quality_report, quality.BUDGET_QUALITY_REPORT_SQL),
+    (storage.quality_report_run, quality.BUDGET_QUALITY_REPORT_SQL),
     (analysis.forecast_features, ml.FORECAST_FEATURES_SQL),
     (profile.profile_numeric, profiling.PROFILE_NUMERIC_SQL),
     (profile.profiling_run, profiling.PROFILING_RUN_SQL),
@@ -47,3 +47,16 @@ def test_lake_write_round_trip(spark, sf_small):
     assert back.columns == source.columns
     assert [f.dataType for f in back.schema] == [f.dataType for f in source.schema]
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_quality_gate_fails_the_run_on_violations(spark, sf_small, sf_mid):
+    # On the smallest tables some agencies have only NULL names: fact rows without a dimension row.
+    report = {(r["model"], r["column"], r["check"]): r["failures"] for r in storage.quality_report_run(spark, sf_small).collect()}
+    assert report[("fct_budget_execution", "inciso", "relationships")] > 0
+    try:
+        storage.budget_quality_report(spark, sf_small)
+    except quality.QualityCheckFailed:
+        pass
+    else:
+        raise AssertionError("a failed check must fail the run")
+    assert storage.budget_quality_report(spark, sf_mid).count() == 18
