@@ -11,6 +11,7 @@ overwrites only those year folders.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -138,7 +139,7 @@ def upsert_fact_years(spark: SparkSession, path: str, base: RawTables, batch: Ra
         return []
     needed = years_needed(stored, touched, affected)
     combined = BudgetModels(
-        RawTables(spark, None, {name: _union_years(base, batch, name, needed) for name in _RAW_NAMES})
+        RawTables(spark, None, {name: _stack(base, batch, name, needed) for name in _RAW_NAMES})
     )
     # Names are repaired with the canonical names of all credit lines, not only the needed years.
     combined.__dict__["canonical_names"] = full.canonical_names
@@ -162,34 +163,20 @@ def _year_filter(df: DataFrame, name: str, years: list[int]) -> DataFrame:
     return df.filter(col.isin(years))
 
 
-def _union_years(base: RawTables, batch: RawTables, name: str, years: list[int]) -> DataFrame:
+def _stack(base: RawTables, batch: RawTables, name: str, years: list[int] | None = None) -> DataFrame:
+    """Table ``name`` of both inputs stacked, optionally only the given years (pushed to the scan)."""
     parts = []
     for tables in (base, batch):
-        if name in tables.overrides or tables.root is not None:
-            try:
-                parts.append(_year_filter(tables.get(name), name, years))
-            except KeyError:
-                continue
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        try:
+            df = tables.get(name)
+        except KeyError:
+            continue
+        parts.append(df if years is None else _year_filter(df, name, years))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _union_all(spark: SparkSession, base: RawTables, batch: RawTables) -> RawTables:
-    merged = {}
-    for name in _RAW_NAMES:
-        parts = []
-        for tables in (base, batch):
-            try:
-                parts.append(tables.get(name))
-            except KeyError:
-                continue
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        merged[name] = out
-    return RawTables(spark, None, merged)
+    return RawTables(spark, None, {name: _stack(base, batch, name) for name in _RAW_NAMES})
 
 
 def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
