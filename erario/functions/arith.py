@@ -14,17 +14,36 @@ from pyspark.sql import functions as F
 SUM_TYPE = "decimal(38,6)"
 
 
+# Largest magnitude summed exactly; larger (or infinite) values make a group sum in floating point.
+EXACT_LIMIT = 1e30
+
+
+def decimal_sum(col: Column) -> Column:
+    """Exact decimal sum of the group, or NULL when a value is too large for the accumulator."""
+    fits = F.max(F.when(col.isNull() | (~F.isnan(col) & (F.abs(col) < EXACT_LIMIT)), 0).otherwise(1)) == 0
+    return F.when(fits, F.try_sum(col.try_cast(SUM_TYPE)))
+
+
+def fits_exactly(col: Column) -> Column:
+    """Whether one value (NULL included) can enter the decimal accumulator."""
+    return col.isNull() | (~F.isnan(col) & (F.abs(col) < EXACT_LIMIT))
+
+
 def exact_sum(col: Column | str) -> Column:
-    """Sum of a double column through a decimal accumulator, returned as double; NULL when all NULL."""
+    """Sum of a double column through a decimal accumulator, returned as double; NULL when all NULL.
+
+    Groups holding a value beyond the accumulator's range (or NaN, infinity)
+    fall back to the floating-point sum instead of failing.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(SUM_TYPE)).cast("double")
+    return F.coalesce(decimal_sum(c).cast("double"), F.sum(c))
 
 
 def exact_mean(col: Column | str) -> Column:
     """Mean of the non-NULL values: the exact sum divided by their count; NULL when none."""
     c = F.col(col) if isinstance(col, str) else col
     n = F.count(c)
-    return F.when(n > 0, F.sum(c.cast(SUM_TYPE)).cast("double") / n)
+    return F.when(n > 0, exact_sum(c) / n)
 
 
 def round_half_away(col: Column, digits: int = 2) -> Column:

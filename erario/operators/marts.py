@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import exact_mean, exact_sum, execution_rate, pct_of, surrogate_key
+from erario.functions.arith import decimal_sum, fits_exactly
 from erario.operators.series import lag_in_series
 
 SERIES = ["inciso", "categoria"]
@@ -129,11 +130,15 @@ def line_groups(unified: DataFrame, per_doubling: int = BUCKETS_PER_DOUBLING) ->
     dec = "decimal(38,6)"
     # Copies after the first of a distinct line have themselves as previous line: change 0, never NULL.
     groups = lined.groupBy("_gk").agg(
-        F.sum(cur.cast(dec) * k).alias("s_cred"),
-        F.sum(spent.cast(dec) * k).alias("s_exec"),
-        F.sum(rate.cast(dec) * k).alias("s_rate"),
+        decimal_sum(cur * k).alias("s_cred"),
+        F.sum(cur * k).alias("f_cred"),
+        decimal_sum(spent * k).alias("s_exec"),
+        F.sum(spent * k).alias("f_exec"),
+        decimal_sum(rate * k).alias("s_rate"),
+        F.sum(rate * k).alias("f_rate"),
         F.sum(k).alias("n"),
-        F.sum(F.when(F.col("_rn") > 1, inner_yoy).cast(dec)).alias("s_yoy_inner"),
+        decimal_sum(F.when(F.col("_rn") > 1, inner_yoy)).alias("s_yoy_inner"),
+        F.sum(F.when(F.col("_rn") > 1, inner_yoy)).alias("f_yoy_inner"),
         (F.count(F.when(F.col("_rn") > 1, inner_yoy)) + F.sum(k - 1)).alias("n_yoy_inner"),
         F.max(F.when(F.col("_rn") == 1, F.struct(cur.alias("c")))).alias("first_line"),
         F.max(F.struct(cur.alias("c"), spent.alias("e"))).alias("last_line"),
@@ -156,23 +161,28 @@ def fact_from_groups(groups: DataFrame) -> DataFrame:
     first_yoy = F.when(p > 0, pct_of(c0 - p, p)).otherwise(F.lit(0.0))
     dec = "decimal(38,6)"
     zero = F.lit(0).cast(dec)
+    yoy_exact = (F.col("s_yoy_inner").isNotNull() | F.col("f_yoy_inner").isNull()) & fits_exactly(first_yoy)
     per_group = with_prior.select(
         *GROUP_COLS,
         "s_cred",
+        "f_cred",
         "s_exec",
+        "f_exec",
         "s_rate",
+        "f_rate",
         "n",
-        (F.coalesce("s_yoy_inner", zero) + F.coalesce(first_yoy.cast(dec), zero)).alias("s_yoy"),
+        F.when(yoy_exact, F.coalesce("s_yoy_inner", zero) + F.coalesce(first_yoy.cast(dec), zero)).alias("s_yoy"),
+        (F.coalesce("f_yoy_inner", F.lit(0.0)) + F.coalesce(first_yoy, F.lit(0.0))).alias("f_yoy"),
         (F.col("n_yoy_inner") + F.when(first_yoy.isNotNull(), 1).otherwise(0)).alias("n_yoy"),
     )
     n_yoy = F.sum("n_yoy")
     return (
         per_group.groupBy(*FACT_KEYS)
         .agg(
-            F.sum("s_cred").cast("double").alias("total_credito_vigente"),
-            F.sum("s_exec").cast("double").alias("total_ejecucion"),
-            (F.sum("s_rate").cast("double") / F.sum("n")).alias("avg_execution_rate_pct"),
-            F.when(n_yoy > 0, F.sum("s_yoy").cast("double") / n_yoy).alias("avg_credito_yoy_pct_change"),
+            _rolled_sum("s_cred", "f_cred").alias("total_credito_vigente"),
+            _rolled_sum("s_exec", "f_exec").alias("total_ejecucion"),
+            (_rolled_sum("s_rate", "f_rate") / F.sum("n")).alias("avg_execution_rate_pct"),
+            F.when(n_yoy > 0, _rolled_sum("s_yoy", "f_yoy") / n_yoy).alias("avg_credito_yoy_pct_change"),
             F.sum("n").alias("record_count"),
             F.count_distinct("data_source").alias("source_count"),
         )
@@ -180,6 +190,12 @@ def fact_from_groups(groups: DataFrame) -> DataFrame:
     )
 
 
+def _rolled_sum(exact: str, approx: str) -> Column:
+    """Exact total of per-bucket decimal sums; the floating-point total when any bucket could not sum exactly."""
+    inexact = F.count_if(F.col(exact).isNull() & F.col(approx).isNotNull()) > 0
+    return F.when(inexact, F.sum(approx)).otherwise(F.try_sum(exact).cast("double"))
+
+
 def fact_from_unified(unified: DataFrame) -> DataFrame:
     """The execution fact straight from unified lines in one pass over the data.
 

@@ -117,3 +117,29 @@ def test_one_pass_fact_equals_row_level_fact(spark, sf_odd):
     rows = marts.fct_budget_execution(marts.int_budget_enriched(m.int_budget_unified))
     assert one.exceptAll(rows).count() == 0 and rows.exceptAll(one).count() == 0
     assert one.agg(F.sum("record_count")).first()[0] == m.int_budget_unified.count()
+
+
+def test_huge_amounts_fall_back_to_floating_sums(spark):
+    from erario.functions import exact_sum
+    from erario.operators.staging import stage_credits_str
+
+    # Made-up text amounts for the test: one far beyond any budget, one ordinary.
+    raw = spark.createDataFrame(
+        [(2020, 1, "Ente", 1, "U", "A", "P", "T", "1" + "0" * 40 + ",5", "1" + "0" * 40 + ",5", "0,25"),
+         (2020, 1, "Ente", 1, "U", "A", "P", "T", "10,5", "10,5", "1,25")],
+        "a_o bigint, org_id bigint, org_nombre string, ue_id bigint, ue_nombre string, ap_nombre string, "
+        "programa_nombre string, tipo_gasto_nombre string, monto_aprobado string, monto_vigente string, monto_ejecutado string",
+    )
+    stg = stage_credits_str(raw)
+    assert stg.agg(exact_sum("monto_vigente")).first()[0] == 1e40 + 10.5
+    df = stg.select(
+        F.lit("x").alias("budget_id"), "fiscal_year", F.col("org_id").alias("inciso"),
+        F.col("org_nombre").alias("denominacion_inciso"), F.col("tipo_gasto").alias("categoria"),
+        F.col("monto_vigente").alias("credito_vigente"), F.coalesce("monto_ejecutado", F.lit(0.0)).alias("ejecucion"),
+        "data_source",
+    )
+    one = marts.fact_from_unified(df)
+    rows = marts.fct_budget_execution(marts.int_budget_enriched(df))
+    a, b = one.first(), rows.first()
+    assert a["total_credito_vigente"] == b["total_credito_vigente"] == 1e40 + 10.5
+    assert a["record_count"] == 2 and abs(a["avg_credito_yoy_pct_change"] - b["avg_credito_yoy_pct_change"]) <= 1e-6 * abs(b["avg_credito_yoy_pct_change"])
