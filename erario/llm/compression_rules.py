@@ -62,7 +62,7 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def measure(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
-    """The columns of :data:`MEASURES` for one text; ratios of an empty text are 0, and NaN where no full chunk exists."""
+    """The columns of :data:`MEASURES` for one text; the ratio of an empty text is 0; without a full chunk both chunk ratios are NaN, which Spark reads as NULL."""
     data = text.encode("utf-8")
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]
@@ -94,7 +94,7 @@ def judge(docs: DataFrame) -> DataFrame:
     least, most = (F.lit(x) for x in BANDS[0][1:])
     for size, low, high in BANDS[1:]:
         least, most = F.when(n >= size, low).otherwise(least), F.when(n >= size, high).otherwise(most)
-    chunks_fit = F.isnan("least_chunk_ratio") | ((F.col("least_chunk_ratio") >= CHUNK_BAND[0]) & (F.col("greatest_chunk_ratio") <= CHUNK_BAND[1]))
+    chunks_fit = F.col("least_chunk_ratio").isNull() | ((F.col("least_chunk_ratio") >= CHUNK_BAND[0]) & (F.col("greatest_chunk_ratio") <= CHUNK_BAND[1]))
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > int(100 * MOST_REPEATED) * F.col("n_words"))
     rows = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes"), measured("text").alias("m"))
     return (

@@ -116,7 +116,7 @@ def write_records(docs: DataFrame, vocabulary: Vocabulary, folder: str, end_id:
         for batch in batches:
             if out is None:
                 part, name = int(batch["part"].iloc[0]), new_file("", "ids", ".tfrecord")
-                out = store.open_output_stream(f"{root}/{name}")
+                out = store.open_output_stream(f"{root}/{name}", compression=None)
             for at in range(0, len(batch), 256):
                 some = batch.iloc[at : at + 256]
                 payloads = []
@@ -155,7 +155,7 @@ def read_records(index: DataFrame, folder: str, wide: bool = False) -> DataFrame
     def read(keys: tuple, batch: pd.DataFrame) -> pd.DataFrame:
         store, root = open_store(folder)
         counts, sums, pending = [], [], []
-        with store.open_input_stream(f"{root}/{keys[0]}") as file:
+        with store.open_input_stream(f"{root}/{keys[0]}", compression=None) as file:
             while head := file.read(12):
                 payload = file.read(struct.unpack("<Q", head[:8])[0])
                 pending.append((head, payload, file.read(4)))

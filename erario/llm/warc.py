@@ -66,7 +66,7 @@ class Bundle:
         store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         self.name = new_file("", "pages", ".warc.zst")
-        self.file = store.open_output_stream(f"{root}/{self.name}")
+        self.file = store.open_output_stream(f"{root}/{self.name}", compression=None)
         self.compressor, self.frames, self.size = zstandard.ZstdCompressor(level=6), [], 0
         self.records, self.rows, self.filled = [], [], 0
 
