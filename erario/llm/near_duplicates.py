@@ -25,6 +25,8 @@ from erario.llm.storage import shared_folder, stored
 #: Documents of similarity 0.8 share a band of five places, of 24, with probability 0.9999.
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
+#: Members of a group that a task compares at once.
+BLOCK = 1024
 
 
 def signatures(of: np.ndarray, shingles: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
@@ -117,45 +119,79 @@ def classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 
 def _links(docs: DataFrame, rows: DataFrame, folder: str, least: float) -> DataFrame:
-    """Pairs (a, b) of contents whose similarity is at least ``least``.
+    """Links (a, b) between contents of similarity ``least`` or more, enough to connect each class.
 
-    In each bucket of a band, all members are compared with one pivot. Those
-    unlike it are compared in turn with hubs from among themselves, twice as
-    many each round, until each has been a hub or has joined one. One minus the
-    similarity is a distance, so members whose distances from the pivot differ
-    by more than ``1 - least`` can't be alike and are not compared.
+    All members of a band's bucket are compared with its hub, the member with
+    the most company over all bands; so most buckets of a class share a hub.
+    Members unlike their hub are then compared with all others around it, in
+    blocks of bounded size, each of which returns at most one link a member.
     """
     texts = rows.filter("content is not null").groupBy("content").agg(F.first("bands").alias("bands"), F.min(F.struct("doc_id", "digest")).alias("row"))
     members = texts.select("content", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("content").alias("pivot"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = stored(members.join(shared, "bucket"), folder, "members")
-    wanted = stored(members.select("content").distinct().join(texts.select("content", "row.*"), "content"), folder, "wanted")
+    company = members.groupBy("content").agg(F.sum("n").alias("company"))
+    hubs = members.join(company, "content").groupBy("bucket").agg(F.max(F.struct("company", "content")).alias("hub")).select("bucket", F.col("hub.content").alias("hub"))
+    around = stored(members.join(hubs, "bucket").select("hub", "content").distinct(), folder, "around")
+
+    wanted = stored(around.select("content").distinct().join(texts.select("content", "row.*"), "content").withColumnsRenamed({"doc_id": "_id", "digest": "_digest"}), folder, "wanted")
     given = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
-    renamed = wanted.withColumnsRenamed({"doc_id": "_id", "digest": "_digest"})
-    found = given.join(renamed, (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    sets = stored(found.select("content", _pack("text").alias("shingles")), folder, "shingles").dropDuplicates(["content"])
-
-    def measured(pairs: DataFrame, name: str) -> DataFrame:
-        a, b = sets.select(F.col("content").alias("a"), F.col("shingles").alias("s")), sets.select(F.col("content").alias("b"), F.col("shingles").alias("t"))
-        return stored(pairs.distinct().join(a, "a").join(b, "b").select("a", "b", _similar("s", "t").alias("similarity")), folder, name)
-
-    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    known = measured(members.filter("content != pivot").select(*pair("pivot", "content")), "pairs-0")
-    links = known.filter(F.col("similarity") >= least).select("a", "b")
-    others = members.filter("content != pivot").join(known.withColumnsRenamed({"a": "pivot", "b": "content"}), ["pivot", "content"])
-    others = stored(others.select("bucket", "content", (1 - F.col("similarity")).alias("far")), folder, "far")
-    waiting, turn = others.filter(F.col("far") > 1 - least), 0
-    while True:
-        hub = F.struct(F.col("content").alias("hub"), F.col("far").alias("hub_far"))
-        hubs = waiting.groupBy("bucket", F.pmod(F.xxhash64("content"), F.lit(1 << turn)).alias("group")).agg(F.min(hub).alias("h")).select("bucket", "h.*")
-        near = others.join(hubs, "bucket").filter((F.col("content") != F.col("hub")) & (F.abs(F.col("far") - F.col("hub_far")) <= 1 - least))
-        near = stored(near.select("bucket", "content", "hub", *pair("content", "hub")), folder, f"near-{turn + 1}")
-        if near.isEmpty():
-            return links
-        found = measured(near.select("a", "b"), f"pairs-{turn + 1}").filter(F.col("similarity") >= least).select("a", "b")
-        links = links.union(found)
-        done = near.join(found, ["a", "b"]).select("bucket", "content").union(hubs.select("bucket", F.col("hub").alias("content"))).distinct()
-        waiting, turn = stored(waiting.join(done, ["bucket", "content"], "left_anti"), folder, f"waiting-{turn + 1}"), turn + 1
+    found = given.join(wanted, (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    sets = stored(found.select("content", _pack("text").alias("shingles")).dropDuplicates(["content"]), folder, "shingles")
+
+    with_sets = around.join(sets, "content")
+    of_hub = sets.select(F.col("content").alias("hub"), F.col("shingles").alias("of_hub"))
+    known = stored(with_sets.filter("hub != content").join(of_hub, "hub").select("hub", "content", (_similar("shingles", "of_hub") >= least).alias("linked")), folder, "hub-links")
+    links = known.filter("linked").select(F.col("hub").alias("a"), F.col("content").alias("b"))
+
+    # Groups in which someone is unlike the hub, and there are others to compare with.
+    sizes = known.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("linked")).alias("unlike")).filter("unlike > 0 and n > 1")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    groups = stored(known.join(sizes.select("hub", blocks("n").alias("vs"), blocks("unlike").alias("qs")), "hub"), folder, "groups")
+    block = lambda n: F.pmod(F.xxhash64("content"), F.col(n)).cast("int")
+    copies = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    queries = groups.filter("not linked").join(sets, "content").select("hub", "content", "shingles", "linked", block("qs").alias("q"), copies("vs").alias("v"))
+    others = groups.join(sets, "content").select("hub", "content", "shingles", "linked", block("vs").alias("v"), copies("qs").alias("q"))
+
+    def compared(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_block_links(queries, others, least), columns=["a", "b"])
+
+    key, fresh = ("hub", "q", "v"), lambda df: df.toDF(*df.columns)  # both sides come from one table
+    return links.union(stored(fresh(queries).groupBy(*key).cogroup(fresh(others).groupBy(*key)).applyInPandas(compared, "a binary, b binary"), folder, "other-links"))
+
+
+def _block_links(queries: pd.DataFrame, others: pd.DataFrame, least: float) -> list[tuple[bytes, bytes]]:
+    """Links from ``queries`` to ``others`` that join what was not joined yet; members linked to the hub are joined already."""
+    if queries.empty or others.empty:
+        return []
+    names, packed, out = others["content"].tolist(), others["shingles"].tolist(), []
+    data = [np.frombuffer(s, dtype="<u8") for s in packed]
+    starts = np.cumsum([0, *map(len, data[:-1])])
+    flat = np.concatenate(data)
+    weights = (flat & np.uint64((1 << 20) - 1)).astype(np.float64)
+    shingles, places = np.unique(flat >> np.uint64(20), return_inverse=True)
+    totals = np.add.reduceat(weights, starts)
+    joined = {name: "hub" if linked else name for name, linked in zip(names, others["linked"])}
+
+    def top(name: bytes | str) -> bytes | str:
+        while (up := joined.get(name, name)) != name:
+            name = up
+        return name
+
+    for name, own in zip(queries["content"], queries["shingles"]):
+        x = np.frombuffer(own, dtype="<u8")
+        at = np.searchsorted(shingles, x >> np.uint64(20)).clip(max=len(shingles) - 1)
+        hit = shingles[at] == x >> np.uint64(20)
+        weight = np.zeros(len(shingles))
+        weight[at[hit]] = (x[hit] & np.uint64((1 << 20) - 1)).astype(np.float64)
+        total = float((x & np.uint64((1 << 20) - 1)).sum())
+        # Neither side's share of common shingles can be less than the similarity.
+        common = np.minimum(weight[places] / total, (weights / np.repeat(totals, np.diff([*starts, len(flat)]))) * (weight[places] > 0))
+        for i in np.flatnonzero(np.add.reduceat(common, starts) >= least - 1e-9):
+            if top(names[i]) != top(name) and similarity(own, packed[i]) >= least:
+                joined[top(name)] = top(names[i])
+                out.append((name, names[i]))
+    return out
 
 
 def _components(links: DataFrame, folder: str) -> DataFrame:
