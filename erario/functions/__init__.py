@@ -11,13 +11,10 @@ from erario.functions.numbers import (
 )
 from erario.functions.keys import sql_surrogate_key, surrogate_key
 from erario.functions.arith import (
-    exact_mean,
-    exact_sum,
+    total,
     execution_rate,
     pct_of,
     round_half_away,
-    sql_exact_mean,
-    sql_exact_sum,
     sql_pct_of,
 )
 
@@ -25,8 +22,7 @@ __all__ = [
     "INTEGER_TEXT",
     "NUMBER_TEXT",
     "clean_text",
-    "exact_mean",
-    "exact_sum",
+    "total",
     "execution_rate",
     "integer_text_to_long",
     "number_text_to_double",
@@ -34,8 +30,6 @@ __all__ = [
     "pct_of",
     "round_half_away",
     "sql_clean_text",
-    "sql_exact_mean",
-    "sql_exact_sum",
     "sql_parse_decimal_comma",
     "sql_pct_of",
     "sql_surrogate_key",

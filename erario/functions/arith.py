@@ -1,49 +1,14 @@
-"""Arithmetic helpers with results that do not depend on partitioning.
-
-Floating-point sums change with the order in which partitions are combined.
-Summing through a decimal accumulator makes totals and means identical on
-every run and every cluster layout.
-"""
+"""Arithmetic helpers shared by the fact, reports and audits."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scale of the exact accumulator: money is at most cents, parsed text at most a few decimals.
-SUM_TYPE = "decimal(38,6)"
-
-
-# Largest magnitude summed exactly; larger (or infinite) values make a group sum in floating point.
-EXACT_LIMIT = 1e30
-
-
-def decimal_sum(col: Column) -> Column:
-    """Exact decimal sum of the group, or NULL when a value is too large for the accumulator."""
-    fits = F.max(F.when(col.isNull() | (~F.isnan(col) & (F.abs(col) < EXACT_LIMIT)), 0).otherwise(1)) == 0
-    return F.when(fits, F.try_sum(col.try_cast(SUM_TYPE)))
-
-
-def fits_exactly(col: Column) -> Column:
-    """Whether one value (NULL included) can enter the decimal accumulator."""
-    return col.isNull() | (~F.isnan(col) & (F.abs(col) < EXACT_LIMIT))
-
 
-def exact_sum(col: Column | str) -> Column:
-    """Sum of a double column through a decimal accumulator, returned as double; NULL when all NULL.
-
-    Groups holding a value beyond the accumulator's range (or NaN, infinity)
-    fall back to the floating-point sum instead of failing.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(decimal_sum(c).cast("double"), F.sum(c))
-
-
-def exact_mean(col: Column | str) -> Column:
-    """Mean of the non-NULL values: the exact sum divided by their count; NULL when none."""
-    c = F.col(col) if isinstance(col, str) else col
-    n = F.count(c)
-    return F.when(n > 0, exact_sum(c) / n)
+def total(col: Column | str) -> Column:
+    """Sum of the non-NULL values as a double; NULL when there are none. Its last digits may depend on the order of the rows."""
+    return F.sum(F.col(col) if isinstance(col, str) else col)
 
 
 def round_half_away(col: Column, digits: int = 2) -> Column:
@@ -57,16 +22,6 @@ def pct_of(num: Column, den: Column) -> Column:
     return round_half_away(num / den * F.lit(100.0))
 
 
-def sql_exact_sum(expr: str) -> str:
-    """DuckDB form of :func:`exact_sum`."""
-    return f"CAST(sum(CAST({expr} AS {SUM_TYPE})) AS DOUBLE)"
-
-
-def sql_exact_mean(expr: str) -> str:
-    """DuckDB form of :func:`exact_mean`."""
-    return f"CASE WHEN count({expr}) > 0 THEN CAST(sum(CAST({expr} AS {SUM_TYPE})) AS DOUBLE) / count({expr}) END"
-
-
 def sql_pct_of(num: str, den: str) -> str:
     """DuckDB form of :func:`pct_of`."""
     return f"(round(({num}) / ({den}) * 100.0 * 100.0) / 100.0 + 0.0)"

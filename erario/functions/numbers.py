@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional minus, ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Optional minus, ASCII digits, optionally a dot and more digits.
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def integer_text_to_long(col: Column) -> Column:

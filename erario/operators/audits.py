@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions import exact_sum, execution_rate, parse_decimal_comma
+from erario.functions import total, execution_rate, parse_decimal_comma
 from erario.operators.staging import LAYOUT_2021, SOURCE_2021, SOURCE_TEXT, TEXT_LAYOUT
 
 QUANTILES = [0.1, 0.5, 0.9, 0.99]
@@ -28,8 +28,8 @@ def execution_gap_by_agency(unified: DataFrame) -> DataFrame:
         _credit_rows(unified)
         .groupBy("inciso", "fiscal_year")
         .agg(
-            exact_sum("credito_vigente").alias("credito"),
-            exact_sum("ejecucion").alias("ejecucion"),
+            total("credito_vigente").alias("credito"),
+            total("ejecucion").alias("ejecucion"),
             F.count(F.lit(1)).alias("n_lines"),
         )
     )
@@ -51,12 +51,11 @@ def unit_budget_totals(stg_credits: DataFrame) -> DataFrame:
     Aggregating first by (year, agency, unit, unit name) keeps every step a
     hash aggregate; the text minimum then runs over a few names per unit.
     """
-    dec = "decimal(38,6)"
     keys = ["fiscal_year", "org_id", "ue_id"]
     by_name = stg_credits.groupBy(*keys, "ue_nombre").agg(
-        F.sum(F.col("monto_aprobado").cast(dec)).alias("a"),
-        F.sum(F.col("monto_vigente").cast(dec)).alias("v"),
-        F.sum(F.col("monto_ejecutado").cast(dec)).alias("e"),
+        F.sum("monto_aprobado").alias("a"),
+        F.sum("monto_vigente").alias("v"),
+        F.sum("monto_ejecutado").alias("e"),
         F.count(F.lit(1)).alias("n"),
     )
     return by_name.groupBy(*keys).agg(
@@ -71,8 +70,8 @@ def unit_budget_totals(stg_credits: DataFrame) -> DataFrame:
 def programme_area_totals(stg_credits: DataFrame) -> DataFrame:
     """Current credit and spending per programme area and year, with agencies and programmes counted."""
     return stg_credits.groupBy("fiscal_year", "area_programatica").agg(
-        exact_sum("monto_vigente").alias("vigente"),
-        exact_sum("monto_ejecutado").alias("ejecutado"),
+        total("monto_vigente").alias("vigente"),
+        total("monto_ejecutado").alias("ejecutado"),
         F.count_distinct("org_id").alias("n_agencies"),
         F.count_distinct("programa").alias("n_programmes"),
     )
@@ -125,8 +124,8 @@ def source_overlap(unified: DataFrame) -> DataFrame:
     agg = unified.groupBy("fiscal_year", "inciso").agg(
         F.count_if(is_credit).alias("_nc"),
         F.count_if(is_pdf).alias("_np"),
-        exact_sum(F.when(is_credit, F.col("credito_vigente"))).alias("credits_credito"),
-        exact_sum(F.when(is_pdf, F.col("credito_vigente"))).alias("pdf_credito"),
+        total(F.when(is_credit, F.col("credito_vigente"))).alias("credits_credito"),
+        total(F.when(is_pdf, F.col("credito_vigente"))).alias("pdf_credito"),
         F.count_distinct("data_source").alias("n_sources"),
     )
     return agg.filter((F.col("_nc") > 0) & (F.col("_np") > 0)).drop("_nc", "_np")
@@ -191,8 +190,8 @@ def category_execution_by_year(unified: DataFrame) -> DataFrame:
         _credit_rows(unified)
         .groupBy("fiscal_year", "categoria")
         .agg(
-            exact_sum("credito_vigente").alias("credito"),
-            exact_sum("ejecucion").alias("ejecucion"),
+            total("credito_vigente").alias("credito"),
+            total("ejecucion").alias("ejecucion"),
             F.count_distinct("inciso").alias("n_agencies"),
             F.count(F.lit(1)).alias("n_lines"),
         )
@@ -224,7 +223,7 @@ def agency_source_coverage(unified: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) over the raw tables.
 def _sql() -> dict[str, str]:
-    from erario.functions import sql_exact_sum, sql_parse_decimal_comma, sql_pct_of
+    from erario.functions import sql_parse_decimal_comma, sql_pct_of
     from erario.operators.conform import CANONICAL_NAMES_SQL, INT_BUDGET_UNIFIED_SQL as UNI
     from erario.operators.staging import STG_BUDGET_CREDITS_SQL as STG
 
@@ -232,18 +231,18 @@ def _sql() -> dict[str, str]:
     s["execution_gap_by_agency"] = (
         "SELECT inciso, fiscal_year, credito, ejecucion, credito - ejecucion AS gap, "
         "CASE WHEN credito > 0 THEN ejecucion / credito * 100.0 END AS weighted_rate, n_lines FROM ("
-        f"SELECT inciso, fiscal_year, {sql_exact_sum('credito_vigente')} AS credito, {sql_exact_sum('ejecucion')} AS ejecucion, "
+        f"SELECT inciso, fiscal_year, sum(credito_vigente) AS credito, sum(ejecucion) AS ejecucion, "
         f"CAST(count(*) AS BIGINT) AS n_lines FROM ({UNI}) WHERE starts_with(data_source, 'credits') GROUP BY inciso, fiscal_year)"
     )
     s["unit_budget_totals"] = (
         "SELECT fiscal_year, org_id, ue_id, min(ue_nombre) AS ue_nombre, "
-        f"{sql_exact_sum('monto_aprobado')} AS aprobado, {sql_exact_sum('monto_vigente')} AS vigente, "
-        f"{sql_exact_sum('monto_ejecutado')} AS ejecutado, CAST(count(*) AS BIGINT) AS n_lines "
+        f"sum(monto_aprobado) AS aprobado, sum(monto_vigente) AS vigente, "
+        f"sum(monto_ejecutado) AS ejecutado, CAST(count(*) AS BIGINT) AS n_lines "
         f"FROM ({STG}) GROUP BY fiscal_year, org_id, ue_id"
     )
     s["programme_area_totals"] = (
-        f"SELECT fiscal_year, area_programatica, {sql_exact_sum('monto_vigente')} AS vigente, "
-        f"{sql_exact_sum('monto_ejecutado')} AS ejecutado, CAST(count(DISTINCT org_id) AS BIGINT) AS n_agencies, "
+        f"SELECT fiscal_year, area_programatica, sum(monto_vigente) AS vigente, "
+        f"sum(monto_ejecutado) AS ejecutado, CAST(count(DISTINCT org_id) AS BIGINT) AS n_agencies, "
         f"CAST(count(DISTINCT programa) AS BIGINT) AS n_programmes FROM ({STG}) GROUP BY fiscal_year, area_programatica"
     )
     s["name_spelling_variants"] = (
@@ -265,8 +264,8 @@ def _sql() -> dict[str, str]:
         f"SELECT data_source, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT ({cols})) AS BIGINT) AS n_distinct FROM ({STG}) "
         "GROUP BY data_source) t LEFT JOIN r ON r.data_source = t.data_source"
     )
-    credit_part = sql_exact_sum("CASE WHEN starts_with(data_source, 'credits') THEN credito_vigente END")
-    pdf_part = sql_exact_sum("CASE WHEN data_source = 'pdf_extraction' THEN credito_vigente END")
+    credit_part = "sum(CASE WHEN starts_with(data_source, 'credits') THEN credito_vigente END)"
+    pdf_part = "sum(CASE WHEN data_source = 'pdf_extraction' THEN credito_vigente END)"
     s["source_overlap"] = (
         "SELECT fiscal_year, inciso, "
         f"{credit_part} AS credits_credito, "
@@ -278,7 +277,7 @@ def _sql() -> dict[str, str]:
     s["category_execution_by_year"] = (
         "SELECT fiscal_year, categoria, credito, ejecucion, CASE WHEN credito > 0 THEN ejecucion / credito * 100.0 END AS weighted_rate, "
         "n_agencies, n_lines FROM (SELECT fiscal_year, categoria, "
-        f"{sql_exact_sum('credito_vigente')} AS credito, {sql_exact_sum('ejecucion')} AS ejecucion, "
+        f"sum(credito_vigente) AS credito, sum(ejecucion) AS ejecucion, "
         "CAST(count(DISTINCT inciso) AS BIGINT) AS n_agencies, CAST(count(*) AS BIGINT) AS n_lines "
         f"FROM ({UNI}) WHERE starts_with(data_source, 'credits') GROUP BY fiscal_year, categoria)"
     )

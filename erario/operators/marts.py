@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions import exact_mean, exact_sum, execution_rate, pct_of, surrogate_key
-from erario.functions.arith import decimal_sum, fits_exactly
+from erario.functions import total, execution_rate, pct_of, surrogate_key
 from erario.operators.series import lag_in_series
 
 SERIES = ["inciso", "categoria"]
@@ -72,10 +71,10 @@ def fct_budget_execution(enriched: DataFrame) -> DataFrame:
     return (
         enriched.groupBy(*FACT_KEYS)
         .agg(
-            exact_sum("credito_vigente").alias("total_credito_vigente"),
-            exact_sum("ejecucion").alias("total_ejecucion"),
-            exact_mean("execution_rate_pct").alias("avg_execution_rate_pct"),
-            exact_mean("credito_yoy_pct_change").alias("avg_credito_yoy_pct_change"),
+            total("credito_vigente").alias("total_credito_vigente"),
+            total("ejecucion").alias("total_ejecucion"),
+            F.avg("execution_rate_pct").alias("avg_execution_rate_pct"),
+            F.avg("credito_yoy_pct_change").alias("avg_credito_yoy_pct_change"),
             F.count(F.lit(1)).alias("record_count"),
             F.count_distinct("data_source").alias("source_count"),
         )
@@ -127,18 +126,13 @@ def line_groups(unified: DataFrame, per_doubling: int = BUCKETS_PER_DOUBLING) ->
     prev, k = F.col("_prev"), F.col("_k")
     inner_yoy = F.when(prev > 0, pct_of(cur - prev, prev)).otherwise(F.lit(0.0))
     rate = execution_rate(spent, cur)
-    dec = "decimal(38,6)"
     # Copies after the first of a distinct line have themselves as previous line: change 0, never NULL.
     groups = lined.groupBy("_gk").agg(
-        decimal_sum(cur * k).alias("s_cred"),
-        F.sum(cur * k).alias("f_cred"),
-        decimal_sum(spent * k).alias("s_exec"),
-        F.sum(spent * k).alias("f_exec"),
-        decimal_sum(rate * k).alias("s_rate"),
-        F.sum(rate * k).alias("f_rate"),
+        F.sum(cur * k).alias("s_cred"),
+        F.sum(spent * k).alias("s_exec"),
+        F.sum(rate * k).alias("s_rate"),
         F.sum(k).alias("n"),
-        decimal_sum(F.when(F.col("_rn") > 1, inner_yoy)).alias("s_yoy_inner"),
-        F.sum(F.when(F.col("_rn") > 1, inner_yoy)).alias("f_yoy_inner"),
+        F.sum(F.when(F.col("_rn") > 1, inner_yoy)).alias("s_yoy_inner"),
         (F.count(F.when(F.col("_rn") > 1, inner_yoy)) + F.sum(k - 1)).alias("n_yoy_inner"),
         F.max(F.when(F.col("_rn") == 1, F.struct(cur.alias("c")))).alias("first_line"),
         F.max(F.struct(cur.alias("c"), spent.alias("e"))).alias("last_line"),
@@ -159,30 +153,23 @@ def fact_from_groups(groups: DataFrame) -> DataFrame:
     with_prior = groups.withColumn("_before", F.lag("last_line").over(prior))
     p, c0 = F.col("_before.c"), F.col("first_line.c")
     first_yoy = F.when(p > 0, pct_of(c0 - p, p)).otherwise(F.lit(0.0))
-    dec = "decimal(38,6)"
-    zero = F.lit(0).cast(dec)
-    yoy_exact = (F.col("s_yoy_inner").isNotNull() | F.col("f_yoy_inner").isNull()) & fits_exactly(first_yoy)
     per_group = with_prior.select(
         *GROUP_COLS,
         "s_cred",
-        "f_cred",
         "s_exec",
-        "f_exec",
         "s_rate",
-        "f_rate",
         "n",
-        F.when(yoy_exact, F.coalesce("s_yoy_inner", zero) + F.coalesce(first_yoy.cast(dec), zero)).alias("s_yoy"),
-        (F.coalesce("f_yoy_inner", F.lit(0.0)) + F.coalesce(first_yoy, F.lit(0.0))).alias("f_yoy"),
+        (F.coalesce("s_yoy_inner", F.lit(0.0)) + F.coalesce(first_yoy, F.lit(0.0))).alias("s_yoy"),
         (F.col("n_yoy_inner") + F.when(first_yoy.isNotNull(), 1).otherwise(0)).alias("n_yoy"),
     )
     n_yoy = F.sum("n_yoy")
     return (
         per_group.groupBy(*FACT_KEYS)
         .agg(
-            _rolled_sum("s_cred", "f_cred").alias("total_credito_vigente"),
-            _rolled_sum("s_exec", "f_exec").alias("total_ejecucion"),
-            (_rolled_sum("s_rate", "f_rate") / F.sum("n")).alias("avg_execution_rate_pct"),
-            F.when(n_yoy > 0, _rolled_sum("s_yoy", "f_yoy") / n_yoy).alias("avg_credito_yoy_pct_change"),
+            F.sum("s_cred").alias("total_credito_vigente"),
+            F.sum("s_exec").alias("total_ejecucion"),
+            (F.sum("s_rate") / F.sum("n")).alias("avg_execution_rate_pct"),
+            F.when(n_yoy > 0, F.sum("s_yoy") / n_yoy).alias("avg_credito_yoy_pct_change"),
             F.sum("n").alias("record_count"),
             F.count_distinct("data_source").alias("source_count"),
         )
@@ -190,12 +177,6 @@ def fact_from_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def _rolled_sum(exact: str, approx: str) -> Column:
-    """Exact total of per-bucket decimal sums; the floating-point total when any bucket could not sum exactly."""
-    inexact = F.count_if(F.col(exact).isNull() & F.col(approx).isNotNull()) > 0
-    return F.when(inexact, F.sum(approx)).otherwise(F.try_sum(exact).cast("double"))
-
-
 def fact_from_unified(unified: DataFrame) -> DataFrame:
     """The execution fact straight from unified lines in one pass over the data.
 
@@ -240,7 +221,7 @@ def dim_categories(unified: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) over the raw tables, built on the unified-lines SQL.
 def _sql():
-    from erario.functions import sql_exact_mean, sql_exact_sum, sql_pct_of, sql_surrogate_key
+    from erario.functions import sql_pct_of, sql_surrogate_key
     from erario.operators.conform import INT_BUDGET_UNIFIED_SQL
 
     order = ", ".join(f"{c} ASC NULLS FIRST" for c in SERIES_ORDER)
@@ -258,9 +239,9 @@ def _sql():
     keys = ", ".join(FACT_KEYS)
     fact = (
         f"SELECT {sql_surrogate_key(*FACT_KEYS)} AS execution_id, {keys}, "
-        f"{sql_exact_sum('credito_vigente')} AS total_credito_vigente, {sql_exact_sum('ejecucion')} AS total_ejecucion, "
-        f"{sql_exact_mean('execution_rate_pct')} AS avg_execution_rate_pct, "
-        f"{sql_exact_mean('credito_yoy_pct_change')} AS avg_credito_yoy_pct_change, "
+        f"sum(credito_vigente) AS total_credito_vigente, sum(ejecucion) AS total_ejecucion, "
+        f"avg(execution_rate_pct) AS avg_execution_rate_pct, "
+        f"avg(credito_yoy_pct_change) AS avg_credito_yoy_pct_change, "
         "CAST(count(*) AS BIGINT) AS record_count, CAST(count(DISTINCT data_source) AS BIGINT) AS source_count "
         f"FROM ({enriched}) GROUP BY {keys}"
     )

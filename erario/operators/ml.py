@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erario.functions import exact_mean, truncate_label
+from erario.functions import truncate_label
 from erario.operators.quantiles import values_at_ranks
 
 FORECAST_FEATURES = ["fiscal_year", "inciso", "yoy_change", "exec_rate"]
@@ -140,7 +140,7 @@ def fit_clusters(points: DataFrame, k: int = CLUSTERS, seed: int = SEED, feature
 def assign_clusters(model: PipelineModel, points: DataFrame) -> DataFrame:
     """Each point with ``centroid_id`` 1..k, numbered by descending mean ``avg_budget`` of members."""
     raw = model.transform(points).drop("_raw", "_scaled")
-    order = raw.groupBy("_cluster").agg(exact_mean("avg_budget").alias("_mb"))
+    order = raw.groupBy("_cluster").agg(F.avg("avg_budget").alias("_mb"))
     numbered = order.select(
         "_cluster", F.row_number().over(Window.orderBy(F.col("_mb").desc_nulls_last(), "_cluster")).cast("bigint").alias("centroid_id")
     )
@@ -151,7 +151,7 @@ def cluster_centroids(assigned: DataFrame, feature_cols: list[str] | None = None
     """Per centroid: member count and the members' feature means in original units."""
     cols = CLUSTER_FEATURES if feature_cols is None else feature_cols
     return assigned.groupBy("centroid_id").agg(
-        F.count(F.lit(1)).alias("n_members"), *[exact_mean(F.col(c).cast("double")).alias(c) for c in cols]
+        F.count(F.lit(1)).alias("n_members"), *[F.avg(F.col(c).cast("double")).alias(c) for c in cols]
     )
 
 
@@ -164,9 +164,9 @@ def cluster_profiles(clustered: DataFrame, n: int = PROFILE_LABELS) -> DataFrame
     """Per cluster: size, mean budget, rate and change, its ``n`` largest agencies as labels, and the rest."""
     stats = clustered.groupBy("centroid_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        exact_mean("avg_budget").alias("mean_budget"),
-        exact_mean("avg_exec_rate").alias("mean_exec_rate"),
-        exact_mean("avg_yoy_change").alias("mean_yoy_change"),
+        F.avg("avg_budget").alias("mean_budget"),
+        F.avg("avg_exec_rate").alias("mean_exec_rate"),
+        F.avg("avg_yoy_change").alias("mean_yoy_change"),
     )
     w = Window.partitionBy("centroid_id").orderBy(
         F.col("avg_budget").desc_nulls_last(), F.col("inciso").asc_nulls_first(), F.col("denominacion_inciso").asc_nulls_first()

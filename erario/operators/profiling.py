@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from erario.functions import exact_mean
 from erario.operators.quantiles import discrete_quantile_rank, values_at_ranks
 
 # Lower-cased substrings that mark a column name as budget-related.
@@ -120,7 +119,7 @@ def _moments(long_form: DataFrame) -> DataFrame:
     return long_form.groupBy("dataset", "column").agg(
         F.count(v).alias("n"),
         F.count_if(v.isNull()).alias("n_null"),
-        exact_mean(v).alias("mean"),
+        F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
@@ -146,7 +145,7 @@ def profile_numeric_approx(tables: dict[str, DataFrame], accuracy: int = APPROX_
     agg = long_form.groupBy("dataset", "column").agg(
         F.count(v).alias("n"),
         F.count_if(v.isNull()).alias("n_null"),
-        exact_mean(v).alias("mean"),
+        F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),

@@ -23,7 +23,6 @@ from erario.plans.workspace import ensure_checkpoint_dir
 
 BUCKETS = 256
 FINAL_DISTINCT_LIMIT = 50_000
-MAX_ROUNDS = 8
 
 
 def _boundaries(cands: DataFrame, keys: list[str], buckets: int) -> DataFrame:
@@ -83,7 +82,7 @@ def values_at_ranks(
         F.col("_d").alias("_width"),
     )
     ikeys = group_cols + ["_lo", "_hi"]
-    for _ in range(MAX_ROUNDS):
+    while True:  # each round leaves a fraction of the values
         targets = targets.checkpoint(eager=True)
         widest = targets.agg(F.max("_width")).first()[0]
         if widest is None or widest <= final_limit:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions import exact_mean, exact_sum, round_half_away, truncate_label
+from erario.functions import total, round_half_away, truncate_label
 
 FACT_PREVIEW_ROWS = 20
 TOP_AGENCIES = 10
@@ -28,8 +28,8 @@ def fact_summary(fact: DataFrame) -> DataFrame:
         F.count_distinct("categoria").alias("distinct_categorias"),
         F.min("fiscal_year").alias("min_year"),
         F.max("fiscal_year").alias("max_year"),
-        exact_sum("total_credito_vigente").alias("total_budget"),
-        exact_sum("total_ejecucion").alias("total_ejecucion"),
+        total("total_credito_vigente").alias("total_budget"),
+        total("total_ejecucion").alias("total_ejecucion"),
     )
 
 
@@ -37,20 +37,20 @@ def yearly_totals(fact: DataFrame) -> DataFrame:
     """Credit and execution per fiscal year, in year order (the yearly chart series)."""
     return (
         fact.groupBy("fiscal_year")
-        .agg(exact_sum("total_credito_vigente").alias("credito"), exact_sum("total_ejecucion").alias("ejecucion"))
+        .agg(total("total_credito_vigente").alias("credito"), total("total_ejecucion").alias("ejecucion"))
         .orderBy("fiscal_year")
     )
 
 
 def agency_totals(fact: DataFrame) -> DataFrame:
     """Total budget per agency code and name over all years; spellings stay apart."""
-    return fact.groupBy("inciso", "denominacion_inciso").agg(exact_sum("total_credito_vigente").alias("total_budget"))
+    return fact.groupBy("inciso", "denominacion_inciso").agg(total("total_credito_vigente").alias("total_budget"))
 
 
 def agency_totals_by_year(fact: DataFrame) -> DataFrame:
     """Total budget per agency name within each year, with its rank (NULL totals last)."""
     totals = fact.groupBy("fiscal_year", "denominacion_inciso").agg(
-        exact_sum("total_credito_vigente").alias("total_budget")
+        total("total_credito_vigente").alias("total_budget")
     )
     w = Window.partitionBy("fiscal_year").orderBy(F.col("total_budget").desc_nulls_last())
     return totals.withColumn("rank_in_year", F.rank().over(w).cast("bigint"))
@@ -100,10 +100,10 @@ def agency_features(fact: DataFrame) -> DataFrame:
         fact.filter(F.col("total_credito_vigente").isNotNull())
         .groupBy("inciso")
         .agg(
-            exact_mean("total_credito_vigente").alias("avg_budget"),
-            exact_mean("total_ejecucion").alias("avg_execution"),
-            exact_mean(F.coalesce(F.col("avg_execution_rate_pct"), F.lit(0.0))).alias("avg_exec_rate"),
-            exact_mean(F.coalesce(F.col("avg_credito_yoy_pct_change"), F.lit(0.0))).alias("avg_yoy_change"),
+            F.avg("total_credito_vigente").alias("avg_budget"),
+            F.avg("total_ejecucion").alias("avg_execution"),
+            F.avg(F.coalesce(F.col("avg_execution_rate_pct"), F.lit(0.0))).alias("avg_exec_rate"),
+            F.avg(F.coalesce(F.col("avg_credito_yoy_pct_change"), F.lit(0.0))).alias("avg_yoy_change"),
             F.count_distinct("fiscal_year").alias("years_active"),
         )
     )
@@ -111,9 +111,8 @@ def agency_features(fact: DataFrame) -> DataFrame:
 
 def category_share_by_year(fact: DataFrame) -> DataFrame:
     """Share of each spending category in its year's total credit."""
-    dec = "decimal(38,6)"
     per_cat = fact.groupBy("fiscal_year", "categoria").agg(
-        F.sum(F.col("total_credito_vigente").cast(dec)).alias("_c")
+        total("total_credito_vigente").alias("_c")
     )
     year_total = F.sum("_c").over(Window.partitionBy("fiscal_year"))
     out = per_cat.select("fiscal_year", "categoria", "_c", year_total.alias("_y"))
@@ -131,7 +130,7 @@ def agency_rank_by_year(fact: DataFrame, k: int = TOP_PER_YEAR) -> DataFrame:
     """The ``k`` largest agencies of each year by code (names merged); ties may add rows."""
     totals = (
         fact.groupBy("fiscal_year", "inciso")
-        .agg(exact_sum("total_credito_vigente").alias("total"))
+        .agg(total("total_credito_vigente").alias("total"))
         .filter(F.col("total").isNotNull())
     )
     w = Window.partitionBy("fiscal_year").orderBy(F.col("total").desc())
@@ -140,7 +139,7 @@ def agency_rank_by_year(fact: DataFrame, k: int = TOP_PER_YEAR) -> DataFrame:
 
 def annual_change_by_agency(fact: DataFrame) -> DataFrame:
     """Each agency's total against the immediately preceding calendar year (gaps give NULL)."""
-    totals = fact.groupBy("inciso", "fiscal_year").agg(exact_sum("total_credito_vigente").alias("total"))
+    totals = fact.groupBy("inciso", "fiscal_year").agg(total("total_credito_vigente").alias("total"))
     w = Window.partitionBy("inciso").orderBy("fiscal_year")
     prev_year, prev_total = F.lag("fiscal_year").over(w), F.lag("total").over(w)
     step = totals.select(
@@ -155,7 +154,7 @@ def annual_change_by_agency(fact: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) over the raw tables, built on the fact's SQL.
 def _sql() -> dict[str, str]:
-    from erario.functions import sql_exact_mean, sql_exact_sum, sql_pct_of
+    from erario.functions import sql_pct_of
     from erario.operators.marts import FCT_BUDGET_EXECUTION_SQL as FCT
 
     def pct(num, den):
@@ -165,20 +164,20 @@ def _sql() -> dict[str, str]:
     s["fact_summary"] = (
         "SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(DISTINCT fiscal_year) AS BIGINT) AS distinct_years, "
         "CAST(count(DISTINCT inciso) AS BIGINT) AS distinct_incisos, CAST(count(DISTINCT categoria) AS BIGINT) AS distinct_categorias, "
-        f"min(fiscal_year) AS min_year, max(fiscal_year) AS max_year, {sql_exact_sum('total_credito_vigente')} AS total_budget, "
-        f"{sql_exact_sum('total_ejecucion')} AS total_ejecucion FROM ({FCT})"
+        f"min(fiscal_year) AS min_year, max(fiscal_year) AS max_year, sum(total_credito_vigente) AS total_budget, "
+        f"sum(total_ejecucion) AS total_ejecucion FROM ({FCT})"
     )
     s["yearly_totals"] = (
-        f"SELECT fiscal_year, {sql_exact_sum('total_credito_vigente')} AS credito, {sql_exact_sum('total_ejecucion')} AS ejecucion "
+        f"SELECT fiscal_year, sum(total_credito_vigente) AS credito, sum(total_ejecucion) AS ejecucion "
         f"FROM ({FCT}) GROUP BY fiscal_year ORDER BY fiscal_year"
     )
     s["agency_totals"] = (
-        f"SELECT inciso, denominacion_inciso, {sql_exact_sum('total_credito_vigente')} AS total_budget "
+        f"SELECT inciso, denominacion_inciso, sum(total_credito_vigente) AS total_budget "
         f"FROM ({FCT}) GROUP BY inciso, denominacion_inciso"
     )
     s["agency_totals_by_year"] = (
         "SELECT *, CAST(rank() OVER (PARTITION BY fiscal_year ORDER BY total_budget DESC NULLS LAST) AS BIGINT) AS rank_in_year "
-        f"FROM (SELECT fiscal_year, denominacion_inciso, {sql_exact_sum('total_credito_vigente')} AS total_budget "
+        f"FROM (SELECT fiscal_year, denominacion_inciso, sum(total_credito_vigente) AS total_budget "
         f"FROM ({FCT}) GROUP BY fiscal_year, denominacion_inciso)"
     )
     order = "total_budget DESC NULLS LAST, inciso ASC NULLS FIRST, denominacion_inciso ASC NULLS FIRST"
@@ -197,9 +196,9 @@ def _sql() -> dict[str, str]:
     )
     s["latest_year"] = f"SELECT * FROM ({FCT}) WHERE fiscal_year = (SELECT max(fiscal_year) FROM ({FCT}))"
     s["agency_features"] = (
-        f"SELECT inciso, {sql_exact_mean('total_credito_vigente')} AS avg_budget, {sql_exact_mean('total_ejecucion')} AS avg_execution, "
-        f"{sql_exact_mean('coalesce(avg_execution_rate_pct, 0.0)')} AS avg_exec_rate, "
-        f"{sql_exact_mean('coalesce(avg_credito_yoy_pct_change, 0.0)')} AS avg_yoy_change, "
+        f"SELECT inciso, avg(total_credito_vigente) AS avg_budget, avg(total_ejecucion) AS avg_execution, "
+        f"avg(coalesce(avg_execution_rate_pct, 0.0)) AS avg_exec_rate, "
+        f"avg(coalesce(avg_credito_yoy_pct_change, 0.0)) AS avg_yoy_change, "
         f"CAST(count(DISTINCT fiscal_year) AS BIGINT) AS years_active FROM ({FCT}) "
         "WHERE total_credito_vigente IS NOT NULL GROUP BY inciso"
     )
@@ -212,14 +211,14 @@ def _sql() -> dict[str, str]:
     )
     s["agency_rank_by_year"] = (
         "SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY fiscal_year ORDER BY total DESC) AS BIGINT) AS rank FROM ("
-        f"SELECT fiscal_year, inciso, {sql_exact_sum('total_credito_vigente')} AS total FROM ({FCT}) "
+        f"SELECT fiscal_year, inciso, sum(total_credito_vigente) AS total FROM ({FCT}) "
         f"GROUP BY fiscal_year, inciso) WHERE total IS NOT NULL) WHERE rank <= {TOP_PER_YEAR}"
     )
     s["annual_change_by_agency"] = (
         "SELECT a.inciso, a.fiscal_year, a.total, b.total AS prev_total, "
         f"CASE WHEN b.total > 0 AND a.total IS NOT NULL THEN {pct('a.total - b.total', 'b.total')} END AS pct_change FROM ("
-        f"SELECT inciso, fiscal_year, {sql_exact_sum('total_credito_vigente')} AS total FROM ({FCT}) GROUP BY inciso, fiscal_year) a "
-        f"LEFT JOIN (SELECT inciso, fiscal_year, {sql_exact_sum('total_credito_vigente')} AS total FROM ({FCT}) "
+        f"SELECT inciso, fiscal_year, sum(total_credito_vigente) AS total FROM ({FCT}) GROUP BY inciso, fiscal_year) a "
+        f"LEFT JOIN (SELECT inciso, fiscal_year, sum(total_credito_vigente) AS total FROM ({FCT}) "
         "GROUP BY inciso, fiscal_year) b ON a.inciso = b.inciso AND b.fiscal_year = a.fiscal_year - 1"
     )
     return s

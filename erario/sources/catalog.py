@@ -35,7 +35,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     parsed = F.from_json(body, BODY_SCHEMA)
     status = (
         F.when(body.isNull(), "null_body")
-        .when(F.try_parse_json(body).isNull(), "unparseable")
+        .when(F.get_json_object(body, "$").isNull(), "unparseable")
         .when(F.coalesce(parsed["success"], F.lit(False)), "ok")
         .otherwise("failed")
     )

@@ -45,6 +45,14 @@ def anchors_of(html: str) -> list[str]:
     return parser.hrefs
 
 
+def resolved(page_url: str, href: str) -> str | None:
+    """The link's full URL, or None for a malformed one, such as an unclosed IPv6 host."""
+    try:
+        return urljoin(page_url, href)
+    except ValueError:
+        return None
+
+
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = {k: [] for k in ("page_id", "page_url", "fetched_at", "idx", "href", "url")}
@@ -57,7 +65,7 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["fetched_at"].append(fetched_at)
                 out["idx"].append(i)
                 out["href"].append(href)
-                out["url"].append(urljoin(page_url, href))
+                out["url"].append(resolved(page_url, href))
         yield pd.DataFrame(out)
 
 
@@ -71,10 +79,10 @@ def page_anchors(pages: DataFrame) -> DataFrame:
 def document_links(pages: DataFrame, suffix: str = DOCUMENT_SUFFIX, folder: str = DOCUMENT_FOLDER) -> DataFrame:
     """Per page, the distinct resolved URLs of document hrefs with their first position among kept hrefs.
 
-    An href is kept when it ends with ``suffix`` (case-sensitive) and contains
+    Links that cannot be resolved are skipped. An href is kept when it ends with ``suffix`` (case-sensitive) and contains
     ``folder``. The window numbering runs within one page's anchors.
     """
-    kept = page_anchors(pages).filter(F.col("href").endswith(suffix) & F.col("href").contains(folder))
+    kept = page_anchors(pages).filter(F.col("url").isNotNull() & F.col("href").endswith(suffix) & F.col("href").contains(folder))
     numbered = kept.withColumn("position", F.row_number().over(Window.partitionBy("page_id").orderBy("idx")))
     return numbered.groupBy("page_id", "page_url", "url").agg(
         F.min("position").cast("bigint").alias("position"), F.first("fetched_at").alias("fetched_at")

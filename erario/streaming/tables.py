@@ -44,14 +44,17 @@ def write_version(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def _committed(spark: SparkSession, table: str) -> DataFrame | None:
-    """All rows of one committed attempt per batch (attempts still writing hold no visible files)."""
-    try:
-        rows = spark.read.parquet(table)
-    except Exception:
-        return None
-    chosen = rows.groupBy(F.col("v").alias("_v")).agg(F.min("attempt").alias("_a"))
-    # One row per batch: a small table.
-    return rows.join(F.broadcast(chosen), (F.col("v") == F.col("_v")) & (F.col("attempt") == F.col("_a")), "left_semi")
+    """All rows of one complete attempt per batch, or None when no batch is complete.
+
+    An attempt is complete once Spark has put its ``_SUCCESS`` file there. A
+    folder that can't be listed or read raises; only a missing one is empty.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(table, "v=*", "attempt=*", "_SUCCESS"))
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    attempts = {}
+    for path in sorted(status.getPath().getParent().toString() for status in found):
+        attempts.setdefault(path.rsplit("/", 2)[1], path)
+    return spark.read.option("basePath", table).parquet(*attempts.values()) if attempts else None
 
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:

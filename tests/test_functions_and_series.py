@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.helpers import normalize
 from erario.functions import clean_text, parse_decimal_comma, pct_of, surrogate_key
 from erario.operators import extraction, marts
 from erario.operators.series import lag_in_series
@@ -115,12 +116,13 @@ def test_one_pass_fact_equals_row_level_fact(spark, sf_odd):
     m = models_from_dir(spark, sf_odd)
     one = marts.fact_from_unified(m.int_budget_unified)
     rows = marts.fct_budget_execution(marts.int_budget_enriched(m.int_budget_unified))
-    assert one.exceptAll(rows).count() == 0 and rows.exceptAll(one).count() == 0
+    # Sums of doubles differ in their last digits with the order of the rows.
+    assert normalize(one.collect(), 12) == normalize(rows.collect(), 12)
     assert one.agg(F.sum("record_count")).first()[0] == m.int_budget_unified.count()
 
 
-def test_huge_amounts_fall_back_to_floating_sums(spark):
-    from erario.functions import exact_sum
+def test_huge_amounts_are_summed_like_others(spark):
+    from erario.functions import total
     from erario.operators.staging import stage_credits_str
 
     # Made-up text amounts for the test: one far beyond any budget, one ordinary.
@@ -131,7 +133,7 @@ def test_huge_amounts_fall_back_to_floating_sums(spark):
         "programa_nombre string, tipo_gasto_nombre string, monto_aprobado string, monto_vigente string, monto_ejecutado string",
     )
     stg = stage_credits_str(raw)
-    assert stg.agg(exact_sum("monto_vigente")).first()[0] == 1e40 + 10.5
+    assert stg.agg(total("monto_vigente")).first()[0] == 1e40 + 10.5
     df = stg.select(
         F.lit("x").alias("budget_id"), "fiscal_year", F.col("org_id").alias("inciso"),
         F.col("org_nombre").alias("denominacion_inciso"), F.col("tipo_gasto").alias("categoria"),
