@@ -52,13 +52,13 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: str, limit: int
     state = stored(firsts.join(known.select("digest").distinct().withColumn("hit", F.lit(True)), "digest", "left"), folder, "distinct")
     missing = state.filter("hit is null")
 
-    # Texts are encoded where they are read. The join lists the rows to encode or those to leave out, whichever are fewer.
+    # Texts are encoded where they are read. The join lists the documents to encode or those to leave out, whichever are
+    # fewer. It holds ids alone, to be small; where rows share an id, one of them may be encoded without need.
     chosen = missing.select("digest", F.col("first.doc_id").alias("doc_id"))
     few = missing.count() < state.count() / 2
-    listed = stored(chosen if few else _others(rows, chosen), folder, "listed")
+    listed = stored(chosen.select("doc_id").distinct() if few else _others(rows, chosen), folder, "listed")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), digest().alias("digest"))
-    same = texts["digest"].eqNullSafe(listed["digest"]) & texts["doc_id"].eqNullSafe(listed["doc_id"])
-    wanted = texts.join(listed, same, "left_semi" if few else "left_anti")
+    wanted = texts.join(listed, texts["doc_id"].eqNullSafe(listed["doc_id"]), "left_semi" if few else "left_anti")
     new = wanted.select("digest", F.lit(version).alias("tokenizer"), _counter(vocabulary)("text").alias("n_tokens"))
     new.write.mode("append").parquet(cache)
 
@@ -67,10 +67,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: str, limit: int
 
 
 def _others(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The (doc_id, digest) pairs of ``rows`` that are not among the chosen ones."""
-    best = chosen.select("digest", F.col("doc_id").alias("chosen"), F.lit(True).alias("is_missing"))
-    both = rows.select("doc_id", "digest").distinct().join(best, "digest", "left")
-    return both.filter(F.col("is_missing").isNull() | ~F.col("doc_id").eqNullSafe(F.col("chosen"))).select("doc_id", "digest")
+    """The ids of which no row is a chosen one."""
+    best = chosen.select("digest", F.struct("doc_id").alias("chosen"))
+    is_chosen = F.coalesce(F.struct("doc_id").eqNullSafe(F.col("chosen")), F.lit(False))
+    return rows.join(best, "digest", "left").groupBy("doc_id").agg(F.max(is_chosen).alias("any")).filter("not any").select("doc_id")
 
 
 def _counter(vocabulary: Vocabulary):
