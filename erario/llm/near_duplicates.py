@@ -27,6 +27,8 @@ BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 #: Members of a group that a task compares at once.
 BLOCK = 1024
+#: The bitmap that :func:`_marked` broadcasts has so many parts of 4 KB, 2 MB in all, whatever the input.
+PARTS, PART_BITS = 512, 32_768
 
 
 def signatures(of: np.ndarray, shingles: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
@@ -101,6 +103,22 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(map(similarity, a, b), dtype="float64")
 
 
+def _marked(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``_text_digest`` and ``_listed``, which is true for every row whose id and digest are in ``keys`` (_id, _digest).
+
+    It is true for some others too, so an exact join must follow. The rest need
+    not take part in it, which spares their texts a shuffle.
+    """
+    slot = lambda i, digest: F.pmod(F.xxhash64(i, digest), F.lit(PARTS * PART_BITS))
+    slots = keys.select(slot("_id", "_digest").alias("slot")).select(F.floor(F.col("slot") / PART_BITS).alias("_part"), (F.col("slot") % PART_BITS).alias("place"))
+    bitmap = slots.repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("place").alias("_bits"))
+    rows = docs.withColumn("_text_digest", F.md5(F.coalesce("text", F.lit("")))).withColumn("_slot", slot("doc_id", "_text_digest"))
+    place = F.col("_slot") % PART_BITS
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    found = rows.join(F.broadcast(bitmap), F.floor(F.col("_slot") / PART_BITS) == F.col("_part"), "left")
+    return found.withColumn("_listed", F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))).drop("_slot", "_part", "_bits")
+
+
 def classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Per row of ``docs``: doc_id, digest (MD5 of the text), class_id and class_size.
 
@@ -135,8 +153,8 @@ def _links(docs: DataFrame, rows: DataFrame, folder: str, least: float) -> DataF
     around = stored(members.join(hubs, "bucket").select("hub", "content").distinct(), folder, "around")
 
     wanted = stored(around.select("content").distinct().join(texts.select("content", "row.*"), "content").withColumnsRenamed({"doc_id": "_id", "digest": "_digest"}), folder, "wanted")
-    given = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
-    found = given.join(wanted, (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    given = _marked(docs.select("doc_id", "text"), wanted).filter("_listed")
+    found = given.join(wanted, (F.col("_text_digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     sets = stored(found.select("content", _pack("text").alias("shingles")).dropDuplicates(["content"]), folder, "shingles")
 
     with_sets = around.join(sets, "content")
@@ -219,9 +237,10 @@ def deduplicate(docs: DataFrame, least: float = 0.8) -> DataFrame:
     dropped = many.join(kept, many["class_id"].eqNullSafe(kept["class_id"])).filter(order != F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
     again = many.groupBy("doc_id", "digest").count().filter("count > 1").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
     dropped, again = stored(dropped, folder, "dropped"), stored(again, folder, "again")
-    same = (F.md5(F.coalesce(docs["text"], F.lit(""))) == F.col("_digest")) & docs["doc_id"].eqNullSafe(F.col("_id"))
-    left = docs.join(dropped, same, "left_anti")
-    if again.isEmpty():
-        return left
-    # Rows equal in id and text can't be told apart by either, so one of them is taken.
-    return left.join(again, same, "left_anti").unionByName(left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    marked = _marked(docs, dropped.union(again))
+    same = (F.col("_text_digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    left = marked.filter("_listed").join(dropped, same, "left_anti")
+    if not again.isEmpty():
+        # Rows equal in id and text can't be told apart by either, so one of them is taken.
+        left = left.join(again, same, "left_anti").unionByName(left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return marked.filter("not _listed").unionByName(left).select(docs.columns)
