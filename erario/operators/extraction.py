@@ -92,6 +92,18 @@ def validate_extractions(raw: DataFrame) -> DataFrame:
     return raw.filter(~checks["malformed"] & ~checks["gate"]).select(*RAW_COLUMNS)
 
 
+def gate_rejections(raw: DataFrame) -> DataFrame:
+    """The records that :func:`validate_extractions` drops, with ``failed_field``: the first of code, amount and year that is at fault."""
+    year = F.col("fiscal_year").try_cast("bigint").between(*GATE_YEARS)
+    sound = [
+        ("inciso", _well_formed("inciso", INTEGER_TEXT)),
+        ("monto", _well_formed("monto", NUMBER_TEXT) & (F.col("monto").isNull() | (F.col("monto").try_cast("double") <= MAX_AMOUNT))),
+        ("fiscal_year", _well_formed("fiscal_year", INTEGER_TEXT) & (F.col("fiscal_year").isNull() | year)),
+    ]
+    failed = _first_failure([(field, ~F.coalesce(ok, F.lit(False))) for field, ok in sound])
+    return raw.select(*RAW_COLUMNS, failed.alias("failed_field")).filter(F.col("failed_field").isNotNull())
+
+
 def stage_pdf(raw: DataFrame, at: str | None = None) -> DataFrame:
     """Gated records typed (codes and years as longs, amount as double), trimmed and tagged."""
     return type_extractions(validate_extractions(raw), at)

@@ -81,13 +81,16 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, tables: dict[str, DataFrame | str]) -> DataFrame:
-    """Profiles of several tables; a table that cannot be read gives one row typed 'unreadable'."""
+    """Profiles of several tables; a table that cannot be read gives one row typed 'unreadable'.
+
+    Each table is counted at once, since a corrupt file shows only when it is
+    read. The driver holds one row for each column.
+    """
     parts = []
     for name, src in tables.items():
         try:
             df = spark.read.parquet(src) if isinstance(src, str) else src
-            _ = df.schema  # resolving the schema reads the footers, so unreadable files fail here
-            parts.append(profile_table(name, df))
+            parts.append(spark.createDataFrame(profile_table(name, df).collect(), PROFILE_SCHEMA))
         except Exception as exc:  # reported, not fatal
             row = (name, 0, None, f"unreadable: {type(exc).__name__}", None, None, None, False)
             parts.append(spark.createDataFrame([row], PROFILE_SCHEMA))

@@ -64,19 +64,21 @@ def _tokens(spark: SparkSession, root: str):
 
 def csv_landing_run(spark: SparkSession, root: str) -> DataFrame:
     """Parse every payload, land the good ones as Parquet datasets, and report each file's status."""
-    _, tokens, status, ok = _tokens(spark, root)
+    files, _, status, ok = _tokens(spark, root)
     status = status.checkpoint(eager=True)
     names = csv_payloads.sanitize_columns(ok)
     robust = csv_payloads.csv_robust(ok)
     out = run_dir(spark, "csv_landing")
-    csv_payloads.land_files(ok, status, names, robust, out)
+    csv_payloads.land_files(ok, csv_payloads.newest_of_each_name(status, files), names, robust, out)
     save_parquet(status, os.path.join(out, "landing_status"))
     return spark.read.parquet(os.path.join(out, "landing_status"))
 
 
 def csv_inferred(spark: SparkSession, root: str) -> DataFrame:
-    """Column types of each landed payload from its first 5000 rows."""
-    return csv_payloads.csv_inferred(_tokens(spark, root)[3])
+    """Column types of each landed payload from its first 5000 rows; writes the files that later values make fail."""
+    ok = _tokens(spark, root)[3]
+    save_parquet(csv_payloads.inferred_conflicts(ok), os.path.join(run_dir(spark, "csv_inferred"), "failed_files"))
+    return csv_payloads.csv_inferred(ok)
 
 
 def csv_robust(spark: SparkSession, root: str) -> DataFrame:
@@ -157,8 +159,8 @@ def document_discovery_run(spark: SparkSession, root: str) -> DataFrame:
 def document_landing(spark: SparkSession, root: str) -> DataFrame:
     """Store every document's bytes by file name under raw/pdfs/ and read them back with sizes."""
     lake_root = run_dir(spark, "document_landing")
-    lake.land_documents(_t(spark, root, "lake_objects"), lake_root).collect()
-    return lake.read_documents(spark, os.path.join(lake_root, lake.DOCUMENT_PREFIX))
+    landed = save_parquet(lake.land_documents(_t(spark, root, "lake_objects"), lake_root), os.path.join(lake_root, "landed"))
+    return lake.read_documents(spark.read.parquet(landed), lake_root)
 
 
 def document_extraction_yield(spark: SparkSession, root: str) -> DataFrame:

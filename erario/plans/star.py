@@ -1,15 +1,18 @@
 """Jobs of the budget star schema: staging, conforming, marts, reports and audits.
 
 Each job takes a session and the folder holding the raw tables and returns a
-lazy DataFrame; nothing runs until the caller acts on it.
+lazy DataFrame. Only the jobs that keep a quarantine write a table first.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators import audits, extraction, reports, staging
 from erario.plans.models import BudgetModels, models_from_dir
+from erario.plans.workspace import run_dir, save_parquet
 from erario.sources.tables import RawTables
 
 
@@ -46,8 +49,10 @@ def stg_budget_credits(spark: SparkSession, root: str) -> DataFrame:
 
 # Extraction records.
 def validate_extractions(spark: SparkSession, root: str) -> DataFrame:
-    """Raw extraction records passing the format gate, as text."""
-    return extraction.validate_extractions(RawTables(spark, root).pdf_extractions)
+    """Raw extraction records passing the format gate, as text; writes the others to a quarantine table with the failed field."""
+    raw = RawTables(spark, root).pdf_extractions
+    save_parquet(extraction.gate_rejections(raw), os.path.join(run_dir(spark, "extraction_gate"), "quarantine"))
+    return extraction.validate_extractions(raw)
 
 
 def stage_pdf(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +76,9 @@ def stg_pdf_extractions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extraction_rejections(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined extraction records with the first rule each fails."""
-    return extraction.extraction_rejections(RawTables(spark, root).pdf_extractions)
+    """Write the quarantine table: extraction records that are not staged, with the first rule each fails."""
+    path = os.path.join(run_dir(spark, "extraction_rejections"), "quarantine")
+    return spark.read.parquet(save_parquet(extraction.extraction_rejections(RawTables(spark, root).pdf_extractions), path))
 
 
 # Conforming and the star schema.

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario.functions import integer_text_to_long, parse_decimal_comma, total
-from erario.operators import audits
+from erario.operators import audits, extraction, profiling
 from erario.operators.quantiles import discrete_quantile_rank, values_at_ranks
-from erario.sources import catalog, lake, pages
+from erario.plans import ingest
+from erario.sources import catalog, csv_payloads, lake, pages
 from erario.streaming.tables import latest_version, version_path, write_version
 
 
@@ -53,6 +54,52 @@ def test_malformed_link_is_skipped(spark):
     assert [r["url"] for r in pages.document_links(df).collect()] == ["http://portal.example/sites/default/files/b.pdf"]
 
 
+def test_files_that_one_bad_header_or_name_must_not_stop(spark, tmp_path):
+    day = lambda n: datetime.datetime(2024, 1, n)
+    files = [
+        ("a/case.csv", day(1), "Monto,MONTO\n1,2\n"),
+        ("a/one.csv", day(1), "x\n1\n\n3\n"),
+        ("a/twice.csv", day(2), "x\nnew\n"),
+        ("b/twice.csv", day(1), "x\nold\n"),
+    ]
+    spark.createDataFrame(files, "path string, fetched_at timestamp, content string").write.parquet(str(tmp_path / "csv_files.parquet"))
+    status = {r["path"]: (r["status"], r["n_rows"]) for r in ingest.csv_landing_run(spark, str(tmp_path)).collect()}
+    assert status == {"a/case.csv": ("ok", 1), "a/one.csv": ("ok", 3), "a/twice.csv": ("ok", 1), "b/twice.csv": ("ok", 1)}
+
+    payloads = spark.read.parquet(str(tmp_path / "csv_files.parquet"))
+    tokens = csv_payloads.tokenize(payloads)
+    found = csv_payloads.newest_of_each_name(csv_payloads.landing_status(payloads, tokens), payloads)
+    written = csv_payloads.land_files(tokens, found, csv_payloads.sanitize_columns(tokens), csv_payloads.csv_robust(tokens), str(tmp_path / "lake"))
+    assert sorted(os.path.basename(p) for p in written) == ["one", "twice"]
+    assert [r["x"] for r in spark.read.parquet(str(tmp_path / "lake/raw/transparency/twice")).collect()] == ["new"]
+
+
+def test_documents_named_with_an_underscore_are_read_back(spark, tmp_path):
+    rows = [("raw/pdfs/_b.pdf", b"one"), ("raw/pdfs/c d.pdf", b""), ("raw/pdfs/none.pdf", None), ("raw/pdfs/", None)]
+    listing = spark.createDataFrame(rows, "path string, content binary")
+    read = lambda: {r["filename"]: (bytes(r["content"]), r["size_bytes"]) for r in lake.read_documents(lake.land_documents(listing, str(tmp_path)), str(tmp_path)).collect()}
+    assert read() == {"_b.pdf": (b"one", 3), "c d.pdf": (b"", 0)}
+    changed = listing.withColumn("content", F.lit(b"other"))
+    assert not any(r["written"] for r in lake.land_documents(changed.filter("path like '%b.pdf'"), str(tmp_path)).collect())
+    assert read()["_b.pdf"] == (b"one", 3)
+
+
+def test_profile_reports_a_table_with_a_corrupt_file(spark, tmp_path):
+    for name in ("good", "bad"):
+        spark.range(10).coalesce(1).write.parquet(str(tmp_path / name))
+    (tmp_path / "bad" / "part-9.parquet").write_text("not a table")
+    got = {r["dataset"]: (r["n_rows"], r["type"]) for r in profiling.profile_tables(spark, {n: str(tmp_path / n) for n in ("good", "bad", "missing")}).collect()}
+    assert got["good"] == (10, "bigint")
+    assert got["bad"][0] is None and got["bad"][1].startswith("unreadable") and got["missing"][1].startswith("unreadable")
+
+
+def test_gate_names_the_failed_field(spark):
+    rows = [("1", "5", "2020"), ("x", "5", "1900"), ("1", "2e15", "2020"), (None, "9" * 17, "x"), ("1", None, "1984"), (None, None, None)]
+    raw = spark.createDataFrame([(i, "Name", "C", m, y, "f") for i, m, y in rows], ", ".join(f"{c} string" for c in extraction.RAW_COLUMNS))
+    assert sorted(r["failed_field"] for r in extraction.gate_rejections(raw).collect()) == ["fiscal_year", "inciso", "monto", "monto"]
+    assert extraction.validate_extractions(raw).count() == 2
+
+
 def test_many_distinct_values_are_narrowed_until_few_are_left(spark):
     df = spark.range(3000).select(F.lit("g").alias("g"), F.col("id").cast("double").alias("v"))
     got = values_at_ranks(df, ["g"], "v", {"mid": discrete_quantile_rank(0.5)}, buckets=2, final_limit=2).first()
