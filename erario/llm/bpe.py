@@ -11,6 +11,7 @@ those of the whole text.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -96,13 +97,18 @@ def roundtrip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Per row: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by
     commas), decoded_sha256, and same_text, whether decoding gave the text back.
+    One worker does both, a text at a time, so that ids and decoded texts never pile up.
     """
-    known = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = decode(encode(known, vocabulary), vocabulary)
-    return both.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-        (F.col("decoded") == F.col("text")).alias("same_text"),
-    )
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, same_text boolean")
+    def audited(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, digest = vocabulary.encoder(), lambda s: hashlib.sha256(s.encode("utf-8")).hexdigest()
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = encode_text(encoder, text).tolist()
+                decoded = encoder.decode(ids)
+                rows.append((len(ids), digest(",".join(map(str, ids))), digest(decoded), decoded == text))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "same_text"])
+
+    return docs.select("doc_id", audited(F.coalesce("text", F.lit(""))).alias("audit")).select("doc_id", "audit.*")
