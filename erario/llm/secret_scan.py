@@ -1,7 +1,8 @@
 """Find credentials in texts, with a random forest to remove false positives.
 
-Candidates are words that could hold a key or password. The forest judges
-each by its length, how often its characters change class, how much of it is
+Candidates are all parts of a text that could be a key or password: known key
+formats, whatever follows the name of a credential, passwords in URLs, and long
+runs of letters and digits, wherever in a word they stand. The forest judges each by its length, how often its characters change class, how much of it is
 made of dictionary words, the path of its text and the neighbouring words. It
 learns from labelled findings: reviewed ones if given, else those candidates
 that known key formats and value types settle by themselves. Everything is
@@ -17,10 +18,27 @@ from pyspark.sql import functions as F
 
 from erario.llm.storage import shared_folder, stored
 
-#: A word that may hold a secret: an optional name with = or :, then the value, with signs around them.
-CANDIDATE = r"^[^A-Za-z0-9]*(?:([A-Za-z_]+)[=:][^A-Za-z0-9]*)?([A-Za-z0-9+/_\-]{12,})[^A-Za-z0-9]*$"
-NAMES = r"(?i)(passw|pwd|token|secret|api_?key|access_?key|credential|auth)"
-KEY_FORMATS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_live_[A-Za-z0-9]{16,}$"
+NAMES = r"(?i:passw|passphrase|pwd|token|secret|(?:api|access|private|account)[_-]?key|credential|auth(?!or))"
+#: Keys that their form gives away; the last form is a JSON web token.
+KEY_FORMATS = (
+    r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[pousr]_[A-Za-z0-9]{36}(?![A-Za-z0-9])|xox[abprs]-[A-Za-z0-9-]{10,}+|sk_live_[A-Za-z0-9]{16,}+"
+    r"|eyJ[A-Za-z0-9_-]{5,}+\.[A-Za-z0-9_-]{5,}+(?:\.[A-Za-z0-9_-]++)?)"
+)
+#: From the name of a credential up to its value, and from a URL's scheme up to the password.
+NAME_LEAD = NAMES + r"""[\w.-]{0,40}[\\"'\]]{0,3}\s{0,9}[=:]{1,3}>?\s{0,9}(?:(?i:bearer|basic)\s{1,9})?\\?["'`]?"""
+URL_LEAD = r"""://[^\s:/@"']{0,200}:"""
+#: A quoted value ends at its quote. Others end at a blank, at signs before a blank, or where the next field begins.
+NAMED_VALUE = (
+    r"""(?:(?<=\\["'])(?:(?!\\["'])\S)++|(?<=")(?:\\\S|[^\s"\\])++|(?<=')(?:\\\S|[^\s'\\])++|(?<=`)[^\s`]++"""
+    r"""|(?<!["'`])(?:(?![&;,]["']?[\w.-]{1,40}["']?[=:]|["'`,;.:)\]}>]{1,9}(?:\s|$))\S)++)"""
+)
+#: A run of 12 or more characters, which ends where one of the other forms begins.
+RUN = rf"(?<![A-Za-z0-9])(?=[A-Za-z0-9][A-Za-z0-9+/_-]{{11}})(?:(?!(?<![A-Za-z0-9]){KEY_FORMATS}|{NAME_LEAD}\S)[A-Za-z0-9+/_-]){{12,}}+"
+CANDIDATE = rf"({NAME_LEAD})({NAMED_VALUE})|({URL_LEAD})([^\s/\"']+)(?=@)|((?<![A-Za-z0-9]){KEY_FORMATS}|{RUN})"
+#: Set around candidates while words are told apart; Unicode keeps this character out of texts.
+MARK = "\uffff"
+#: Values that may well stand elsewhere in a text without being a secret there.
+ORDINARY = r"^(?:\p{L}{1,11}|[0-9.,:/-]{1,11}|.{1,5})$"
 STAND_INS = r"(?i)(example|sample|dummy|placeholder|changeme|xxxx|your)"
 TEST_PATHS = r"(?i)(^|[/_.-])(tests?|examples?|samples?|docs?|mocks?|fixtures?)([/_.-]|$)"
 CHANGES = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])"
@@ -30,29 +48,43 @@ FEATURES = ("size", "changes", "digits", "vowels", "variety", "known", "test_pat
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row for each candidate in ``docs``: doc_id, position (of the word), path, name, value, before, after."""
-    words = docs.select("doc_id", F.col(path).alias("path"), F.split("text", r"\s+").alias("words"))
-    at = lambda i: F.coalesce(F.get("words", i), F.lit(""))
-    hit = lambda w, i: F.when((F.length(w) >= 12) & w.rlike(CANDIDATE), F.struct(i.alias("position"), w.alias("word"), F.concat_ws(" ", at(i - 2), at(i - 1)).alias("before"), at(i + 1).alias("after")))
+    """One row for each candidate in ``docs``: doc_id, position (of its word), path, name, value, before, after."""
+    marked = F.regexp_replace(F.replace("text", F.lit(MARK), F.lit("?")), CANDIDATE, f"$1$3{MARK}$2$4$5{MARK}")
+    words = docs.select("doc_id", F.col(path).alias("path"), F.split(marked, r"\s+").alias("words"))
+    at = lambda i: F.replace(F.coalesce(F.get("words", i), F.lit("")), F.lit(MARK), F.lit(""))
+    hit = lambda w, i: F.when(F.contains(w, F.lit(MARK)), F.struct(i.alias("position"), F.split(w, MARK).alias("parts"), F.concat_ws(" ", at(i - 2), at(i - 1)).alias("before"), at(i + 1).alias("after")))
     found = words.select("doc_id", "path", F.explode(F.filter(F.transform("words", hit), lambda h: h.isNotNull())).alias("h")).select("doc_id", "path", "h.*")
-    parts = found.withColumn("name", F.regexp_extract("word", CANDIDATE, 1)).withColumn("value", F.regexp_extract("word", CANDIDATE, 2)).drop("word")
-    likely = F.col("value").rlike("[0-9]") | F.col("value").rlike("^[A-Z]{16,}$") | _named()
+    # Every second part is a value, and the one before it leads up to it.
+    each = found.select("*", F.posexplode("parts").alias("at", "value")).filter("at % 2 = 1").withColumn("lead", F.get("parts", F.col("at") - 1))
+    parts = each.select(
+        "doc_id", "position", "path", F.regexp_extract("lead", r"([A-Za-z_][\w.-]*)[^A-Za-z0-9]*[=:][^A-Za-z0-9]*$", 1).alias("name"), "value",
+        F.when(F.col("at") == 1, F.concat_ws(" ", "before", "lead")).otherwise(F.col("lead")).alias("before"), "after",
+    )
+    likely = F.col("value").rlike("[0-9]") | F.col("value").rlike("^[A-Z]{16,}$") | F.col("value").rlike(f"^{KEY_FORMATS}$") | _named()
     return parts.filter(likely)
 
 
+def _in_url() -> Column:
+    """Whether the value is the password of a URL."""
+    return F.col("before").rlike(URL_LEAD + "$")
+
+
 def _named() -> Column:
     """Whether the name before the value, or a word just before it, speaks of a credential."""
-    return F.col("name").rlike(NAMES) | (F.col("before").rlike(NAMES) & F.col("before").rlike(r"[=:]"))
+    return F.col("name").rlike(NAMES) | (F.col("before").rlike(NAMES) & F.col("before").rlike(r"[=:]")) | _in_url()
 
 
 def settled_label() -> Column:
     """1 for values in a known key format or named as a credential, 0 for plain numbers, plain words and stand-ins, else NULL."""
     stand_in = F.col("value").rlike(STAND_INS) | F.col("value").rlike("^[0-9+/_-]+$") | (F.col("value").rlike("^[A-Za-z]+$") & ~_named())
-    return F.when(F.col("value").rlike(KEY_FORMATS), 1).when(stand_in, 0).when(_named() & F.col("value").rlike("[0-9]"), 1)
+    return F.when(F.col("value").rlike(f"^{KEY_FORMATS}$"), 1).when(stand_in, 0).when(_in_url() | (_named() & F.col("value").rlike("[0-9]")), 1)
 
 
 def with_features(found: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the forest's features. The dictionary is the letter runs that stand as words in at least two texts of ``docs``."""
+    """Add the forest's features, and the label 0 to values without one that consist of dictionary words.
+
+    The dictionary is the letter runs that stand as words in at least two texts of ``docs``.
+    """
     value, n = F.col("value"), F.length("value")
     runs = F.filter(F.split(F.lower("value"), "[^a-z]+"), lambda r: F.length(r) >= 3)
     rows = found.withColumn("runs", runs)
@@ -66,7 +98,10 @@ def with_features(found: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
         "known": F.coalesce(F.col("covered"), F.lit(0)) / n, "test_path": F.coalesce(F.col("path").rlike(TEST_PATHS), F.lit(False)), "named": _named(),
         "stand_in": F.concat_ws(" ", "before", "value", "after").rlike(STAND_INS),
     }
-    return rows.join(covered, "value", "left").withColumn("features", array_to_vector(F.array(*[vector[f].cast("double") for f in FEATURES]))).drop("runs", "covered")
+    letters = F.aggregate(F.array_distinct("runs"), F.lit(0), lambda total, run: total + F.length(run))
+    plain = (F.col("covered") == letters) & (F.col("covered") * 2 >= n)
+    full = rows.join(covered, "value", "left").withColumn("label", F.coalesce("label", F.when(plain, 0)))
+    return full.withColumn("features", array_to_vector(F.array(*[vector[f].cast("double") for f in FEATURES]))).drop("runs", "covered")
 
 
 def train(findings: DataFrame) -> RandomForestClassificationModel | None:
@@ -111,9 +146,14 @@ def report(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in its text replaced by ``mask``, and n_chars, if there is one, counted anew for changed texts."""
     folder = shared_folder(docs.sparkSession, "redaction")
-    secrets = scan(docs).filter("is_secret").groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_secrets"))
+    longest = lambda a, b: F.when(F.length(a) > F.length(b), -1).when(F.length(a) < F.length(b), 1).when(a < b, -1).when(a > b, 1).otherwise(0)
+    secrets = scan(docs).filter("is_secret").groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set("value"), longest).alias("_secrets"))
     found = docs.join(stored(secrets, folder, "secrets"), docs["doc_id"].eqNullSafe(F.col("_id")), "left")
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mask)))
+    # What may be an ordinary word elsewhere is masked only where a credential stands.
+    exactly = lambda value: F.concat(F.lit(f"({NAME_LEAD}|{URL_LEAD})\\Q"), F.replace(value, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E(?![A-Za-z0-9])"))
+    in_place = F.lit("$1" + mask.replace("\\", "\\\\").replace("$", "\\$"))
+    hide = lambda text, value: F.when(value.rlike(ORDINARY), F.regexp_replace(text, exactly(value), in_place)).otherwise(F.replace(text, value, F.lit(mask)))
+    clean = F.aggregate("_secrets", F.col("text"), hide)
     out = found.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))

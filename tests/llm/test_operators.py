@@ -188,6 +188,23 @@ def test_secrets_are_told_from_other_words(spark):
     assert secret_scan.scan(docs.limit(0)).count() == 0
 
 
+def test_secrets_inside_other_words(spark):
+    # All keys, tokens and passwords here are made up for the test.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    aws, github, jwt = "AKIA" + key(1)[:16].upper(), "ghp_" + key(2)[:36], f"eyJ{key(3)[:17]}.eyJ{key(4)}.{key(5)}"
+    forms = {
+        '{"api_key":"%s"}': aws, "AWS_KEY_1=%s": aws, "https://host/v1?token=%s&user=me": github, "see (%s).": jwt, "postgres://user:%s@host/db": "kRz!vw7", "long-path/api-token=%s": "x7#k",
+        'token="%s";user="x"': key(6), 'password="%s"': "p@ssW0rd!2024xyz", "password: %s, then": "hunt3r", "Authorization: Bearer %s": key(7), "<a>%s</a>": github, r'{\"pwd\":\"%s\"}': "a&b;c9",
+    }
+    rows = [(i, f"the a hunt {form % value} end of it") for i, (form, value) in enumerate(forms.items())]
+    others = [(i, f"the author: Miller wrote 47853805923911{i} of https://host.example/the/author/wrote/{i} end") for i in range(100, 140)]
+    docs = documents(spark, rows + others)
+    secrets = {(r["doc_id"], r["value"]) for r in secret_scan.scan(docs).collect() if r["is_secret"]}
+    assert secrets == {(i, value) for i, value in enumerate(forms.values())}
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(docs).collect()}
+    assert clean == {i: f"the a hunt {form % '[SECRET]'} end of it" for i, form in enumerate(forms)} | dict(others)
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = [("a", "en", "s1", 100), ("a", "en", "s2", 1000), ("a", "de", "s1", 1000), ("b", None, "s1", 1000)]
     df = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long")
