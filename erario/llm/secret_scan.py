@@ -42,7 +42,7 @@ ORDINARY = r"^(?:\p{L}{1,11}|[0-9.,:/-]{1,11}|.{1,5})$"
 STAND_INS = r"(?i)(example|sample|dummy|placeholder|changeme|xxxx|your)"
 TEST_PATHS = r"(?i)(^|[/_.-])(tests?|examples?|samples?|docs?|mocks?|fixtures?)([/_.-]|$)"
 CHANGES = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])"
-#: Findings that the forest learns from at most, chosen by a hash of their value.
+#: Values that the forest learns from at most, half of them for each label, chosen by their hash.
 MOST_FINDINGS = 20_000
 FEATURES = ("size", "changes", "digits", "vowels", "variety", "known", "test_path", "named", "stand_in")
 
@@ -106,8 +106,11 @@ def with_features(found: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
 
 def train(findings: DataFrame) -> RandomForestClassificationModel | None:
     """Fit the forest on rows with ``features`` and a ``label`` of 0 or 1; None if either label is missing."""
-    known = findings.filter(F.col("label").isin(0, 1)).select("features", F.col("label").cast("double").alias("label"), "value")
-    sample = known.orderBy(F.xxhash64("value"), "value").limit(MOST_FINDINGS)
+    known = findings.filter(F.col("label").isin(0, 1)).select(F.col("label").cast("double").alias("label"), "value", vector_to_array("features").alias("features"))
+    # However often a value occurs, it counts once for a label, with the features of one of its places.
+    values = known.groupBy("label", "value").agg(F.min_by("features", F.xxhash64("features")).alias("features"))
+    some = lambda label: values.filter(F.col("label") == label).orderBy(F.xxhash64("value"), "value").limit(MOST_FINDINGS // 2)
+    sample = some(0).unionByName(some(1)).withColumn("features", array_to_vector("features"))
     if sample.select("label").distinct().count() < 2:
         return None
     return RandomForestClassifier(numTrees=20, maxDepth=6, seed=1).fit(sample)

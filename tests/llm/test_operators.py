@@ -11,6 +11,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -205,6 +207,16 @@ def test_secrets_inside_other_words(spark):
     assert clean == {i: f"the a hunt {form % '[SECRET]'} end of it" for i, form in enumerate(forms)} | dict(others)
 
 
+def test_repeated_values_leave_room_for_others(spark, monkeypatch):
+    # Made-up tokens; each of three numbers occurs in 60 texts, more often than the forest has room for.
+    monkeypatch.setattr(secret_scan, "MOST_FINDINGS", 40)
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f"order 47853805923{i % 3} sent") for i in range(180)] + [(i, f"token={key(i)} sent") for i in range(200, 203)]
+    found = secret_scan.candidates(documents(spark, rows)).withColumn("label", secret_scan.settled_label())
+    forest = secret_scan.train(found.withColumn("features", array_to_vector(F.array(F.length("value").cast("double")))))
+    assert forest is not None and [forest.predict(Vectors.dense([n])) for n in (12.0, 40.0)] == [0.0, 1.0]
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = [("a", "en", "s1", 100), ("a", "en", "s2", 1000), ("a", "de", "s1", 1000), ("b", None, "s1", 1000)]
     df = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long")
