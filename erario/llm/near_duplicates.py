@@ -25,6 +25,8 @@ from erario.llm.storage import shared_folder, stored
 #: Documents of similarity 0.8 share a band of five places, of 24, with probability 0.9999.
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
+#: A similarity is a sum of fractions, which rounding can leave this much short of its true value.
+ROUNDING = 1e-9
 #: Members of a group that a task compares at once.
 BLOCK = 1024
 #: The bitmap that :func:`_marked` broadcasts has so many parts of 4 KB, 2 MB in all, whatever the input.
@@ -159,7 +161,7 @@ def _links(docs: DataFrame, rows: DataFrame, folder: str, least: float) -> DataF
 
     with_sets = around.join(sets, "content")
     of_hub = sets.select(F.col("content").alias("hub"), F.col("shingles").alias("of_hub"))
-    known = stored(with_sets.filter("hub != content").join(of_hub, "hub").select("hub", "content", (_similar("shingles", "of_hub") >= least).alias("linked")), folder, "hub-links")
+    known = stored(with_sets.filter("hub != content").join(of_hub, "hub").select("hub", "content", (_similar("shingles", "of_hub") >= least - ROUNDING).alias("linked")), folder, "hub-links")
     links = known.filter("linked").select(F.col("hub").alias("a"), F.col("content").alias("b"))
 
     # Groups in which someone is unlike the hub, and there are others to compare with.
@@ -205,8 +207,8 @@ def _block_links(queries: pd.DataFrame, others: pd.DataFrame, least: float) -> l
         total = float((x & np.uint64((1 << 20) - 1)).sum())
         # Neither side's share of common shingles can be less than the similarity.
         common = np.minimum(weight[places] / total, (weights / np.repeat(totals, np.diff([*starts, len(flat)]))) * (weight[places] > 0))
-        for i in np.flatnonzero(np.add.reduceat(common, starts) >= least - 1e-9):
-            if top(names[i]) != top(name) and similarity(own, packed[i]) >= least:
+        for i in np.flatnonzero(np.add.reduceat(common, starts) >= least - ROUNDING):
+            if top(names[i]) != top(name) and similarity(own, packed[i]) >= least - ROUNDING:
                 joined[top(name)] = top(names[i])
                 out.append((name, names[i]))
     return out

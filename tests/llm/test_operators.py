@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
@@ -141,6 +142,14 @@ def test_near_duplicates_against_brute_force(spark):
     assert [got[i] for i in range(900, 906)] == [900, 901, 902, 903, 903, 905]
 
 
+def test_a_similarity_of_exactly_the_least_is_enough(spark):
+    words = prose(3, 19)
+    texts = [" ".join(words[:16]), " ".join(words)]  # 12 of 15 shingles are common
+    assert [r["class_size"] for r in near_duplicates.classes(documents(spark, enumerate(texts))).collect()] == [2, 2]
+    a, b = (pd.DataFrame({"content": [name], "shingles": [s], "linked": [False]}) for name, s in zip((b"a", b"b"), near_duplicates._packed(texts)))
+    assert near_duplicates._block_links(a, b, 0.8) == [(b"a", b"b")]
+
+
 def test_one_row_of_each_class_stays(spark):
     a, b = " ".join(prose(1, 60)), " ".join(prose(2, 60))
     rows = [(4, a), (2, a), (2, a), (9, b), (None, b), (7, None), (8, "")]
