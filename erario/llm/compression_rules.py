@@ -3,7 +3,8 @@
 Repetitive text compresses far better than prose, and encoded or random text
 far worse. How well prose compresses depends on its length, so each length has
 its own band of ratios. The whole text must lie in its band, and so must every
-full chunk of it, which finds a bad stretch inside a long text.
+full chunk of it, which finds a bad stretch inside a long text. The last chunk
+ends with the text and may overlap the one before, so that no byte is left out.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ def measure(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]
     white = len(data) - len(data.translate(None, WHITE))
-    chunks = [CHUNK / len(compressor.compress(data[i : i + CHUNK])) for i in range(0, len(data) - CHUNK + 1, CHUNK)] or [float("nan")]
+    starts = [*range(0, len(data) - CHUNK, CHUNK), len(data) - CHUNK] if len(data) >= CHUNK else []
+    chunks = [CHUNK / len(compressor.compress(data[i : i + CHUNK])) for i in starts] or [float("nan")]
     return (
         len(words), len(text) - white, len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words),
         len(data) / len(compressor.compress(data)) if data else 0.0, min(chunks), max(chunks),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -175,6 +176,13 @@ def test_compression_rules_against_plain_counts(spark):
     assert got[1]["kept"]
 
 
+def test_noise_is_found_wherever_it_stands(spark):
+    clean = " ".join(prose(9, 2000))[:4096]
+    noise = base64.b64encode(random.Random(9).randbytes(3000)).decode()  # made up for the test
+    rows = [(1, clean + noise), (2, noise + clean), (3, clean), (4, clean + clean[::-1][:4000])]
+    assert {r["doc_id"]: r["kept"] for r in compression_rules.judge(documents(spark, rows)).collect()} == {1: False, 2: False, 3: True, 4: True}
+
+
 def test_quality_model_on_held_out_rows(spark):
     rows = [(i, " ".join(prose(i, 80)).capitalize() + "." if i % 3 else " ".join(w.upper() + "!!" for w in prose(i, 80))) for i in range(300)]
     docs = documents(spark, [*rows, (1000, None), (1001, "")])
