@@ -80,8 +80,9 @@ def mix(docs: DataFrame, weights: dict[tuple, float] | None = None, total: float
 
     ``total`` is the budget in tokens, by default as many as ``docs`` holds.
     A leaf's last pass takes documents in order of a seeded hash of doc_id and
-    text as long as its budget lasts, and never exceeds it. Rows equal in both
-    stand or fall together. Texts without tokens cost nothing and come with
+    text as long as its budget lasts; the one that crosses the budget comes in
+    if that brings the leaf nearer to it. Rows equal in both stand or fall
+    together. Texts without tokens cost nothing and come with
     every pass. NULL in lang or source is a leaf of its own. Other columns of
     ``docs`` are kept.
     """
@@ -104,7 +105,10 @@ def mix(docs: DataFrame, weights: dict[tuple, float] | None = None, total: float
     over = sizes.withColumn("sum", F.sum("tokens").over(up_to)).filter("sum > rest")
     ends = stored(over.groupBy(*LEVELS).agg(F.min(F.struct("range", (F.col("rest") - F.col("sum") + F.col("tokens")).alias("left"))).alias("end")).select(*LEVELS, "end.*"), folder, "ends")
     last = _joined(placed, ends, [*LEVELS, "range"]).withColumn("sum", F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("place")))
-    first_out = last.filter(F.col("sum") > F.col("left")).groupBy(*LEVELS).agg(F.min("place").alias("stop"))
+    fits = F.col("sum") <= F.col("left")
+    crossing = last.groupBy(*LEVELS, "left").agg(F.coalesce(F.max(F.when(fits, F.col("sum"))), F.lit(0)).alias("before"), F.min(F.when(~fits, F.struct("place", "sum"))).alias("next"))
+    nearer = F.col("next.sum") - F.col("left") < F.col("left") - F.col("before")
+    first_out = crossing.select(*LEVELS, (F.col("next.place") + nearer.cast("int")).alias("stop"))
     cuts = stored(_joined(plan, first_out, list(LEVELS), "left").select(*LEVELS, "passes", "stop"), folder, "cuts")
 
     leaf = cuts.withColumnsRenamed({"domain": "_domain", "passes": "_passes", "stop": "_stop"})

@@ -254,6 +254,11 @@ def test_mixture_takes_prefixes_of_seeded_passes(spark):
     assert got.columns == [*docs.columns, "_epoch"] and mixture.mix(docs.limit(0)).count() == 0
 
 
+def test_a_long_document_comes_in_if_that_is_nearer_to_the_budget(spark):
+    docs = documents(spark, [(1, " ".join(prose(1, 100)))])
+    assert [mixture.mix(docs, total=total, epochs=2).count() for total in (40, 80, 140, 180, 900)] == [0, 1, 1, 2, 2]
+
+
 @pytest.mark.parametrize("run", [
     lambda d, p: near_duplicates.deduplicate(d), lambda d, p: compression_rules.judge(d),
     lambda d, p: token_counts.count_tokens(d, Vocabulary.read(FILE), f"{p}/cache"),
