@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm import bpe, compression_rules, mixture, near_duplicates, quality_model, records, secret_scan, token_counts, vector_index, warc
+from erario.llm import spelling_variants as spelling
 from erario.llm.storage import shared_folder
 from erario.llm.vocabulary import Vocabulary
 
@@ -76,3 +77,8 @@ def token_records(spark: SparkSession, root: str) -> DataFrame:
 def compression_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which documents the repetition and compression rules keep."""
     return compression_rules.judge(read(spark, root, "documents"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of the documents with the more frequent word it is probably a misspelling of."""
+    return spelling.group_variants(spelling.count_words(read(spark, root, "documents")))
