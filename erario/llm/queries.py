@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import bpe, compression_rules, mixture, near_duplicates, quality_model, records, secret_scan, token_counts, vector_index, warc
+from erario.llm import bpe, compression_rules, mixture, near_duplicates, quality_model, records, secret_scan, token_counts, vector_index, warc, whitening
 from erario.llm import spelling_variants as spelling
 from erario.llm.storage import shared_folder
 from erario.llm.vocabulary import Vocabulary
@@ -82,3 +82,8 @@ def compression_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Every word of the documents with the more frequent word it is probably a misspelling of."""
     return spelling.group_variants(spelling.count_words(read(spark, root, "documents")))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    return whitening.whiten(read(spark, root, "embeddings"))
