@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import bpe, compression_rules, mixture, near_duplicates, quality_model, records, secret_scan, token_counts, vector_index, warc, whitening
+from erario.llm import bpe, compression_rules, mixture, near_duplicates, page_text, quality_model, records, secret_scan, token_counts, vector_index, warc, whitening
 from erario.llm import spelling_variants as spelling
 from erario.llm.storage import shared_folder
 from erario.llm.vocabulary import Vocabulary
@@ -87,3 +87,8 @@ def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The first four whitened components of every vector."""
     return whitening.whiten(read(spark, root, "embeddings"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract(read(spark, root, "pages"))
