@@ -12,10 +12,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
-from html.parser import HTMLParser
+from html import unescape
 from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +41,14 @@ ENDS = {
     for tags, ended, between in [("li", "li", "ul ol menu"), ("dt dd", "dt dd", "dl"), ("tr", "tr", "table"), ("td th", "td th", "table tr"), ("option", "option", "select")]
     for tag in tags.split()
 }
+HEAD, PARAGRAPH = frozenset(["head"]), frozenset(["p"])
+NO_PROSE = CONTAINERS | PAGE
+BEFORE_ARTICLE, AROUND_ARTICLE = _words("nav header footer menu p"), _words("article aside")
+#: Text up to the end tag, whatever it looks like.
+RAW = {tag: re.compile(f"</{tag}", re.I) for tag in ("script", "style", "textarea", "title", "iframe")}
+#: A comment, a declaration, or a tag with its slash, name and attributes. An end that is missing is the page's.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</(?![a-zA-Z])[^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""", re.S)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 #: Deeper elements count as their ancestor of this depth, as in browsers; their text stays.
 DEPTH = 512
 #: Words in a class, id or role that name what is no part of an article.
@@ -72,73 +80,89 @@ class Element:
             at = at.parent
 
 
-def _names(attributes: list[tuple[str, str | None]]) -> frozenset[str]:
+def _digest(text: str) -> bytes:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
+
+
+def _names(attributes: str) -> frozenset[str]:
+    """The words that name an element, and "hidden" if it isn't shown."""
     found = set()
-    for key, value in attributes:
+    for key, *values in ATTRIBUTE.findall(attributes):
+        key, value = key.lower(), "".join(values)
         if key in ("class", "id", "role"):
-            for name in (value or "").split():
+            for name in value.split():
                 parts = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower())
                 if parts and parts[0] not in DESCRIBES:
                     found.update(parts)
-        elif key == "hidden" or (key == "style" and re.search(r"display\s*:\s*none", value or "")):
+        elif key == "hidden" or (key == "style" and re.search(r"display\s*:\s*none", value)):
             found.add("hidden")
     return frozenset(found)
 
 
-class Page(HTMLParser):
+class Page:
     """A page's elements, and its text as pieces in page order: number of the block, innermost element, text."""
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
-        self.elements, self.pieces, self.block, self.at = [], [], 0, None
-        self.feed(html)
-        self.close()
+        self.elements, self.pieces, self.block, self.at, place = [], [], 0, None, 0
+        while markup := MARKUP.search(html, place):
+            if markup.start() > place:
+                self._add(unescape(html[place : markup.start()]))
+            place = markup.end()
+            closing, tag, attributes = markup.groups()
+            if closing:
+                self._close(tag.lower())
+            elif tag:
+                self._open(tag.lower(), attributes)
+                if tag.lower() in RAW:
+                    end = RAW[tag.lower()].search(html, place)
+                    place = end.start() if end else len(html)
+        self._add(unescape(html[place:]))
         while self.at:
             self._end()
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def _open(self, tag: str, attributes: str) -> None:
         if tag not in IN_HEAD:
-            self._end_open({"head"}, frozenset())
+            self._end_open(HEAD, HEAD)
         if tag in PAGE:  # nobody puts an article into a menu: the menu's end is missing
-            self._end_open({"nav", "header", "footer", "menu", "p"}, _words("article aside"))
+            self._end_open(BEFORE_ARTICLE, AROUND_ARTICLE)
         elif tag in BLOCKS:
-            self._end_open({"p"}, CONTAINERS | PAGE)
+            self._end_open(PARAGRAPH, NO_PROSE)
         if tag in ENDS:
             self._end_open(*ENDS[tag])
         if tag in BLOCKS:
             self.block += 1
         elif tag in ("br", "td", "th"):
-            self.handle_data(" ")
+            self._add(" ")
         if tag not in VOID and not (self.at and self.at.depth == DEPTH):
             self.at = Element(tag, self.at, _names(attributes) if attributes else frozenset())
             self.elements.append(self.at)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if tag in BLOCKS:
             self.block += 1
         if tag not in ("html", "body"):  # text after them still belongs to the page
-            self._end_open({tag}, frozenset() if tag in PAGE else PAGE)
+            self._end_open(frozenset([tag]), frozenset() if tag in PAGE else PAGE)
 
-    def handle_data(self, data: str) -> None:
-        self.pieces.append((self.block, self.at, data))
-        if self.at and (text := " ".join(data.split())):
-            self.at.content.append(text)
-            self.at.chars += len(text)
+    def _add(self, text: str) -> None:
+        self.pieces.append((self.block, self.at, text))
+        if self.at and (known := " ".join(text.split())):
+            self.at.content.append(known)
+            self.at.chars += len(known)
 
-    def _end_open(self, tags: set[str] | frozenset[str], between: frozenset[str]) -> None:
+    def _end_open(self, tags: frozenset[str], between: frozenset[str]) -> None:
         """End the innermost open element of ``tags`` and all inside it, unless one of ``between`` is open in it."""
-        for element in self.at.around() if self.at else ():
-            if element.tag in tags:
-                while self.at is not element:
-                    self._end()
-                return self._end()
+        element = self.at
+        while element and element.tag not in tags:
             if element.tag in between:
                 return
+            element = element.parent
+        while element and self.at is not element.parent:
+            self._end()
 
     def _end(self) -> None:
         done, self.at = self.at, self.at.parent
         if done.content:
-            done.digest = blake2b("\0".join([done.tag, *done.content]).encode("utf-8", "replace"), digest_size=8).digest()
+            done.digest = _digest("\0".join([done.tag, *done.content]))
             if done.parent and done.tag not in UNSEEN:
                 done.parent.content.append(done.digest.hex())
                 done.parent.chars += done.chars
@@ -167,35 +191,38 @@ def _mark(elements: list[Element]) -> bool:
     return bool(marked or mains)
 
 
-def read_page(html: str) -> tuple[list[dict], list[dict]]:
+def read_page(html: str) -> dict[str, list]:
     """A page's blocks of text and its subtrees.
 
-    A block has its ``text`` and the hashes of the subtrees it is ``within``.
-    A subtree has its ``hash`` and that of the two longest blocks ``beside`` it,
-    by which copies of one article are told from different pages.
+    ``texts`` are the blocks and ``within`` the hashes of the subtrees around
+    each. ``subtrees`` are all hashes, and ``beside`` tells for each the two
+    longest blocks beside it, by which copies of one article are told from
+    different pages.
     """
     page = Page(html)
     marked = _mark(page.elements)
     number = lambda digest: int.from_bytes(digest, "big", signed=True)
-    key = lambda text: number(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest())
     # Containers count, and running text where no article is marked. Furniture goes whole, so its parts don't count.
     counted = CONTAINERS if marked else CONTAINERS | PROSE
     hashes = {id(e): number(e.digest) for e in page.elements if e.digest and e.tag in counted and not (e.parent and e.parent.out)}
 
-    texts: dict[int, tuple[Element | None, list[str]]] = {}
+    parts: dict[int, tuple[Element | None, list[str]]] = {}
     for block, e, text in page.pieces:
         if (e.kept or not marked) and not e.out if e else not marked:
-            texts.setdefault(block, (e, []))[1].append(text)
-    blocks = []
-    for e, parts in texts.values():
-        if text := " ".join("".join(parts).split()):
-            blocks.append({"text": text, "within": [hashes[id(up)] for up in e.around() if id(up) in hashes] if e else []})
-    longest = sorted(blocks, key=lambda b: (-len(b["text"]), b["text"]))
-    beside = lambda h: "\n".join(islice((b["text"] for b in longest if h not in b["within"]), 2))
-    return blocks, [{"hash": h, "beside": key(beside(h))} for h in set(hashes.values())]
+            parts.setdefault(block, (e, []))[1].append(text)
+    blocks = [(text, [hashes[id(up)] for up in e.around() if id(up) in hashes] if e else []) for e, some in parts.values() if (text := " ".join("".join(some).split()))]
+    longest = sorted(blocks, key=lambda b: (-len(b[0]), b[0]))
+    beside = lambda h: "\n".join(islice((text for text, within in longest if h not in within), 2))
+    subtrees = list(set(hashes.values()))
+    return {
+        "texts": [text for text, _ in blocks],
+        "within": [within for _, within in blocks],
+        "subtrees": subtrees,
+        "beside": [number(_digest(beside(h))) for h in subtrees],
+    }
 
 
-BLOCK_TYPE, SUBTREE_TYPE = "array<struct<text:string,within:array<long>>>", "array<struct<hash:long,beside:long>>"
+PARSED = pa.struct({"texts": pa.list_(pa.string()), "within": pa.list_(pa.list_(pa.int64())), "subtrees": pa.list_(pa.int64()), "beside": pa.list_(pa.int64())})
 
 
 def host_of(url: Column) -> Column:
@@ -209,12 +236,12 @@ def _salted(df: DataFrame) -> DataFrame:
 
 
 def templates(parsed: DataFrame, pages: int = PAGES, share: float = SHARE) -> DataFrame:
-    """(host, hash) of the subtrees that recur on a host, from its parsed pages (host, subtrees).
+    """(host, hash) of the subtrees that recur on a host, from its parsed pages (host, subtrees, beside).
 
     A page counts by the text beside the subtree, so any number of copies of
     one article counts once, and an article is never its host's template.
     """
-    seen = parsed.filter("host is not null").select("host", F.explode("subtrees").alias("s")).select("host", "s.*").distinct()
+    seen = parsed.filter("host is not null").select("host", F.explode(F.arrays_zip("subtrees", "beside")).alias("s")).select("host", F.col("s.subtrees").alias("hash"), "s.beside").distinct()
     recurring = seen.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= pages)
     sizes = seen.select("host", "beside").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("size"))
     salt = F.pmod("hash", F.lit(SALTS)).cast("int").alias("salt")
@@ -230,26 +257,25 @@ def extract(pages: DataFrame, least_pages: int = PAGES, share: float = SHARE) ->
     url is NULL or has no host are judged alone; repeated rows all stay.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
-                some = batch.iloc[at : at + 200]
-                found = [read_page(html or "") for html in some["html"]]
-                yield pd.DataFrame({"id": some["id"], "url": some["url"], "host": some["host"], "blocks": [b for b, _ in found], "subtrees": [s for _, s in found]})
+                some = batch.slice(at, 200)
+                found = pa.array([read_page(html or "") for html in some["html"].to_pylist()], PARSED)
+                yield pa.RecordBatch.from_arrays([some["page_id"], some["url"], some["host"], *found.flatten()], ["page_id", "url", "host", *PARSED.names])
 
     folder = shared_folder(pages.sparkSession, "page-text")
-    rows = pages.select(F.struct("page_id").alias("id"), "url", host_of(F.col("url")).alias("host"), "html")
-    schema = f"id struct<page_id:{dict(pages.dtypes)['page_id']}>, url string, host string, blocks {BLOCK_TYPE}, subtrees {SUBTREE_TYPE}"
-    parsed = stored(rows.mapInPandas(read, schema).withColumn("row", F.monotonically_increasing_id()), folder, "parsed")
+    rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
+    schema = f"page_id {dict(pages.dtypes)['page_id']}, url string, host string, texts array<string>, within array<array<long>>, subtrees array<long>, beside array<long>"
+    parsed = stored(rows.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), folder, "parsed")
     repeated = stored(templates(parsed, least_pages, share), folder, "templates")
 
     # Only pages of which something might go take part in the join.
-    within = F.array_distinct(F.flatten("blocks.within"))
-    open_to = F.col("host").isNotNull() & (F.size(within) > 0)
-    hashes = parsed.filter(open_to).select("row", "host", F.explode(within).alias("hash")).withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int"))
+    around = F.array_distinct(F.flatten("within"))
+    open_to = F.col("host").isNotNull() & (F.size(around) > 0)
+    hashes = parsed.filter(open_to).select("row", "host", F.explode(around).alias("hash")).withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int"))
     gone = hashes.join(_salted(repeated), ["host", "hash", "salt"]).groupBy("row").agg(F.collect_set("hash").alias("gone"))
-    cut = parsed.filter(open_to).join(gone, "row", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<long>")))
-    cut = cut.withColumn("blocks", F.filter("blocks", lambda b: ~F.arrays_overlap(b["within"], F.col("gone"))))
-    text = F.array_join("blocks.text", "\n\n")
-    all_rows = parsed.filter(~open_to).select("id", "url", text.alias("text")).unionByName(cut.select("id", "url", text.alias("text")))
-    return all_rows.select("id.page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    cut = parsed.filter(open_to).join(gone, "row", "left")
+    stays = F.filter("texts", lambda text, i: ~F.coalesce(F.arrays_overlap(F.get("within", i), "gone"), F.lit(False)))
+    texts = parsed.filter(~open_to).select("page_id", "url", "texts").unionByName(cut.select("page_id", "url", stays.alias("texts")))
+    return texts.select("page_id", "url", F.array_join("texts", "\n\n").alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -13,7 +13,7 @@ SCHEMA = "page_id long, url string, html string, text string, host string"  # th
 
 
 def text_of(html: str) -> str:
-    return "\n\n".join(b["text"] for b in page_text.read_page(html)[0])
+    return "\n\n".join(page_text.read_page(html)["texts"])
 
 
 ARTICLE = "<h1>A title</h1><p>First &amp; <b>bold</b>\n  words&nbsp;here.</p><ul><li>one<li>two</ul>"
@@ -39,6 +39,7 @@ def test_only_the_article_stays(html):
 def test_blocks_and_white_space():
     assert text_of("a<br>b <i>c</i>d<hr>e<p>f<div>g</div>h") == "a b cd\n\ne\n\nf\n\ng\n\nh"
     assert text_of("<table><tr><td>1<td>2<tr><td>3</table><pre>x\n\n  y</pre>") == "1 2\n\n3\n\nx y"
+    assert text_of("<p title=it's>a<p title='x>y' id=\"z\">b<!-- > --><!doctype x>c</ >d<p cla") == "a\n\nbcd"
     assert text_of("1 < 2 &lt;b&gt; &#233;&euro; &unknown;") == "1 < 2 <b> é€ &unknown;"
     assert text_of("") == text_of("<article></article>") == text_of("<nav>only</nav>") == ""
     assert text_of("<div>" * 20_000 + "deep" + "</div>" * 20_000 + "<p>after") == "deep\n\nafter"
@@ -79,6 +80,6 @@ def test_no_pages(spark):
 
 
 def test_a_rare_subtree_of_a_large_host_is_no_template(spark):
-    pages = [("h", [{"hash": 1 if i < 5 else 100 + i, "beside": i}, {"hash": 2, "beside": i}]) for i in range(1000)]
-    found = page_text.templates(spark.createDataFrame(pages, f"host string, subtrees {page_text.SUBTREE_TYPE}"), 3, 0.02)
+    pages = [("h", [1 if i < 5 else 100 + i, 2], [i, i]) for i in range(1000)]
+    found = page_text.templates(spark.createDataFrame(pages, "host string, subtrees array<long>, beside array<long>"), 3, 0.02)
     assert [tuple(r) for r in found.collect()] == [("h", 2)]
