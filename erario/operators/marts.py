@@ -64,9 +64,8 @@ def int_budget_enriched(unified: DataFrame) -> DataFrame:
 def fct_budget_execution(enriched: DataFrame) -> DataFrame:
     """Credit and execution by year, agency, agency name and category, from enriched lines.
 
-    NULL is a group value and differently spelled names stay apart. Totals
-    and means go through exact decimal sums, so the fact does not depend on
-    how lines are partitioned. Partial aggregation runs before the shuffle.
+    NULL is a group value and differently spelled names stay apart. Partial
+    aggregation runs before the shuffle.
     """
     return (
         enriched.groupBy(*FACT_KEYS)
@@ -212,11 +211,23 @@ def dim_incisos(unified: DataFrame) -> DataFrame:
 def dim_categories(unified: DataFrame) -> DataFrame:
     """Distinct non-NULL categories numbered 1..n in code-point order (from lines or line groups).
 
-    The numbering window runs on the distinct categories only (a handful of
-    rows), after a distributed ``distinct``.
+    The categories are dealt to tasks by range and counted there; a category's
+    number is its place in its part after the sizes of all parts before it. So
+    no task sees them all. Their order is fixed in a checkpoint first.
     """
     cats = unified.select("categoria").filter(F.col("categoria").isNotNull()).distinct()
-    return cats.select("categoria", F.row_number().over(Window.orderBy("categoria")).cast("bigint").alias("category_id"))
+    # The generated id holds the part above bit 33 and the place in the part below.
+    placed = cats.repartitionByRange("categoria").sortWithinPartitions("categoria").withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    sizes = sorted((r["part"], r["n"]) for r in placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect())
+    before = {p: sum(n for q, n in sizes if q < p) for p, _ in sizes} or {0: 0}
+    offsets = F.create_map(*[F.lit(v).cast("bigint") for pair in before.items() for v in pair])
+    return placed.select("categoria", (offsets[part] + place + 1).alias("category_id"))
+
+
+def with_category_ids(fact: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every fact row with the id that ``categories`` gives its category, NULL for a NULL category."""
+    return fact.join(categories, "categoria", "left").select(*FACT_COLUMNS, "category_id")
 
 
 # Reference SQL (DuckDB) over the raw tables, built on the unified-lines SQL.
@@ -250,11 +261,12 @@ def _sql():
         "SELECT DISTINCT inciso, denominacion_inciso, CASE WHEN starts_with(data_source, 'credits') THEN 0 ELSE 1 END AS p "
         f"FROM ({INT_BUDGET_UNIFIED_SQL}) WHERE denominacion_inciso IS NOT NULL) GROUP BY inciso"
     )
+    with_ids = f"SELECT f.*, c.category_id FROM ({fact}) f LEFT JOIN ({{}}) c USING (categoria)"
     dim_cat = (
         "SELECT categoria, CAST(row_number() OVER (ORDER BY categoria) AS BIGINT) AS category_id FROM ("
         f"SELECT DISTINCT categoria FROM ({INT_BUDGET_UNIFIED_SQL}) WHERE categoria IS NOT NULL)"
     )
-    return previous, enriched, fact, dim_inc, dim_cat
+    return previous, enriched, fact, dim_inc, dim_cat, with_ids.format(dim_cat)
 
 
-PREVIOUS_VALUES_SQL, INT_BUDGET_ENRICHED_SQL, FCT_BUDGET_EXECUTION_SQL, DIM_INCISOS_SQL, DIM_CATEGORIES_SQL = _sql()
+PREVIOUS_VALUES_SQL, INT_BUDGET_ENRICHED_SQL, FCT_BUDGET_EXECUTION_SQL, DIM_INCISOS_SQL, DIM_CATEGORIES_SQL, FACT_BY_DIMENSION_IDS_SQL = _sql()

@@ -121,8 +121,9 @@ def forecast_metrics(model: PipelineModel, features: DataFrame) -> DataFrame:
         "mean_squared_error",
         "mean_squared_log_error",
         "median_absolute_error",
-        (F.lit(1.0) - F.col("sse") / (F.col("var_y") * F.col("n"))).alias("r2_score"),
-        (F.lit(1.0) - F.col("var_e") / F.col("var_y")).alias("explained_variance"),
+        # Equal labels leave nothing to explain: both are NULL then.
+        (F.lit(1.0) - F.try_divide("sse", F.col("var_y") * F.col("n"))).alias("r2_score"),
+        (F.lit(1.0) - F.try_divide("var_e", "var_y")).alias("explained_variance"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators import ml, reports
+from erario.operators import backtest, ml, reports
 from erario.plans.models import models_from_dir
 from erario.plans.workspace import ensure_checkpoint_dir, run_dir, save_parquet, write_mode
 
@@ -85,6 +85,11 @@ def forecast_report(spark: SparkSession, root: str) -> DataFrame:
     return ml.top_predictions(ml.score_next_year(model, fact), ml.agency_name_pairs(fact))
 
 
+def execution_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the forecast for each year, trained on earlier years alone."""
+    return backtest.execution_forecast_backtest(stored_fact(spark, root))
+
+
 def _clustered(spark: SparkSession, fact: DataFrame, store: str | None = None):
     points = reports.agency_features(fact).checkpoint(eager=True)
     model = ml.fit_clusters(points)

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.operators import audits, extraction, reports, staging
+from erario.operators import audits, extraction, reports, single_source, staging
 from erario.plans.models import BudgetModels, models_from_dir
 from erario.plans.workspace import run_dir, save_parquet
 from erario.sources.tables import RawTables
@@ -244,3 +244,9 @@ def category_execution_by_year(spark: SparkSession, root: str) -> DataFrame:
 def agency_source_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Years each agency is covered by credit files, by extraction records, and by both."""
     return audits.agency_source_coverage(_m(spark, root).int_budget_unified)
+
+
+def deduplicated_budget_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each agency's yearly budget with every line counted once, beside the total that counts all."""
+    m = _m(spark, root)
+    return single_source.deduplicated_budget_series(m.stg_budget_credits, m.stg_pdf_extractions)

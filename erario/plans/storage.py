@@ -1,70 +1,58 @@
 """Stored marts: full rebuilds, the year-partitioned fact and year-partition upserts.
 
-The fact is stored partitioned by fiscal year and sorted within files by
-agency and category, so a filter on one year reads one folder and Parquet
-statistics skip row groups on agency or category. An upsert recomputes
-only the years a batch can change, from the lines of those years (plus the
-years just before them, which feed the first row-over-row values), and
-overwrites only those year folders.
+Marts are stored tables under fixed names, which every run replaces by adding
+a version (:mod:`erario.plans.versions`). The fact is stored partitioned by
+fiscal year and sorted within files by agency and category, so a filter on one
+year reads one folder and Parquet statistics skip row groups on agency or
+category. An upsert recomputes only the years a batch can change, from the
+lines of those years (plus the years just before them, which feed the first
+row-over-row values), and replaces only those year partitions.
 """
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erario.operators import marts, quality
+from erario.operators import changes, marts, naming, quality
 from erario.plans.models import BudgetModels
-from erario.plans.workspace import ensure_checkpoint_dir, owned, run_dir, save_parquet, write_mode
-from erario.sources.tables import RawTables
+from erario.plans.versions import StoredTable, lake_table
+from erario.plans.workspace import ensure_checkpoint_dir
+from erario.sources.tables import RawTables, read_table
 
-FACT_DIR = "fct_budget_execution"
 MART_TABLES = ("fct_budget_execution", "dim_incisos", "dim_categories")
+FACT_ORDER = ("inciso", "categoria")
 
 
-def write_fact(fact: DataFrame, path: str, years: DataFrame | None = None) -> str:
-    """Store the fact partitioned by year, sorted by agency then category inside each file.
+def by_year(fact: DataFrame) -> DataFrame:
+    """The fact dealt by year for writing; adaptive execution splits years that are too large for a task and joins small ones."""
+    return fact.hint("rebalance", "fiscal_year")
 
-    Without ``years`` the whole table is replaced; with it, only the year
-    folders present in ``fact`` are replaced and all others stay as they were.
-    """
-    ordered = fact.repartition("fiscal_year").sortWithinPartitions("fiscal_year", "inciso", "categoria")
-    writer = ordered.write.partitionBy("fiscal_year").mode(write_mode(path))
-    if years is not None:
-        if not owned(path):
-            raise ValueError(f"year partitions are replaced only in tables this run wrote, not {path}")
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return path
-
-
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact with its declared columns, order and types (the year folder read back as long)."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(
-        *[F.col(c).cast("bigint").alias(c) if c == "fiscal_year" else F.col(c) for c in marts.FACT_COLUMNS]
-    )
 
+def store_fact(fact: DataFrame, table: StoredTable) -> DataFrame:
+    """Replace the stored fact, one partition for each year, and return it as stored."""
+    return table.read(table.replace(by_year(fact), "fiscal_year", FACT_ORDER))
 
-def materialize_marts(models: BudgetModels, out: str) -> dict[str, str]:
-    """Rebuild the three marts as stored tables (the fact partitioned by year); returns their paths."""
-    paths = {name: os.path.join(out, name) for name in MART_TABLES}
-    models.keep_line_groups()
-    write_fact(models.fct_budget_execution, paths["fct_budget_execution"])
-    save_parquet(models.dim_incisos.orderBy("inciso").coalesce(1), paths["dim_incisos"])
-    save_parquet(models.dim_categories.orderBy("categoria").coalesce(1), paths["dim_categories"])
-    return paths
 
+def store_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace several stored tables of one build and return them as stored; a table of the fact's columns is stored by year.
 
-def stored_marts(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
-    return {
-        "fct_budget_execution": read_fact(spark, paths["fct_budget_execution"]),
-        "dim_incisos": spark.read.parquet(paths["dim_incisos"]),
-        "dim_categories": spark.read.parquet(paths["dim_categories"]),
-    }
+    All are written before the first is replaced, so a run that stops while it
+    builds leaves all of them as they were.
+    """
+    staged = {}
+    for name, rows in tables.items():
+        table = lake_table(spark, root, name)
+        staged[name] = table, table.stage(by_year(rows), "fiscal_year", FACT_ORDER) if "execution_id" in rows.columns else table.stage(rows)
+    return {name: table.read(table.publish(version)) for name, (table, version) in staged.items()}
+
+
+def store_marts(models: BudgetModels, root: str) -> dict[str, DataFrame]:
+    """Rebuild the three marts of the raw tables in ``root`` from lines read once, and replace the stored ones."""
+    models.keep_line_groups()
+    return store_tables(models.raw.spark, root, {name: getattr(models, name) for name in MART_TABLES})
 
 
 def renamed_series(base: BudgetModels, combined: BudgetModels) -> DataFrame:
@@ -115,18 +103,19 @@ def years_needed(stored: DataFrame, touched: DataFrame, affected: list[int]) ->
     return sorted(set(affected) | {r[0] for r in extra.collect()})
 
 
-def upsert_fact_years(spark: SparkSession, path: str, base: RawTables, batch: RawTables) -> list[int]:
+def upsert_fact_years(table: StoredTable, base: RawTables, batch: RawTables) -> list[int]:
     """Merge a batch of lines into the stored fact, replacing only the year partitions it affects.
 
     ``base`` holds the lines the stored fact was built from and ``batch`` the
     new ones. A batch changes the years of its own lines, the years whose
     extraction records it renames (through new canonical names), and the
     next year of each series touched in those years. Those years are
-    recomputed from both inputs and overwritten; the result equals a full
-    rebuild, and rerunning the same batch rewrites the same rows.
+    recomputed from both inputs and replaced; the result equals a full
+    rebuild, and rerunning the same batch stores the same rows.
     """
+    spark = table.spark
     ensure_checkpoint_dir(spark)
-    stored = read_fact(spark, path)
+    stored = table.read()
     full = BudgetModels(_union_all(spark, base, batch))
     touched = (
         BudgetModels(batch).int_budget_unified.select("inciso", "categoria", "fiscal_year")
@@ -143,8 +132,7 @@ def upsert_fact_years(spark: SparkSession, path: str, base: RawTables, batch: Ra
     )
     # Names are repaired with the canonical names of all credit lines, not only the needed years.
     combined.__dict__["canonical_names"] = full.canonical_names
-    recomputed = combined.fct_budget_execution.filter(F.col("fiscal_year").isin(affected))
-    write_fact(recomputed, path, years=recomputed)
+    table.update(by_year(combined.fct_budget_execution.filter(F.col("fiscal_year").isin(affected))), FACT_ORDER, emptied=tuple(affected))
     return affected
 
 
@@ -185,64 +173,74 @@ def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 # Jobs.
 def materialize_marts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the three marts as tables and report each stored table's row count."""
-    out = run_dir(spark, "marts")
-    paths = materialize_marts(BudgetModels(RawTables(spark, root)), out)
-    stored = stored_marts(spark, paths)
-    parts = [stored[n].agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows") for n in MART_TABLES]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Rebuild the three marts, replace the stored tables and report each one's row count."""
+    stored = store_marts(BudgetModels(RawTables(spark, root)), root)
+    counts = [table.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") for name, table in stored.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def fact_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
-    """Store the fact partitioned by year and report each partition's row count."""
-    path = os.path.join(run_dir(spark, "fact"), FACT_DIR)
-    write_fact(BudgetModels(RawTables(spark, root)).fct_budget_execution, path)
-    return read_fact(spark, path).groupBy("fiscal_year").agg(F.count(F.lit(1)).alias("n_rows"))
+    """Replace the stored fact, partitioned by year, and report each partition's row count."""
+    stored = store_fact(BudgetModels(RawTables(spark, root)).fct_budget_execution, lake_table(spark, root, "fct_budget_execution"))
+    return stored.groupBy("fiscal_year").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def split_batch(raw: RawTables) -> tuple[RawTables, RawTables]:
+    """The integer lines and extraction records, and the text and 2021 lines as a batch that came later."""
+    first = ("credit_lines_int", "pdf_extractions")
+    part = lambda own: RawTables(raw.spark, None, {name: raw.get(name) if (name in first) == own else empty_like(raw.spark, raw.get(name)) for name in _RAW_NAMES})
+    return part(True), part(False)
 
 
 def fact_year_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Store the fact of the integer lines and extractions, merge the text and 2021 lines by year, read back."""
-    ensure_checkpoint_dir(spark)
-    full = RawTables(spark, root)
-    base = RawTables(
-        spark, None,
-        {
-            "credit_lines_int": full.credit_lines_int,
-            "credit_lines_text": empty_like(spark, full.credit_lines_text),
-            "credit_lines_2021": empty_like(spark, full.credit_lines_2021),
-            "pdf_extractions": full.pdf_extractions,
-        },
-    )
-    batch = RawTables(
-        spark, None,
-        {
-            "credit_lines_int": empty_like(spark, full.credit_lines_int),
-            "credit_lines_text": full.credit_lines_text,
-            "credit_lines_2021": full.credit_lines_2021,
-            "pdf_extractions": empty_like(spark, full.pdf_extractions),
-        },
+    base, batch = split_batch(RawTables(spark, root))
+    table = lake_table(spark, root, "fct_budget_execution_by_batch")
+    store_fact(BudgetModels(base).fct_budget_execution, table)
+    upsert_fact_years(table, base, batch)
+    return table.read()
+
+
+def fact_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact of the first batch, replace it by that of all lines, and compare the two stored versions."""
+    raw, table = RawTables(spark, root), lake_table(spark, root, "fct_budget_execution_by_delivery")
+    before = store_fact(BudgetModels(split_batch(raw)[0]).fct_budget_execution, table)
+    return changes.fact_changes(before, store_fact(BudgetModels(raw).fct_budget_execution, table))
+
+
+def fact_by_dimension_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact with category ids together with the category dimension that they are from."""
+    models = BudgetModels(RawTables(spark, root)).keep_line_groups()
+    categories = models.dim_categories
+    tables = {"fact_by_dimension_ids": marts.with_category_ids(models.fct_budget_execution, categories), "categories_by_id": categories}
+    return store_tables(spark, root, tables)["fact_by_dimension_ids"]
+
+
+def agency_name_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Settle one name for each agency; store the names, and the fact rebuilt with them on every line."""
+    models = BudgetModels(RawTables(spark, root)).keep_line_groups()
+    resolved = naming.resolve_names(
+        models.line_groups.select("inciso").distinct(),
+        naming.reviewed_names(read_table(spark, root, "agency_name_reviews")),
+        naming.frequent_names(models.stg_budget_credits, models.stg_pdf_extractions),
     )
-    path = os.path.join(run_dir(spark, "fact_upsert"), FACT_DIR)
-    write_fact(BudgetModels(base).fct_budget_execution, path)
-    upsert_fact_years(spark, path, base, batch)
-    return read_fact(spark, path)
+    table = lake_table(spark, root, "agency_names")
+    names = table.read(table.replace(naming.name_effect(resolved, models.fct_budget_execution)))
+    store_fact(marts.fact_from_unified(naming.with_resolved_names(models.int_budget_unified, names)), lake_table(spark, root, "fct_budget_execution_by_agency_name"))
+    return names
+
+
+def check_models(models: BudgetModels, stored: dict[str, DataFrame], root: str) -> DataFrame:
+    """Run the eighteen declared checks over the models and their stored marts; store and return the report."""
+    views = {name: getattr(models, name) for name in ("stg_budget_credits", "stg_pdf_extractions", "int_budget_unified", "int_budget_enriched")}
+    table = lake_table(models.raw.spark, root, "quality_report")
+    return table.read(table.replace(quality.quality_report(models.raw.spark, views | stored)))
 
 
 def quality_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """Build the marts, run the eighteen declared checks over models and stored marts, write and return the report."""
-    out = run_dir(spark, "quality")
+    """Rebuild and store the marts, then check them and the models behind them."""
     models = BudgetModels(RawTables(spark, root))
-    stored = stored_marts(spark, materialize_marts(models, os.path.join(out, "marts")))
-    views = {
-        "stg_budget_credits": models.stg_budget_credits,
-        "stg_pdf_extractions": models.stg_pdf_extractions,
-        "int_budget_unified": models.int_budget_unified,
-        "int_budget_enriched": models.int_budget_enriched,
-        **stored,
-    }
-    report = quality.quality_report(spark, views)
-    save_parquet(report, os.path.join(out, "quality_report"))
-    return spark.read.parquet(os.path.join(out, "quality_report"))
+    return check_models(models, store_marts(models, root), root)
 
 
 def budget_quality_report(spark: SparkSession, root: str) -> DataFrame:

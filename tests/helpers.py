@@ -18,6 +18,7 @@ TABLES = [
     "lake_objects",
     "csv_files",
     "listed_resources",
+    "agency_name_reviews",
 ]
 
 
@@ -54,13 +55,24 @@ def _norm(v, digits: int):
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    # Numbers come last, and by size, so that their last digits seldom decide the order.
+    exact = tuple((x is None, repr(x)) for x in row if not isinstance(x, float))
+    return exact, tuple(x for x in row if isinstance(x, float))
 
 
 def normalize(rows, digits: int = 10) -> list[tuple]:
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
 
 
+def close(a, b, tolerance: float) -> bool:
+    """Whether two values agree, numbers within a part of their size: sums depend on the order of their rows."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, tolerance) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tolerance)
+    return a == b
+
+
 def assert_matches_sql(df, root: str, sql: str, drop: tuple[str, ...] = (), digits: int = 10) -> None:
     """The DataFrame and the SQL give the same columns and the same multiset of rows."""
     cols, expected = duck_rows(root, sql)
@@ -73,4 +85,4 @@ def assert_matches_sql(df, root: str, sql: str, drop: tuple[str, ...] = (), digi
     exp = normalize(expected, digits)
     assert len(got) == len(exp), f"row counts differ: {len(got)} vs {len(exp)}"
     for g, e in zip(got, exp):
-        assert g == e, f"first differing row:\n spark {g}\n sql   {e}"
+        assert close(g, e, 10.0 ** (1 - digits)), f"first differing row:\n spark {g}\n sql   {e}"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 from erario.operators import quality
 from erario.plans import storage
 from erario.plans.models import BudgetModels
-from erario.plans.workspace import run_dir
+from erario.plans.versions import StoredTable
 from erario.sources.tables import RawTables
 
 
-def _files(path):
-    return {f: os.path.getmtime(f) for f in glob.glob(os.path.join(path, "fiscal_year=*", "*.parquet"))}
+def _table(spark):
+    return StoredTable(spark, os.path.join(tempfile.mkdtemp(prefix="erario-table-"), "fact"))
 
 
 def test_upsert_touches_only_affected_years_and_is_idempotent(spark, sf_small):
@@ -38,40 +37,28 @@ def test_upsert_touches_only_affected_years_and_is_idempotent(spark, sf_small):
         "credit_lines_2021": storage.empty_like(spark, full.credit_lines_2021),
         "pdf_extractions": storage.empty_like(spark, full.pdf_extractions),
     })
-    path = os.path.join(run_dir(spark, "test-upsert"), "fact")
-    storage.write_fact(BudgetModels(base).fct_budget_execution, path)
-    before = _files(path)
-    affected = storage.upsert_fact_years(spark, path, base, batch)
+    table = _table(spark)
+    storage.store_fact(BudgetModels(base).fct_budget_execution, table)
+    before = table.version().folders
+    affected = storage.upsert_fact_years(table, base, batch)
     assert 2020 in affected and set(affected) <= {2020, 2021}
-    after = _files(path)
-    untouched = [f for f in before if not any(f"fiscal_year={y}/" in f for y in affected)]
-    assert untouched and all(after.get(f) == before[f] for f in untouched)
+    after = table.version().folders
+    untouched = [year for year in before if year not in map(str, affected)]
+    assert untouched and all(after[year] == before[year] for year in untouched) and after["2020"] != before.get("2020")
     expected = BudgetModels(storage._union_all(spark, base, batch)).fct_budget_execution
-    stored = storage.read_fact(spark, path)
+    stored = table.read()
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
     first_rows = sorted(map(tuple, stored.collect()), key=repr)
-    storage.upsert_fact_years(spark, path, base, batch)
-    again = sorted(map(tuple, storage.read_fact(spark, path).collect()), key=repr)
+    storage.upsert_fact_years(table, base, batch)
+    again = sorted(map(tuple, table.read().collect()), key=repr)
     assert again == first_rows
 
 
 def test_year_filter_reads_one_partition(spark, sf_small):
-    path = os.path.join(tempfile.mkdtemp(prefix="erario-fact-"), "fact")
-    storage.write_fact(BudgetModels(RawTables(spark, sf_small)).fct_budget_execution, path)
-    plan = storage.read_fact(spark, path).filter(F.col("fiscal_year") == 2015)._jdf.queryExecution().executedPlan().toString()
+    stored = storage.store_fact(BudgetModels(RawTables(spark, sf_small)).fct_budget_execution, _table(spark))
+    plan = stored.filter(F.col("fiscal_year") == 2015)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(fiscal_year" in plan and "= 2015" in plan
-    assert dict(storage.read_fact(spark, path).dtypes)["fiscal_year"] == "bigint"
-
-
-def test_upsert_refuses_tables_this_run_did_not_write(spark, sf_small):
-    path = os.path.join(tempfile.mkdtemp(prefix="erario-foreign-"), "fact")
-    storage.write_fact(BudgetModels(RawTables(spark, sf_small)).fct_budget_execution, path)
-    try:
-        storage.write_fact(BudgetModels(RawTables(spark, sf_small)).fct_budget_execution, path, years=True)
-    except ValueError:
-        pass
-    else:
-        raise AssertionError("replacing year folders of a foreign table must be refused")
+    assert dict(stored.dtypes)["fiscal_year"] == "bigint"
 
 
 def test_each_check_kind_fails_on_bad_data(spark):
