@@ -13,7 +13,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ("analysis", "ingest", "profile", "star", "storage", "streams")
+PLAN_MODULES = ("analysis", "ingest", "profile", "refresh", "star", "storage", "streams")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -7,7 +7,8 @@ that small table instead of re-running the pipeline from raw lines.
 
 from __future__ import annotations
 
-import os
+import posixpath
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from erario.operators import backtest, ml, reports
 from erario.plans.models import models_from_dir
-from erario.plans.workspace import ensure_checkpoint_dir, run_dir, save_parquet, write_mode
+from erario.plans.versions import StoredTable, lake_folder, lake_table, table_mark
+from erario.plans.workspace import ensure_checkpoint_dir
+from erario.sources.tables import RAW_BUDGET_TABLES, table_path
 
 FORECAST_MODEL = "budget_forecast"
 CLUSTER_MODEL = "inciso_clusters"
@@ -27,19 +30,37 @@ def stored_fact(spark: SparkSession, root: str) -> DataFrame:
     return models_from_dir(spark, root).fct_budget_execution.checkpoint(eager=True)
 
 
-# Model store: each model under its name, replaced on save.
-def save_model(model: PipelineModel, store: str, name: str) -> str:
-    """Save under ``name``; an older model of that name is replaced only in this run's own store."""
-    path = os.path.join(store, name)
-    writer = model.write()
-    if write_mode(path) == "overwrite":
-        writer = writer.overwrite()
-    writer.save(path)
-    return path
+class ModelStore:
+    """Fitted models under their names, for the runs that come later.
 
+    Each model has a folder of its own; a stored table lists, for each name,
+    the latest one and a mark of the tables it was trained on.
+    """
 
-def load_model(store: str, name: str) -> PipelineModel:
-    return PipelineModel.load(os.path.join(store, name))
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.names = StoredTable(spark, posixpath.join(path, "names"))
+
+    def save(self, model: PipelineModel, name: str, kind: str, trained_on: str = "") -> None:
+        """Store ``model`` under ``name`` in place of an older one."""
+        folder = posixpath.join(self.path, "models", f"{name}-{uuid.uuid4().hex}")
+        model.write().save(folder)
+        row = (name, kind, len(model.stages[0].getInputCols()), folder, trained_on)
+        self.names.put(self.spark.createDataFrame([row], "name string, kind string, n_features bigint, folder string, trained_on string"), "name")
+
+    def load(self, name: str, trained_on: str | None = None) -> PipelineModel | None:
+        """The model of a name; None if there is none, or none that was trained on the tables of that mark."""
+        names = self.names.read()
+        row = names.filter(F.col("name") == name).first() if names is not None else None
+        if row is None or trained_on not in (None, row["trained_on"]):
+            return None
+        return PipelineModel.load(row["folder"])
+
+
+def model_store_of(spark: SparkSession, root: str) -> tuple[ModelStore, str]:
+    """Where the models of the raw tables in ``root`` are kept, and the mark of those tables."""
+    mark = "-".join(table_mark(spark, table_path(root, name)) for name in RAW_BUDGET_TABLES)
+    return ModelStore(spark, posixpath.join(lake_folder(spark, root), "model_store")), mark
 
 
 def forecast_features(spark: SparkSession, root: str) -> DataFrame:
@@ -60,28 +81,30 @@ def forecast_predict(spark: SparkSession, root: str) -> DataFrame:
     return ml.score_next_year(model, fact)
 
 
-def train_forecast(spark: SparkSession, fact: DataFrame, store: str) -> tuple[PipelineModel, DataFrame]:
-    """Fit, store under its name with its coefficients, and return (model, metrics on the training rows)."""
-    features = ml.forecast_features(fact)
-    model = ml.fit_forecast(features)
-    path = save_model(model, store, FORECAST_MODEL)
-    save_parquet(ml.forecast_coefficients(model), path + ".coefficients")
-    return model, ml.forecast_metrics(model, features)
+def train_forecast(spark: SparkSession, root: str, fact: DataFrame) -> PipelineModel:
+    """Fit the forecast on the fact of the raw tables in ``root`` and store it with its coefficients."""
+    model = ml.fit_forecast(ml.forecast_features(fact))
+    store, mark = model_store_of(spark, root)
+    store.save(model, FORECAST_MODEL, "linear_regression", mark)
+    lake_table(spark, root, "budget_forecast_coefficients").replace(ml.forecast_coefficients(model))
+    return model
 
 
 def forecast_training_run(spark: SparkSession, root: str) -> DataFrame:
     """Train, store as ``budget_forecast`` and report fit metrics on the training rows."""
     fact = stored_fact(spark, root)
-    _, metrics = train_forecast(spark, fact, os.path.join(run_dir(spark, "models"), "store"))
-    return metrics
+    return ml.forecast_metrics(train_forecast(spark, root, fact), ml.forecast_features(fact))
 
 
 def forecast_report(spark: SparkSession, root: str) -> DataFrame:
-    """The fifteen largest next-year predictions, with every name of each agency and the latest actual."""
+    """The fifteen largest next-year predictions, with every name of each agency and the latest actual.
+
+    Predictions come from the model that the last training run stored. Where
+    there is none, or the raw tables have changed since, one is trained.
+    """
     fact = stored_fact(spark, root)
-    store = os.path.join(run_dir(spark, "models"), "store")
-    train_forecast(spark, fact, store)
-    model = load_model(store, FORECAST_MODEL)
+    store, mark = model_store_of(spark, root)
+    model = store.load(FORECAST_MODEL, mark) or train_forecast(spark, root, fact)
     return ml.top_predictions(ml.score_next_year(model, fact), ml.agency_name_pairs(fact))
 
 
@@ -90,11 +113,13 @@ def execution_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtest.execution_forecast_backtest(stored_fact(spark, root))
 
 
-def _clustered(spark: SparkSession, fact: DataFrame, store: str | None = None):
+def _clustered(spark: SparkSession, fact: DataFrame, root: str | None = None):
+    """Fit the clusters and assign the agencies; with ``root``, also store the model for later runs."""
     points = reports.agency_features(fact).checkpoint(eager=True)
     model = ml.fit_clusters(points)
-    if store is not None:
-        save_model(model, store, CLUSTER_MODEL)
+    if root is not None:
+        store, mark = model_store_of(spark, root)
+        store.save(model, CLUSTER_MODEL, "kmeans", mark)
     return model, ml.assign_clusters(model, points)
 
 
@@ -117,10 +142,9 @@ def clustering_rows(fact: DataFrame, assigned: DataFrame) -> DataFrame:
 def agency_clustering_run(spark: SparkSession, root: str) -> DataFrame:
     """Cluster agencies, store the model as ``inciso_clusters``, write profiles, list each agency's cluster."""
     fact = stored_fact(spark, root)
-    out = run_dir(spark, "clusters")
-    _, assigned = _clustered(spark, fact, os.path.join(out, "store"))
+    _, assigned = _clustered(spark, fact, root)
     rows = clustering_rows(fact, assigned).checkpoint(eager=True)
-    save_parquet(ml.cluster_profiles(rows), os.path.join(out, "cluster_profiles"))
+    lake_table(spark, root, "cluster_profiles").replace(ml.cluster_profiles(rows))
     return rows
 
 
@@ -132,13 +156,8 @@ def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, root: str) -> DataFrame:
-    """Save both models under their names (replacing older ones) and list them."""
+    """Save both models under their names, replacing older ones, and list them."""
     fact = stored_fact(spark, root)
-    store = os.path.join(run_dir(spark, "models"), "store")
-    train_forecast(spark, fact, store)
-    _clustered(spark, fact, store)
-    rows = []
-    for name, kind in ((FORECAST_MODEL, "linear_regression"), (CLUSTER_MODEL, "kmeans")):
-        loaded = load_model(store, name)
-        rows.append((name, kind, len(loaded.stages[0].getInputCols())))
-    return spark.createDataFrame(rows, "name string, kind string, n_features bigint")
+    train_forecast(spark, root, fact)
+    _clustered(spark, fact, root)
+    return model_store_of(spark, root)[0].names.read().select("name", "kind", "n_features")

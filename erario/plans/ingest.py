@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from erario.operators import extraction
 from erario.sources import catalog, csv_payloads, lake, pages, registry
 from erario.sources.tables import read_table
+from erario.plans.versions import lake_table
 from erario.plans.workspace import ensure_checkpoint_dir, run_dir, save_parquet
 
 
@@ -105,19 +106,9 @@ def csv_credit_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # The lake.
 def lake_write(spark: SparkSession, root: str) -> DataFrame:
-    """Write the 2021 credit lines under the lake's transparency zone, replacing it, and read them back."""
-    lake_root = run_dir(spark, "lake_write")
-    path = write_table(_t(spark, root, "credit_lines_2021"), lake_root, "raw/transparency", "credito_2021.parquet")
-    return spark.read.parquet(path)
-
-
-def write_table(df: DataFrame, lake_root: str, zone: str, name: str) -> str:
-    """Write ``df`` as Parquet at ``<lake_root>/<zone>/<name>``; returns the path.
-
-    Inside this run's own folders the write replaces what was there;
-    elsewhere it refuses to replace existing data.
-    """
-    return save_parquet(df, os.path.join(lake_root, zone, name))
+    """Store the 2021 credit lines under the lake's transparency zone, in place of an earlier run's, and read them back."""
+    table = lake_table(spark, root, "raw/transparency/credito_2021")
+    return table.read(table.replace(_t(spark, root, "credit_lines_2021")))
 
 
 def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -170,13 +161,10 @@ def document_extraction_yield(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extraction_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Documents still to extract (or corrupt); writes the merged records and the work list."""
-    out = run_dir(spark, "extraction_resume")
-    records = _t(spark, root, "pdf_extractions")
-    save_parquet(records, os.path.join(out, "processed", "pdf_extractions", "records"))
-    todo = lake.extraction_pending(_t(spark, root, "lake_objects"))
-    save_parquet(todo, os.path.join(out, "work_list"))
-    return spark.read.parquet(os.path.join(out, "work_list"))
+    """Documents still to extract (or corrupt); stores the merged records and this work list in place of the last run's."""
+    lake_table(spark, root, "processed/pdf_extractions").replace(_t(spark, root, "pdf_extractions"))
+    work = lake_table(spark, root, "documents_to_extract")
+    return work.read(work.replace(lake.extraction_pending(_t(spark, root, "lake_objects"))))
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -96,6 +96,10 @@ class StoredTable:
         kept = {value: folder for value, folder in before.folders.items() if value not in gone}
         return self.publish(Version(before.number + 1, before.schema, before.partition, kept | self._write(rows, before.partition, sort)))
 
+    def put(self, rows: DataFrame, partition: str) -> Version:
+        """Store ``rows`` over the partitions they belong to, in a table that may not exist yet."""
+        return self.update(rows) if self.version() else self.replace(rows, partition)
+
     def _write(self, rows: DataFrame, partition: str | None, sort: tuple[str, ...]) -> dict[str, str]:
         """Write ``rows`` to a new folder; returns the folder of each partition."""
         run = f"run={uuid.uuid4().hex}"
@@ -138,3 +142,11 @@ def lake_folder(spark: SparkSession, root: str) -> str:
 def lake_table(spark: SparkSession, root: str, name: str) -> StoredTable:
     """The stored table ``name`` that belongs to the raw tables in ``root``."""
     return StoredTable(spark, posixpath.join(lake_folder(spark, root), name))
+
+
+def table_mark(spark: SparkSession, path: str) -> str:
+    """A short mark of the files of a stored table; it changes when a file is added or written anew."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
+    files = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found)
+    return hashlib.sha1(json.dumps(files).encode()).hexdigest()[:12]

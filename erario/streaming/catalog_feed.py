@@ -3,16 +3,21 @@
 A streaming aggregation keyed by package name keeps, per package, the
 listing of the latest response (largest fetched_at, then response_id) with
 ``max_by``, so a late, older response never overwrites it. Updated rows of
-each micro-batch are upserted by name into a snapshot table.
+each micro-batch are upserted by name into a table that is split by a hash of
+the name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.plans.versions import StoredTable
+from erario.plans.workspace import ensure_checkpoint_dir
 from erario.sources.catalog import BODY_SCHEMA, PACKAGE_SCHEMA, classify_responses
-from erario.streaming.tables import latest_version, write_version
+
+#: Parts of the stored table; a batch writes only those that it has packages of.
+PARTS = 64
 
 FEED_COLUMNS = ["package_name", "title", "org_name", "n_resources", "first_seen_at", "last_seen_at", "n_responses"]
 
@@ -47,29 +52,39 @@ def package_state(listings: DataFrame) -> DataFrame:
     ).select("package_name", "_s.title", "_s.org_name", "_s.n_resources", "first_seen_at", "last_seen_at", "n_responses")
 
 
-def _upsert(spark: SparkSession, table: str):
+def _upsert(table: StoredTable):
+    """Merge a batch of packages into ``table``: only the parts that their names fall in are read and written again."""
+
     def merge(updates: DataFrame, batch_id: int) -> None:
-        current = latest_version(spark, table, before=batch_id)
-        rows = updates.select(*FEED_COLUMNS)
+        rows = updates.select(*FEED_COLUMNS, F.pmod(F.xxhash64("package_name"), F.lit(PARTS)).cast("int").alias("part")).checkpoint(eager=True)
+        touched = [r["part"] for r in rows.select("part").distinct().collect()]
+        current = table.read()
         if current is not None:
-            rows = current.join(rows.select("package_name"), "package_name", "left_anti").select(*FEED_COLUMNS).unionByName(rows)
-        write_version(rows, table, batch_id)
+            kept = current.filter(F.col("part").isin(touched)).join(rows.select("package_name"), "package_name", "left_anti")
+            rows = kept.select(rows.columns).unionByName(rows)
+        if touched or current is None:
+            table.put(rows, "part")
 
     return merge
 
 
-def run_catalog_feed(spark: SparkSession, responses_stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Process every available response, upserting changed packages; returns the current table."""
+def run_catalog_feed(responses_stream: DataFrame, table: StoredTable, checkpoint: str) -> DataFrame:
+    """Process every available response, upserting changed packages; returns the current table.
+
+    A batch that is repeated after a stop carries the same state of its
+    packages, so storing it again changes nothing.
+    """
+    ensure_checkpoint_dir(table.spark)
     query = (
         package_state(package_listings(responses_stream))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert(spark, table))
+        .foreachBatch(_upsert(table))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return latest_version(spark, table)
+    return table.read().drop("part")
 
 
 def _sql() -> str:

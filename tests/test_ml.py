@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from erario.operators import ml, reports
+from erario.operators import backtest, ml, reports
 from erario.plans import analysis
 from erario.plans.models import models_from_dir
-from erario.plans.workspace import run_dir
 
 
 def test_forecast_weights_match_least_squares(spark, sf_small):
@@ -67,18 +67,20 @@ def test_model_store_round_trip(spark, sf_small):
     fact = models_from_dir(spark, sf_small).fct_budget_execution
     feats = ml.forecast_features(fact)
     model = ml.fit_forecast(feats)
-    store = run_dir(spark, "test-models")
-    analysis.save_model(model, store, analysis.FORECAST_MODEL)
-    analysis.save_model(ml.fit_forecast(feats.limit(50)), store, analysis.FORECAST_MODEL + "_other")
-    loaded = analysis.load_model(store, analysis.FORECAST_MODEL)
+    path = tempfile.mkdtemp(prefix="erario-models-")
+    store = analysis.ModelStore(spark, path)
+    assert store.load(analysis.FORECAST_MODEL) is None
+    store.save(model, analysis.FORECAST_MODEL, "linear_regression", "first")
+    store.save(ml.fit_forecast(feats.limit(50)), analysis.FORECAST_MODEL + "_other", "linear_regression")
+    loaded = analysis.ModelStore(spark, path).load(analysis.FORECAST_MODEL, "first")
     a = ml.predict(model, feats).select("prediction").collect()
     b = ml.predict(loaded, feats).select("prediction").collect()
     assert a == b
     # Saving under an existing name replaces the model.
-    analysis.save_model(ml.fit_forecast(feats.limit(50)), store, analysis.FORECAST_MODEL)
-    again = analysis.load_model(store, analysis.FORECAST_MODEL)
+    store.save(ml.fit_forecast(feats.limit(50)), analysis.FORECAST_MODEL, "linear_regression", "second")
+    again = store.load(analysis.FORECAST_MODEL)
     assert ml.predict(again, feats).select("prediction").collect() != a
-    assert os.path.isdir(os.path.join(store, analysis.FORECAST_MODEL))
+    assert store.load(analysis.FORECAST_MODEL, "first") is None and store.names.read().count() == 2
 
 
 def test_cluster_profiles_labels(spark):
@@ -89,3 +91,53 @@ def test_cluster_profiles_labels(spark):
     assert r["n_rows"] == 7 and r["n_more"] == 2
     assert r["labels"] == ["1-Agency 1", "2-Agency 2", "3-None", "4-Agency 4", "5-Agency 5"]
     assert r["mean_budget"] == sum(100 - i for i in range(1, 8)) / 7
+
+
+def test_backtest_equals_least_squares_for_each_year(spark, sf_small):
+    made_up = [
+        # (year, agency, name, category, credit, change, rate): the rate is constant, and NULL parts of a key match each other.
+        (2010, 1, "a", "x", 10.0, 1.0, 5.0), (2010, 2, None, "x", 20.0, None, 5.0), (2010, 3, "c", None, 31.0, 7.0, 5.0), (2010, 4, "d", "x", 47.0, 2.0, 5.0),
+        (2011, 1, "a", "x", 12.0, 2.0, 5.0), (2011, 2, None, "x", None, 3.0, 5.0), (2011, 3, "c", None, 29.0, 1.0, 5.0), (2011, 9, "new", "x", -4.0, 1.0, 5.0),
+        (2012, 1, "a", "x", 15.0, 0.0, 5.0), (2012, 3, "other", None, 1.0, 0.0, 5.0), (2012, 9, "new", "x", 8.0, 0.0, 5.0), (2014, 1, "a", "x", 1.0, 0.0, 5.0), (2015, 7, "z", "x", 1.0, 0.0, 5.0),
+    ]
+    schema = "fiscal_year bigint, inciso bigint, denominacion_inciso string, categoria string, total_credito_vigente double, avg_credito_yoy_pct_change double, avg_execution_rate_pct double"
+    real = [tuple(r) for r in models_from_dir(spark, sf_small).fct_budget_execution.select([c.split()[0] for c in schema.split(", ")]).collect()]
+    for rows in (made_up, real):
+        got = {r["fiscal_year"]: r for r in backtest.execution_forecast_backtest(spark.createDataFrame(rows, schema)).collect()}
+        years = {r[0] for r in rows}
+        assert set(got) == {y for y in years if y - 1 in years}
+        for year, result in got.items():
+            train = np.array([(r[0], r[1], r[5] or 0, r[6] or 0, r[4]) for r in rows if r[0] < year and r[4] and r[4] > 0], dtype=float)
+            actual = {r[1:4]: r[4] for r in rows if r[0] == year and r[4] is not None}
+            pairs = [(actual[r[1:4]], (year, r[1], r[5] or 0, r[6] or 0)) for r in rows if r[0] == year - 1 and r[4] is not None and r[1:4] in actual]
+            assert (result["n_training"], result["n_scored"]) == (len(train), len(pairs))
+            used = [i for i in range(4) if np.ptp(train[:, i]) > 0]
+            centre = train[:, used].mean(axis=0)
+            x = np.column_stack([np.ones(len(train)), train[:, used] - centre])
+            if not pairs or np.linalg.matrix_rank(x) < x.shape[1]:
+                assert result["mean_absolute_error"] is result["r2_score"] is result["median_absolute_error"] is None
+                continue
+            w = np.linalg.lstsq(x, train[:, 4], rcond=None)[0]
+            y, features = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs], dtype=float)
+            e = y - np.column_stack([np.ones(len(y)), features[:, used] - centre]) @ w
+            assert result["mean_absolute_error"] == pytest.approx(np.abs(e).mean(), rel=1e-6)
+            assert result["mean_squared_error"] == pytest.approx((e**2).mean(), rel=1e-6)
+            assert result["median_absolute_error"] == pytest.approx(np.median(np.abs(e)), rel=1e-6)
+            assert result["r2_score"] == (pytest.approx(1 - (e**2).mean() / y.var(), rel=1e-6) if np.ptp(y) else None)
+
+
+def test_metrics_of_equal_labels(spark):
+    features = spark.createDataFrame([(2010 + i, i * i, float(i % 3), float(i % 2), 5.0) for i in range(8)], "fiscal_year bigint, inciso bigint, yoy_change double, exec_rate double, total_credito_vigente double")
+    metrics = ml.forecast_metrics(ml.fit_forecast(features), features).first()
+    assert metrics["r2_score"] is None and metrics["mean_absolute_error"] == pytest.approx(0, abs=1e-9)
+
+
+def test_report_uses_the_stored_model(spark, sf_small):
+    analysis.forecast_training_run(spark, sf_small).collect()
+    store, _ = analysis.model_store_of(spark, sf_small)
+    before = store.names.version().number
+    report = analysis.forecast_report(spark, sf_small).collect()
+    assert store.names.version().number == before and report
+    fact = models_from_dir(spark, sf_small).fct_budget_execution
+    scored = ml.score_next_year(ml.fit_forecast(ml.forecast_features(fact)), fact).collect()
+    assert report[0]["predicted_total_credito_vigente"] == pytest.approx(max(r["predicted_total_credito_vigente"] for r in scored))

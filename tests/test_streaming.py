@@ -10,6 +10,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from erario.operators import extraction
+from erario.plans import streams
+from erario.plans.versions import StoredTable
 from erario.streaming import catalog_feed, extraction_ingest, lake_inventory
 
 LAKE_SCHEMA = "path string, size_bytes bigint, modified_at timestamp"
@@ -65,19 +67,37 @@ def _resp(rid, when, pkgs):
 
 def test_catalog_feed_keeps_latest_state(spark):
     base = tempfile.mkdtemp(prefix="erario-stream-")
-    src, table, cp = (os.path.join(base, d) for d in ("in", "pk", "cp"))
+    src, cp = (os.path.join(base, d) for d in ("in", "cp"))
+    table = StoredTable(spark, os.path.join(base, "packages"))
     schema = "response_id bigint, fetched_at timestamp, query_org string, body string"
     # Made-up catalog responses for the test.
     v1 = {"name": "p", "title": "first", "organization": {"name": "o"}, "resources": [{"id": "a"}]}
     v2 = {"name": "p", "title": "second", "organization": {"name": "o"}, "resources": [{"id": "a"}, {"id": "b"}]}
     v0 = {"name": "p", "title": "oldest", "organization": {"name": "o2"}, "resources": []}
     _land(spark, [_resp(1, datetime(2025, 1, 6), [v1])], schema, src, "b1")
-    catalog_feed.run_catalog_feed(spark, _stream(spark, schema, src), table, cp)
+    others = [{"name": f"other-{i}", "title": "t"} for i in range(20)]
+    _land(spark, [_resp(0, datetime(2024, 1, 1), others)], schema, src, "b0")
+    catalog_feed.run_catalog_feed(_stream(spark, schema, src), table, cp)
+    before = table.version().folders
     _land(spark, [_resp(2, datetime(2025, 2, 3), [v2, v2])], schema, src, "b2")
-    catalog_feed.run_catalog_feed(spark, _stream(spark, schema, src), table, cp)
+    catalog_feed.run_catalog_feed(_stream(spark, schema, src), table, cp)
     _land(spark, [_resp(3, datetime(2024, 12, 2), [v0]), (4, datetime(2025, 5, 5), "q", '{"success": tru')], schema, src, "b3")
-    got = catalog_feed.run_catalog_feed(spark, _stream(spark, schema, src), table, cp).collect()
-    assert len(got) == 1
+    got = catalog_feed.run_catalog_feed(_stream(spark, schema, src), table, cp).collect()
+    # Only the part that holds the changed package was written again.
+    after = table.version().folders
+    assert sum(after[part] != before[part] for part in before) == 1 and set(after) == set(before)
+    assert len(got) == 21
+    got = [r for r in got if r["package_name"] == "p"]
     r = got[0]
     assert (r["title"], r["org_name"], r["n_resources"], r["n_responses"]) == ("second", "o", 2, 3)
     assert r["first_seen_at"] == datetime(2024, 12, 2) and r["last_seen_at"] == datetime(2025, 2, 3)
+
+
+def test_registered_streams_go_on_where_they_ended(spark):
+    root = tempfile.mkdtemp(prefix="erario-stream-")
+    spark.createDataFrame([("raw/pdfs/a.pdf", 10, datetime(2025, 1, 2))], LAKE_SCHEMA).coalesce(1).write.parquet(os.path.join(root, "lake_objects.parquet"))
+    assert streams.lake_inventory_stream(spark, root).first()["n_objects"] == 1
+    spark.createDataFrame([("raw/pdfs/b.pdf", 5, datetime(2025, 1, 3))], LAKE_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, "lake_objects.parquet"))
+    for _ in range(2):
+        row = streams.lake_inventory_stream(spark, root).first()
+        assert (row["n_objects"], row["total_bytes"]) == (2, 15)
