@@ -17,6 +17,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from erario.llm.storage import shared_folder, stored
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -68,14 +71,14 @@ class QualityModel:
     high: Gaussian
 
 
-def fit(docs: DataFrame, label: str = "label", text: str = "text", shrinkage: float = 0.2, floor: float = 0.02) -> QualityModel | None:
-    """Fit both classes on labelled ``docs``; rows whose label is not 0 or 1 are left out.
+def fit(rows: DataFrame, shrinkage: float = 0.2, floor: float = 0.02) -> QualityModel | None:
+    """Fit both classes on ``rows`` (label, x: the statistics); rows whose label is not 0 or 1 are left out.
 
     ``shrinkage`` is the weight of the diagonal target, ``floor`` the least
     variance of a statistic. A class of fewer than two documents can't be
     described: the result is then None.
     """
-    rows = with_statistics(docs.filter(F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias("label"), F.col(text).alias("text")), "text", "x")
+    rows = rows.filter(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))
     d = len(NAMES)
 
     def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,23 +104,24 @@ def fit(docs: DataFrame, label: str = "label", text: str = "text", shrinkage: fl
     return QualityModel(classes[0], classes[1])
 
 
-def score(docs: DataFrame, model: QualityModel | None, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability of label 1, and ``predicted``, 1 from a score of 0.5 on.
-
-    Existing columns of these names are replaced. Without a model (too few
-    labels) every score is 0.5, so that nothing is rejected.
-    """
+def score(model: QualityModel | None, statistics: str) -> Column:
+    """The probability of label 1 by the statistics in a column; 0.5 without a model (too few labels), so that nothing is rejected."""
     if model is None:
-        return docs.withColumn("score", F.lit(0.5)).withColumn("predicted", F.lit(1))
+        return F.lit(0.5)
 
-    @F.pandas_udf("double")
+    @F.pandas_udf(DoubleType())
     def likelier(rows: pd.Series) -> pd.Series:
         x = np.stack(rows)
         difference = model.high.log_density(x) - model.low.log_density(x)
         return pd.Series(1 / (1 + np.exp(-np.clip(difference, -30, 30))))
 
-    scored = with_statistics(docs, text, "_statistics").withColumn("score", likelier("_statistics"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop("_statistics")
+    return likelier(statistics)
+
+
+def good(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """The rows of ``docs`` that score 0.5 or more, all columns as they were."""
+    scored = with_statistics(docs, "text", "_statistics").withColumn("_score", score(model, "_statistics"))
+    return scored.filter("_score >= 0.5").select(docs.columns)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -125,13 +129,19 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Fit on all documents labelled in ``labels`` (doc_id, quality) that are not held out."""
+def fit_on_labels(statistics: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Fit on the ``statistics`` (doc_id, x) of all documents labelled in ``labels`` (doc_id, quality) that are not held out."""
     known = labels.filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit(statistics.join(known, "doc_id"))
+
+
+def document_statistics(docs: DataFrame) -> DataFrame:
+    """(doc_id, x) for each row of ``docs``, stored: a few numbers for each text, so that no text is ever shuffled or read again."""
+    return stored(with_statistics(docs.select("doc_id", "text"), "text", "x").select("doc_id", "x"), shared_folder(docs.sparkSession, "quality"), "statistics")
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, held_out, score and predicted."""
-    rows = score(docs.select("doc_id", "text"), fit_on_labels(docs, labels))
-    return rows.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    rows = document_statistics(docs)
+    scored = rows.select("doc_id", held_out().alias("held_out"), score(fit_on_labels(rows, labels), "x").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
