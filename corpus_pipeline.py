@@ -16,8 +16,8 @@ from erario.llm.storage import shared_folder, stored
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that the quality model rejects."""
-    model = quality_model.fit_on_labels(docs, queries.read(spark, root, "labels"))
-    return quality_model.score(docs, model).filter("predicted = 1").select(docs.columns)
+    model = quality_model.fit_on_labels(quality_model.document_statistics(docs), queries.read(spark, root, "labels"))
+    return quality_model.good(docs, model)
 
 
 def single_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
