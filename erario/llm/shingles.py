@@ -8,7 +8,7 @@ import numpy as np
 
 WORDS = 5
 #: Bytes of text that are hashed together; the arrays for them take some 30 times as much.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
