@@ -11,6 +11,7 @@ band are candidates, and their exact similarity decides.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,10 @@ PLACES = BANDS * ROWS
 ROUNDING = 1e-9
 #: Members of a group that a task compares at once.
 BLOCK = 1024
-#: The bitmap that :func:`_marked` broadcasts has so many parts of 4 KB, 2 MB in all, whatever the input.
-PARTS, PART_BITS = 512, 32_768
+#: The bitmap that :func:`_marked` broadcasts has eight bits for each key in parts of 4 KB, 2 MB at least and 64 MB at most.
+PARTS, MOST_PARTS, PART_BITS = 512, 16_384, 32_768
+#: Begins a set of shingles whose counts don't fit beside the hashes.
+WIDE = np.uint64(2**64 - 1)
 
 
 def signatures(of: np.ndarray, shingles: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
@@ -65,12 +68,10 @@ def similarity(a: bytes, b: bytes) -> float:
 
     The sum over common shingles i of 1 / sum_j max(a_j / a_i, b_j / b_i).
     """
-    x, y = (np.frombuffer(s, dtype="<u8") for s in (a, b))
-    common, i, j = np.intersect1d(x >> np.uint64(20), y >> np.uint64(20), assume_unique=True, return_indices=True)
+    (x, p), (y, q) = _unpacked(a), _unpacked(b)
+    common, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
     if not len(common):
         return 0.0
-    weight = lambda s: (s & np.uint64((1 << 20) - 1)).astype(np.float64)
-    p, q = weight(x), weight(y)
     only_p, only_q, p, q = p.sum() - p[i].sum(), q.sum() - q[j].sum(), p[i], q[j]
     order = np.argsort(p / q, kind="stable")
     p, q = p[order], q[order]
@@ -80,12 +81,23 @@ def similarity(a: bytes, b: bytes) -> float:
 
 
 def _packed(texts: list[str]) -> Iterator[bytes]:
-    """A text's shingles as sorted 64-bit numbers: 44 bits of hash, then the count (at most 2**20 - 1)."""
+    """A text's shingles as sorted 64-bit numbers: 44 bits of hash, then the count. Where one takes more than 20 bits, all counts follow apart."""
     for some in batches(texts):
         of, shingles, counts, _ = shingle_counts(some)
-        packed = (shingles << np.uint64(20)) | np.minimum(counts, (1 << 20) - 1).astype(np.uint64)
         ends = np.searchsorted(of, np.arange(len(some) + 1))
-        yield from (packed[a:b].astype("<u8").tobytes() for a, b in zip(ends, ends[1:]))
+        for a, b in zip(ends, ends[1:]):
+            own, n = shingles[a:b], counts[a:b].astype(np.uint64)
+            wide = b > a and n.max() >= (1 << 20) - 1
+            yield (np.concatenate([[WIDE], own, n]) if wide else (own << np.uint64(20)) | n).astype("<u8").tobytes()
+
+
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and counts that :func:`_packed` stored."""
+    data = np.frombuffer(packed, dtype="<u8")
+    if len(data) and data[0] == WIDE:
+        half = len(data) // 2
+        return data[1 : half + 1], data[half + 1 :].astype(np.float64)
+    return data >> np.uint64(20), (data & np.uint64((1 << 20) - 1)).astype(np.float64)
 
 
 @F.pandas_udf(StructType([StructField("content", BinaryType()), StructField("bands", ArrayType(LongType()))]))
@@ -111,7 +123,8 @@ def _marked(docs: DataFrame, keys: DataFrame) -> DataFrame:
     It is true for some others too, so an exact join must follow. The rest need
     not take part in it, which spares their texts a shuffle.
     """
-    slot = lambda i, digest: F.pmod(F.xxhash64(i, digest), F.lit(PARTS * PART_BITS))
+    parts = min(max(PARTS, math.ceil(keys.count() * 8 / PART_BITS)), MOST_PARTS)
+    slot = lambda i, digest: F.pmod(F.xxhash64(i, digest), F.lit(parts * PART_BITS))
     slots = keys.select(slot("_id", "_digest").alias("slot")).select(F.floor(F.col("slot") / PART_BITS).alias("_part"), (F.col("slot") % PART_BITS).alias("place"))
     bitmap = slots.repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("place").alias("_bits"))
     rows = docs.withColumn("_text_digest", F.md5(F.coalesce("text", F.lit("")))).withColumn("_slot", slot("doc_id", "_text_digest"))
@@ -185,11 +198,10 @@ def _block_links(queries: pd.DataFrame, others: pd.DataFrame, least: float) -> l
     if queries.empty or others.empty:
         return []
     names, packed, out = others["content"].tolist(), others["shingles"].tolist(), []
-    data = [np.frombuffer(s, dtype="<u8") for s in packed]
-    starts = np.cumsum([0, *map(len, data[:-1])])
-    flat = np.concatenate(data)
-    weights = (flat & np.uint64((1 << 20) - 1)).astype(np.float64)
-    shingles, places = np.unique(flat >> np.uint64(20), return_inverse=True)
+    data = [_unpacked(s) for s in packed]
+    starts = np.cumsum([0, *(len(x) for x, _ in data[:-1])])
+    flat, weights = (np.concatenate(column) for column in zip(*data))
+    shingles, places = np.unique(flat, return_inverse=True)
     totals = np.add.reduceat(weights, starts)
     joined = {name: "hub" if linked else name for name, linked in zip(names, others["linked"])}
 
@@ -199,12 +211,12 @@ def _block_links(queries: pd.DataFrame, others: pd.DataFrame, least: float) -> l
         return name
 
     for name, own in zip(queries["content"], queries["shingles"]):
-        x = np.frombuffer(own, dtype="<u8")
-        at = np.searchsorted(shingles, x >> np.uint64(20)).clip(max=len(shingles) - 1)
-        hit = shingles[at] == x >> np.uint64(20)
+        x, counts = _unpacked(own)
+        at = np.searchsorted(shingles, x).clip(max=len(shingles) - 1)
+        hit = shingles[at] == x
         weight = np.zeros(len(shingles))
-        weight[at[hit]] = (x[hit] & np.uint64((1 << 20) - 1)).astype(np.float64)
-        total = float((x & np.uint64((1 << 20) - 1)).sum())
+        weight[at[hit]] = counts[hit]
+        total = float(counts.sum())
         # Neither side's share of common shingles can be less than the similarity.
         common = np.minimum(weight[places] / total, (weights / np.repeat(totals, np.diff([*starts, len(flat)]))) * (weight[places] > 0))
         for i in np.flatnonzero(np.add.reduceat(common, starts) >= least - ROUNDING):
