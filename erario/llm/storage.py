@@ -35,7 +35,10 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:
-    """Deal few small rows that stand for much work, such as file names, over all shuffle partitions; without a number Spark would put them in one task."""
+    """Deal few small rows that stand for much work, such as file names, over all shuffle partitions; without a number Spark would put them in one task.
+
+    Rows that an aggregation has dealt by ``columns`` already stay where they are, so name none after one.
+    """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 

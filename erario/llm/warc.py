@@ -166,7 +166,7 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
                     out = pd.DataFrame(rows, columns=[c.split()[0] for c in READ.split(", ")], dtype=object)
                     yield out.assign(**{c: pd.array(out[c], dtype="Int64") for c in ("page_id", "refers_to")})
 
-    return spread(index.select("file").distinct(), "file").mapInPandas(read, READ)
+    return spread(index.select("file").distinct()).mapInPandas(read, READ)
 
 
 def read_record(index_row, folder: str) -> tuple[dict[str, str], bytes]:
