@@ -69,7 +69,9 @@ def budgets(leaves: DataFrame, weights: dict[tuple, float], total: float, epochs
         for names, value in weights.items():
             if len(names) == depth:
                 weight = F.when(reduce(lambda a, b: a & b, [F.col(c) == n for c, n in zip(path, names)]), float(value)).otherwise(weight)
-        nodes = nodes.withColumn("weight", weight)
+        # A weight of 0 leaves a node out: it can take nothing, whatever its weight.
+        wanted = F.col("weight") > 0
+        nodes = nodes.withColumn("weight", weight).withColumn("capacity", F.when(wanted, F.col("capacity")).otherwise(0.0)).withColumn("weight", F.when(wanted, F.col("weight")).otherwise(1.0))
         nodes = _joined(nodes, above, parents) if parents else nodes.crossJoin(above)  # one row above the top level
         above = share_out(nodes, parents).select(*path, F.col("given").alias("budget"))
     return _joined(leaves, above, list(LEVELS))

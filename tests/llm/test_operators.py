@@ -151,6 +151,14 @@ def test_a_similarity_of_exactly_the_least_is_enough(spark):
     assert near_duplicates._block_links(a, b, 0.8) == [(b"a", b"b")]
 
 
+def test_counts_of_any_size_give_the_exact_similarity():
+    texts = ["x " * 1_100_000 + "y " * 20_000, "x " * 1_100_000 + "y " * 2_200_000]
+    a, b = near_duplicates._packed(texts)
+    p, q = (Counter(zip(*(text.split()[i:] for i in range(5)))) for text in texts)
+    expected = sum(1 / sum(max(p[s] / p[t], q[s] / q[t]) for s in p | q) for t in p.keys() & q.keys())
+    assert near_duplicates.similarity(a, b) == pytest.approx(expected, rel=1e-12)
+
+
 def test_one_row_of_each_class_stays(spark):
     a, b = " ".join(prose(1, 60)), " ".join(prose(2, 60))
     rows = [(4, a), (2, a), (2, a), (9, b), (None, b), (7, None), (8, "")]
@@ -242,6 +250,13 @@ def test_budgets_go_to_siblings_first(spark):
     assert {k: round(v) for k, v in got.items()} == {("a", "en", "s1"): 100, ("a", "en", "s2"): 400, ("a", "de", "s1"): 500, ("b", None, "s1"): 1000}
 
 
+def test_a_weight_of_zero_leaves_a_domain_out(spark):
+    docs = documents(spark, [(i, "| " * 30 if i % 2 else "some words of prose") for i in range(40)])
+    taken = mixture.mix(docs, {("tables",): 0.0}).collect()
+    assert taken and all(r["doc_id"] % 2 == 0 for r in taken)
+    assert mixture.mix(docs, {("tables",): 0.0, ("prose",): 0.0}).count() == 0
+
+
 def test_mixture_takes_prefixes_of_seeded_passes(spark):
     rows = [(i, " ".join(prose(i, 20)), "en" if i % 4 else None, "web", 1, "x") for i in range(400)] + [(900, None, "en", "web", 0, "x"), (901, "", "en", "web", 0, "x")]
     docs = spark.createDataFrame(rows, DOCS)
