@@ -29,13 +29,24 @@ def _field(json_text: Column, key: str) -> Column:
     return F.get_json_object(json_text, f"$.{key}")
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether nothing but white space follows the JSON value that ``text`` begins with.
+
+    Spark's parser stops after the first value. Inside brackets and inside an
+    object it has to read on; a text would have to close both to hide its rest.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each response with ``status``: 'ok', 'null_body', 'unparseable' or 'failed'."""
     body = F.col("body")
     parsed = F.from_json(body, BODY_SCHEMA)
     status = (
         F.when(body.isNull(), "null_body")
-        .when(F.get_json_object(body, "$").isNull(), "unparseable")
+        .when(F.get_json_object(body, "$").isNull() | ~_is_one_value(body), "unparseable")
         .when(F.coalesce(parsed["success"], F.lit(False)), "ok")
         .otherwise("failed")
     )

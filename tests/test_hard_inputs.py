@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import gzip
 import json
 import os
 
@@ -38,9 +39,10 @@ def test_unit_totals_with_an_amount_of_41_digits(spark):
 def test_catalog_bodies_of_any_size_and_with_repeated_keys(spark):
     ok = json.dumps({"success": True, "result": {"results": []}, "notes": "x" * 17_000_000})
     rows = [(1, ok), (2, '{"success": false, "success": true}'), (3, '{"success": true'), (4, None)]
+    rows += [(5 + i, '{"success": true}' + rest) for i, rest in enumerate([" <html>cut", "]", "}", ", {}", " \n"])]
     df = spark.createDataFrame([(i, datetime.datetime(2024, 1, 1), "org", b) for i, b in rows], "response_id long, fetched_at timestamp, query_org string, body string")
     got = {r["response_id"]: r["status"] for r in catalog.classify_responses(df).select("response_id", "status").collect()}
-    assert got == {1: "ok", 2: "ok", 3: "unparseable", 4: "null_body"}
+    assert got == {1: "ok", 2: "ok", 3: "unparseable", 4: "null_body", 5: "unparseable", 6: "unparseable", 7: "unparseable", 8: "unparseable", 9: "ok"}
 
 
 def test_end_mark_before_much_white_space(spark):
@@ -58,27 +60,37 @@ def test_files_that_one_bad_header_or_name_must_not_stop(spark, tmp_path):
     day = lambda n: datetime.datetime(2024, 1, n)
     files = [
         ("a/case.csv", day(1), "Monto,MONTO\n1,2\n"),
+        ("a/return.csv", day(1), 'x,y\r\n1,a\rb\r\n2,"c\r\nd\r"\r\n'),
+        ("a/same.csv", day(1), "x y,x-y\n1,2\n"),
         ("a/one.csv", day(1), "x\n1\n\n3\n"),
         ("a/twice.csv", day(2), "x\nnew\n"),
         ("b/twice.csv", day(1), "x\nold\n"),
     ]
     spark.createDataFrame(files, "path string, fetched_at timestamp, content string").write.parquet(str(tmp_path / "csv_files.parquet"))
     status = {r["path"]: (r["status"], r["n_rows"]) for r in ingest.csv_landing_run(spark, str(tmp_path)).collect()}
-    assert status == {"a/case.csv": ("ok", 1), "a/one.csv": ("ok", 3), "a/twice.csv": ("ok", 1), "b/twice.csv": ("ok", 1)}
+    assert status == {"a/case.csv": ("ok", 1), "a/return.csv": ("ok", 2), "a/same.csv": ("ok", 1), "a/one.csv": ("ok", 3), "a/twice.csv": ("ok", 1), "b/twice.csv": ("ok", 1)}
 
     payloads = spark.read.parquet(str(tmp_path / "csv_files.parquet"))
     tokens = csv_payloads.tokenize(payloads)
     found = csv_payloads.newest_of_each_name(csv_payloads.landing_status(payloads, tokens), payloads)
     written = csv_payloads.land_files(tokens, found, csv_payloads.sanitize_columns(tokens), csv_payloads.csv_robust(tokens), str(tmp_path / "lake"))
-    assert sorted(os.path.basename(p) for p in written) == ["one", "twice"]
+    assert sorted(os.path.basename(p) for p in written) == ["case", "one", "return", "twice"]
+    landed = lambda name: spark.read.parquet(str(tmp_path / "lake/raw/transparency" / name))
+    assert sorted(r["y"] for r in landed("return").collect()) == ["a\rb", "c\r\nd\r"]
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        assert landed("case").first().asDict() == {"Monto": 1, "MONTO": 2}
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
     assert [r["x"] for r in spark.read.parquet(str(tmp_path / "lake/raw/transparency/twice")).collect()] == ["new"]
 
 
 def test_documents_named_with_an_underscore_are_read_back(spark, tmp_path):
-    rows = [("raw/pdfs/_b.pdf", b"one"), ("raw/pdfs/c d.pdf", b""), ("raw/pdfs/none.pdf", None), ("raw/pdfs/", None)]
+    packed = gzip.compress(b"packed")
+    rows = [("raw/pdfs/x.pdf.gz", packed), ("raw/pdfs/plain.gz", b"plain"), ("raw/pdfs/_b.pdf", b"one"), ("raw/pdfs/c d.pdf", b""), ("raw/pdfs/none.pdf", None), ("raw/pdfs/", None)]
     listing = spark.createDataFrame(rows, "path string, content binary")
     read = lambda: {r["filename"]: (bytes(r["content"]), r["size_bytes"]) for r in lake.read_documents(lake.land_documents(listing, str(tmp_path)), str(tmp_path)).collect()}
-    assert read() == {"_b.pdf": (b"one", 3), "c d.pdf": (b"", 0)}
+    assert read() == {"_b.pdf": (b"one", 3), "c d.pdf": (b"", 0), "x.pdf.gz": (packed, len(packed)), "plain.gz": (b"plain", 5)}
     changed = listing.withColumn("content", F.lit(b"other"))
     assert not any(r["written"] for r in lake.land_documents(changed.filter("path like '%b.pdf'"), str(tmp_path)).collect())
     assert read()["_b.pdf"] == (b"one", 3)
