@@ -7,7 +7,6 @@ import os
 import tempfile
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from erario.operators import extraction
 from erario.plans import streams
