@@ -232,6 +232,20 @@ def test_secrets_inside_other_words(spark):
     assert clean == {i: f"the a hunt {form % '[SECRET]'} end of it" for i, form in enumerate(forms)} | dict(others)
 
 
+def test_checksums_and_ids_are_no_secrets(spark, tmp_path):
+    # All values are made up for the test.
+    key = lambda i, n=40: hashlib.sha512(str(i).encode()).hexdigest()[:n]
+    others = [f"The bug came with {key(1)} and went away", f"sha {key(2, 64)} of the installer matches", f"Ticket {key(3, 8)}-{key(4, 4)}-{key(5, 4)}-{key(6, 4)}-{key(7, 12)} was closed", f"get archive {key(8, 32)}.zip"]
+    secrets = ["run mysql -u shop -pS3cr3tPass99 to connect", f"Our access token {key(9)} must be rotated", f'token = "{key(10)}"', "the password for the server is hT7xkq92LmPz9 now"]
+    docs = documents(spark, [*enumerate(others + secrets), (8, None), (9, ""), (10, "word " * 50_000 + secrets[1]), (10, "word " * 50_000 + secrets[1])])
+    found = secret_scan.scan(docs).collect()
+    assert sorted(r["doc_id"] for r in found if r["is_secret"]) == [4, 5, 6, 7, 10, 10]
+    assert {r["doc_id"] for r in found} == {*range(8), 10}
+    rows = secret_scan.with_features(secret_scan.example_findings(spark), docs, str(tmp_path))
+    precision, recall = secret_scan.precision_and_recall(rows)
+    assert precision >= 0.9 and recall >= 0.6  # on phrases that the forest has not seen
+
+
 def test_repeated_values_leave_room_for_others(spark, monkeypatch):
     # Made-up tokens; each of three numbers occurs in 60 texts, more often than the forest has room for.
     monkeypatch.setattr(secret_scan, "MOST_FINDINGS", 40)
