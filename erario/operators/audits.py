@@ -221,13 +221,41 @@ def agency_source_coverage(unified: DataFrame) -> DataFrame:
     )
 
 
+def data_coverage_by_year(stg_credits: DataFrame, stg_pdf: DataFrame) -> DataFrame:
+    """Per year and source: lines, agencies, and how many lines really have a credit and an execution amount.
+
+    ``known_rate`` is the execution rate over lines that have both, unlike
+    the fact's, which takes a missing execution for 0.
+    """
+    credits = stg_credits.select("fiscal_year", "data_source", F.col("org_id").alias("inciso"), F.col("monto_vigente").alias("credit"), F.col("monto_ejecutado").alias("execution"))
+    pdf = stg_pdf.select("fiscal_year", "data_source", "inciso", F.col("monto").alias("credit"), F.lit(None).cast("double").alias("execution"))
+    both = F.col("credit").isNotNull() & F.col("execution").isNotNull()
+    # First per agency, so that agencies are counted without a distinct over the lines.
+    per_agency = credits.unionByName(pdf).groupBy("fiscal_year", "data_source", "inciso").agg(
+        F.count(F.lit(1)).alias("n"), F.count("credit").alias("c"), F.count("execution").alias("e"),
+        F.sum(F.when(both, F.col("credit"))).alias("known_credit"), F.sum(F.when(both, F.col("execution"))).alias("known_execution"),
+    )
+    known = F.sum("known_credit")
+    return per_agency.groupBy("fiscal_year", "data_source").agg(
+        F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_agencies"), F.sum("c").alias("n_credit"), F.sum("e").alias("n_execution"),
+        F.when(known > 0, F.sum("known_execution") / known * 100.0).alias("known_rate"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables.
 def _sql() -> dict[str, str]:
     from erario.functions import sql_parse_decimal_comma, sql_pct_of
     from erario.operators.conform import CANONICAL_NAMES_SQL, INT_BUDGET_UNIFIED_SQL as UNI
+    from erario.operators.extraction import STG_PDF_EXTRACTIONS_SQL
     from erario.operators.staging import STG_BUDGET_CREDITS_SQL as STG
 
     s = {}
+    s["data_coverage_by_year"] = (
+        "SELECT fiscal_year, data_source, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(DISTINCT inciso) AS BIGINT) AS n_agencies, CAST(count(c) AS BIGINT) AS n_credit, "
+        "CAST(count(e) AS BIGINT) AS n_execution, CASE WHEN sum(c) FILTER (e IS NOT NULL) > 0 THEN sum(e) FILTER (c IS NOT NULL) / sum(c) FILTER (e IS NOT NULL) * 100.0 END AS known_rate "
+        f"FROM (SELECT fiscal_year, data_source, org_id AS inciso, monto_vigente AS c, monto_ejecutado AS e FROM ({STG}) "
+        f"UNION ALL SELECT fiscal_year, data_source, inciso, monto, NULL FROM ({STG_PDF_EXTRACTIONS_SQL})) GROUP BY ALL"
+    )
     s["execution_gap_by_agency"] = (
         "SELECT inciso, fiscal_year, credito, ejecucion, credito - ejecucion AS gap, "
         "CASE WHEN credito > 0 THEN ejecucion / credito * 100.0 END AS weighted_rate, n_lines FROM ("
@@ -330,3 +358,4 @@ EXECUTION_RATE_QUANTILES_EXACT_SQL = AUDIT_SQL["execution_rate_quantiles_exact"]
 AMOUNT_PARSE_AUDIT_SQL = AUDIT_SQL["amount_parse_audit"]
 CATEGORY_EXECUTION_BY_YEAR_SQL = AUDIT_SQL["category_execution_by_year"]
 AGENCY_SOURCE_COVERAGE_SQL = AUDIT_SQL["agency_source_coverage"]
+DATA_COVERAGE_BY_YEAR_SQL = AUDIT_SQL["data_coverage_by_year"]

@@ -109,8 +109,10 @@ def stage_pdf(raw: DataFrame, at: str | None = None) -> DataFrame:
     return type_extractions(validate_extractions(raw), at)
 
 
-def type_extractions(gated: DataFrame, at: str | None = None) -> DataFrame:
+def type_extractions(gated: DataFrame, at: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type, trim and tag gated records; ``keep`` names further columns to pass on."""
     return gated.select(
+        *keep,
         F.col("inciso").try_cast("bigint").alias("inciso"),
         clean_text("denominacion_inciso").alias("denominacion_inciso"),
         clean_text("categoria").alias("categoria"),
@@ -154,6 +156,13 @@ def extraction_rejections(raw: DataFrame) -> DataFrame:
     return with_rejection_reason(raw).filter(F.col("reason").isNotNull())
 
 
+def with_only_bad_code(raw: DataFrame) -> DataFrame:
+    """Rejected records that would be accepted if only their agency code were a valid one."""
+    tagged = with_rejection_reason(raw).filter(F.col("reason").isNotNull()).withColumn("_code", F.col("inciso"))
+    mended = tagged.withColumn("inciso", F.lit(str(AGENCY_RANGE[0]))).filter(_first_failure(_rules()).isNull())
+    return mended.withColumn("inciso", F.col("_code")).drop("_code", "reason")
+
+
 def split_extractions(raw: DataFrame, at: str | None = None) -> tuple[DataFrame, DataFrame]:
     """One classification pass giving (staged records, quarantined records)."""
     tagged = with_rejection_reason(raw)

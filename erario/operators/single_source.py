@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Yearly files before the summary, credit files before documents.
@@ -41,6 +41,37 @@ def deduplicated_budget_series(stg_credits: DataFrame, stg_pdf: DataFrame) -> Da
     return rows.withColumn("kept", kept).select("fiscal_year", "inciso", "kept.data_source", "kept.credito", "kept.ejecucion", "kept.n_lines", "credito_unified")
 
 
+def official_credit(stg_credits: DataFrame, stg_pdf: DataFrame) -> DataFrame:
+    """(inciso, fiscal_year, official_credit) of each agency and year that credit files cover with a known amount."""
+    series = deduplicated_budget_series(stg_credits, stg_pdf.filter(F.lit(False)))
+    return series.filter(F.col("credito").isNotNull()).select("inciso", "fiscal_year", F.col("credito").alias("official_credit"))
+
+
+def programme_change_drivers(stg_credits: DataFrame) -> DataFrame:
+    """How much each programme adds to its agency's change of credit from one year to the next.
+
+    Lines count once, from the agency's first source of the year in
+    :data:`SOURCE_ORDER`. Each programme's yearly sum is sent to its own year
+    and, as the earlier value, to the year after, so no join is needed.
+    A missing amount counts as 0 and a missing programme name is a programme.
+    """
+    rank = F.array_position(F.array(*map(F.lit, SOURCE_ORDER)), F.col("data_source"))
+    sums = _distinct(stg_credits).groupBy("fiscal_year", F.col("org_id").alias("inciso"), "programa", rank.alias("rank")).agg(F.sum(F.coalesce("monto_vigente", F.lit(0.0))).alias("credit"))
+    agency_year = Window.partitionBy("fiscal_year", "inciso")
+    kept = sums.withColumn("first", F.min("rank").over(agency_year)).filter("rank = first")
+    none = F.lit(None).cast("double")
+    sides = F.array(
+        F.struct(F.col("fiscal_year").alias("year"), F.col("credit").alias("now"), none.alias("before")),
+        F.struct((F.col("fiscal_year") + 1).alias("year"), none.alias("now"), F.col("credit").alias("before")),
+    )
+    pairs = kept.select("inciso", "programa", F.inline(sides)).groupBy(F.col("year").alias("fiscal_year"), "inciso", "programa").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    # Only years whose agency has lines in both.
+    both = pairs.withColumn("n", F.count("now").over(agency_year)).withColumn("n_before", F.count("before").over(agency_year)).filter("n > 0 AND n_before > 0")
+    credit, prev = F.coalesce("now", F.lit(0.0)), F.coalesce("before", F.lit(0.0))
+    status = F.when(F.col("before").isNull(), "began").when(F.col("now").isNull(), "ended").otherwise("continued")
+    return both.select("fiscal_year", "inciso", "programa", credit.alias("credito"), prev.alias("prev_credito"), (credit - prev).alias("change"), status.alias("status"))
+
+
 def _sql() -> str:
     from erario.operators.conform import INT_BUDGET_UNIFIED_SQL
     from erario.operators.extraction import STG_PDF_EXTRACTIONS_SQL
@@ -61,5 +92,24 @@ def _sql() -> str:
     )
 
 
+def _sql_drivers() -> str:
+    from erario.operators.staging import STG_BUDGET_CREDITS_SQL
+
+    order = ", ".join(f"'{s}'" for s in SOURCE_ORDER)
+    return (
+        f"WITH l AS (SELECT DISTINCT * EXCLUDE (loaded_at) FROM ({STG_BUDGET_CREDITS_SQL})), "
+        f"k AS (SELECT * FROM l QUALIFY list_position([{order}], data_source) = min(list_position([{order}], data_source)) OVER (PARTITION BY fiscal_year, org_id)), "
+        "p AS (SELECT fiscal_year, org_id AS inciso, programa, sum(coalesce(monto_vigente, 0)) AS credit FROM k GROUP BY ALL), "
+        "y AS (SELECT DISTINCT fiscal_year, inciso FROM p), "
+        "w AS (SELECT a.fiscal_year, a.inciso FROM y a JOIN y b ON b.inciso = a.inciso AND b.fiscal_year = a.fiscal_year - 1), "
+        "names AS (SELECT DISTINCT w.fiscal_year, w.inciso, p.programa FROM w JOIN p ON p.inciso = w.inciso AND p.fiscal_year IN (w.fiscal_year, w.fiscal_year - 1)) "
+        "SELECT n.fiscal_year, n.inciso, n.programa, coalesce(c.credit, 0) AS credito, coalesce(b.credit, 0) AS prev_credito, coalesce(c.credit, 0) - coalesce(b.credit, 0) AS change, "
+        "CASE WHEN b.inciso IS NULL THEN 'began' WHEN c.inciso IS NULL THEN 'ended' ELSE 'continued' END AS status FROM names n "
+        "LEFT JOIN p c ON c.fiscal_year = n.fiscal_year AND c.inciso = n.inciso AND c.programa IS NOT DISTINCT FROM n.programa "
+        "LEFT JOIN p b ON b.fiscal_year = n.fiscal_year - 1 AND b.inciso = n.inciso AND b.programa IS NOT DISTINCT FROM n.programa"
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables.
 DEDUPLICATED_BUDGET_SERIES_SQL = _sql()
+PROGRAMME_CHANGE_DRIVERS_SQL = _sql_drivers()

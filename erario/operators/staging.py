@@ -18,6 +18,9 @@ SOURCE_TEXT = "credits_2020_resumen"
 SOURCE_2021 = "credits_2021"
 CREDIT_SOURCES = (SOURCE_INT, SOURCE_TEXT, SOURCE_2021)
 
+# Last year of the yearly files with integer amounts.
+LAST_INT_YEAR = 2019
+
 # Raw column of each staged field, per layout (year, codes, five names, three amounts).
 INT_LAYOUT = {
     "fiscal_year": "a_o",
@@ -79,7 +82,7 @@ def _amount(raw: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def stage_credit_layout(raw: DataFrame, layout: dict[str, str], source: str, at: str | None = None) -> DataFrame:
+def stage_credit_layout(raw: DataFrame, layout: dict[str, str], source: str | Column, at: str | None = None) -> DataFrame:
     """Type, trim and tag one credit layout, keeping rows with a year and an agency code."""
     year, org = layout["fiscal_year"], layout["org_id"]
     cols = [
@@ -119,6 +122,12 @@ def stg_budget_credits(raw_int: DataFrame, raw_text: DataFrame, raw_2021: DataFr
     )
 
 
+def stage_file_credits(lines: DataFrame, at: str | None = None) -> DataFrame:
+    """Credit lines read from landed files, in the shape of :func:`stg_budget_credits`; the layout and year of a line tell its source."""
+    source = F.when(F.col("layout") == "2021", SOURCE_2021).when(F.col("fiscal_year") <= LAST_INT_YEAR, SOURCE_INT).otherwise(SOURCE_TEXT)
+    return stage_credit_layout(lines, INT_LAYOUT | {"fiscal_year": "fiscal_year"}, source, at)
+
+
 def require_keys(raw_int: DataFrame, raw_text: DataFrame, raw_2021: DataFrame) -> DataFrame:
     """Rows each layout drops for a missing year, agency code or both; all nine cells present."""
     parts = []

@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators import extraction
+from erario.operators import extraction, staging
 from erario.sources import catalog, csv_payloads, lake, pages, registry
-from erario.sources.tables import read_table
+from erario.sources.tables import RawTables, read_table
+from erario.plans.models import BudgetModels
+from erario.plans.storage import MART_TABLES, store_tables
 from erario.plans.versions import lake_table
 from erario.plans.workspace import ensure_checkpoint_dir, run_dir, save_parquet
 
@@ -63,8 +65,8 @@ def _tokens(spark: SparkSession, root: str):
     return files, tokens, status, csv_payloads.ok_tokens(tokens, status)
 
 
-def csv_landing_run(spark: SparkSession, root: str) -> DataFrame:
-    """Parse every payload, land the good ones as Parquet datasets, and report each file's status."""
+def _land_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Land every good file as a dataset; gives the stored status of all files, the good files' tokens and their column names."""
     files, _, status, ok = _tokens(spark, root)
     status = status.checkpoint(eager=True)
     names = csv_payloads.sanitize_columns(ok)
@@ -72,7 +74,26 @@ def csv_landing_run(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "csv_landing")
     csv_payloads.land_files(ok, csv_payloads.newest_of_each_name(status, files), names, robust, out)
     save_parquet(status, os.path.join(out, "landing_status"))
-    return spark.read.parquet(os.path.join(out, "landing_status"))
+    return spark.read.parquet(os.path.join(out, "landing_status")), ok, names
+
+
+def csv_landing_run(spark: SparkSession, root: str) -> DataFrame:
+    """Parse every payload, land the good ones as Parquet datasets, and report each file's status."""
+    return _land_files(spark, root)[0]
+
+
+def fact_from_files_run(spark: SparkSession, root: str) -> DataFrame:
+    """The execution fact of the fetched credit files and the extraction records.
+
+    Lands the files, stores the skipped ones with their reasons, and replaces
+    the fact and both dimensions that an earlier run built from files.
+    """
+    status, ok, names = _land_files(spark, root)
+    lake_table(spark, root, "skipped_credit_files").replace(status.filter(F.col("status") == "skipped"))
+    models = BudgetModels(RawTables(spark, root))
+    models.__dict__["stg_budget_credits"] = staging.stage_file_credits(csv_payloads.csv_credit_lines(ok, names))
+    models.keep_line_groups()
+    return store_tables(spark, root, {f"{name}_from_files": getattr(models, name) for name in MART_TABLES})["fct_budget_execution_from_files"]
 
 
 def csv_inferred(spark: SparkSession, root: str) -> DataFrame:

@@ -250,3 +250,14 @@ def deduplicated_budget_series(spark: SparkSession, root: str) -> DataFrame:
     """Each agency's yearly budget with every line counted once, beside the total that counts all."""
     m = _m(spark, root)
     return single_source.deduplicated_budget_series(m.stg_budget_credits, m.stg_pdf_extractions)
+
+
+def programme_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What each programme adds to its agency's yearly change of credit: begun, ended or continued."""
+    return single_source.programme_change_drivers(_m(spark, root).stg_budget_credits)
+
+
+def data_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """For which years and sources credit and execution amounts really exist."""
+    m = _m(spark, root)
+    return audits.data_coverage_by_year(m.stg_budget_credits, m.stg_pdf_extractions)

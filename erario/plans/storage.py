@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erario.operators import changes, marts, naming, quality
+from erario.operators import changes, marts, naming, quality, recovery, single_source
 from erario.plans.models import BudgetModels
 from erario.plans.versions import StoredTable, lake_table
 from erario.plans.workspace import ensure_checkpoint_dir
@@ -230,6 +230,20 @@ def agency_name_resolution(spark: SparkSession, root: str) -> DataFrame:
     return names
 
 
+def extraction_plausibility_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many of its amounts exceed all that their agency was given that year; stores those records with the official credit."""
+    m = BudgetModels(RawTables(spark, root))
+    checked = recovery.with_official_credit(m.stg_pdf_extractions, single_source.official_credit(m.stg_budget_credits, m.stg_pdf_extractions))
+    lake_table(spark, root, "implausible_extractions").replace(checked.filter("implausible").drop("implausible"))
+    return recovery.document_plausibility(checked)
+
+
+def extraction_recovery_run(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return the extraction records that only a bad agency code kept out, with the code that their agency's name gives."""
+    m, table = BudgetModels(RawTables(spark, root)), lake_table(spark, root, "recovered_extractions")
+    return table.read(table.replace(recovery.recovered_extractions(m.raw.pdf_extractions, m.stg_budget_credits)))
+
+
 def check_models(models: BudgetModels, stored: dict[str, DataFrame], root: str) -> DataFrame:
     """Run the eighteen declared checks over the models and their stored marts; store and return the report."""
     views = {name: getattr(models, name) for name in ("stg_budget_credits", "stg_pdf_extractions", "int_budget_unified", "int_budget_enriched")}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from erario.operators import audits, conform, extraction, marts, reports, staging
+from erario.operators import audits, conform, extraction, marts, reports, single_source, staging
 from erario.plans import star
 from tests.helpers import assert_matches_sql
 
@@ -52,6 +52,8 @@ CASES = [
     (star.amount_parse_audit, audits.AMOUNT_PARSE_AUDIT_SQL, ()),
     (star.category_execution_by_year, audits.CATEGORY_EXECUTION_BY_YEAR_SQL, ()),
     (star.agency_source_coverage, audits.AGENCY_SOURCE_COVERAGE_SQL, ()),
+    (star.data_coverage_by_year, audits.DATA_COVERAGE_BY_YEAR_SQL, ()),
+    (star.programme_change_drivers, single_source.PROGRAMME_CHANGE_DRIVERS_SQL, ()),
 ]
 
 
