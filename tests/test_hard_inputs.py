@@ -14,6 +14,7 @@ from erario.functions import integer_text_to_long, parse_decimal_comma, total
 from erario.operators import audits, extraction, profiling
 from erario.operators.quantiles import discrete_quantile_rank, values_at_ranks
 from erario.plans import ingest
+from erario.plans.workspace import ensure_checkpoint_dir
 from erario.sources import catalog, csv_payloads, lake, pages
 from erario.streaming.tables import latest_version, version_path, write_version
 
@@ -132,3 +133,30 @@ def test_unfinished_attempts_and_failing_reads(spark, tmp_path):
         file.write("not a table")
     with pytest.raises(Exception):
         latest_version(spark, table).count()
+
+
+def test_many_files_land_in_as_many_jobs_as_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_payloads, "PART_ROWS", 4)  # so that several tasks write one dataset
+    jobs = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+
+    def land(n: int) -> int:
+        # Made-up files, each with a header of its own.
+        content = lambda i: f"id,at {i}\n" + "".join(f"{line},{line}.5\n" for line in range(i % 3 * 5 + 1)) + "007,\n"
+        payloads = spark.createDataFrame([(f"in/f{i}.csv", content(i)) for i in range(n)], "path string, content string")
+        tokens = csv_payloads.tokenize(payloads).checkpoint()
+        status = csv_payloads.landing_status(payloads, tokens).checkpoint()
+        before, out = jobs(), tmp_path / str(n)
+        written = csv_payloads.land_files(tokens, status, csv_payloads.sanitize_columns(tokens), csv_payloads.csv_robust(tokens), str(out))
+        took = jobs() - before
+        assert written == sorted(str(out / csv_payloads.LANDING_ZONE / f"f{i}") for i in range(n))
+        for i in range(3):
+            landed = spark.read.parquet(str(out / csv_payloads.LANDING_ZONE / f"f{i}"))
+            assert landed.dtypes == [("id", "bigint"), (f"at_{i}", "double")]
+            assert sorted(tuple(r) for r in landed.collect() if r[1]) == [(line, line + 0.5) for line in range(i * 5 + 1)]
+            assert landed.filter(f"id = 7 and at_{i} is null").count() == 1
+        with pytest.raises(FileExistsError):
+            csv_payloads.land_files(tokens, status, csv_payloads.sanitize_columns(tokens), csv_payloads.csv_robust(tokens), str(out))
+        return took
+
+    ensure_checkpoint_dir(spark)
+    assert land(30) <= land(3) + 3
