@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions import surrogate_key
@@ -79,12 +79,15 @@ def conform_pdf(repaired: DataFrame) -> DataFrame:
     )
 
 
+def line_group_id() -> Column:
+    """``budget_id`` of a budget line: a digest of its agency, year, category and source."""
+    return surrogate_key("inciso", "fiscal_year", "categoria", "data_source")
+
+
 def int_budget_unified(credits: DataFrame, pdf: DataFrame) -> DataFrame:
     """Conformed credits and extraction records stacked, no de-duplication, with ``budget_id``."""
     stacked = credits.unionByName(pdf)
-    return stacked.select(
-        surrogate_key("inciso", "fiscal_year", "categoria", "data_source").alias("budget_id"), *stacked.columns
-    )
+    return stacked.select(line_group_id().alias("budget_id"), *stacked.columns)
 
 
 # Reference SQL (DuckDB) over the raw tables, built on the staging SQL.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import total, execution_rate, pct_of, surrogate_key
+from erario.operators.conform import line_group_id
 from erario.operators.series import lag_in_series
 
 SERIES = ["inciso", "categoria"]
@@ -35,8 +36,9 @@ def previous_values(unified: DataFrame, split_depth: int = 3) -> DataFrame:
     execution) order, so it is usually a line of the same year; year gaps are
     not bridged specially. The first line of a series gets NULLs.
     """
-    return lag_in_series(
-        unified,
+    # The line-group id is a digest of other columns, so it is made again afterwards rather than shuffled.
+    lagged = lag_in_series(
+        unified.drop("budget_id"),
         series=SERIES,
         order=SERIES_ORDER,
         values=["credito_vigente", "ejecucion"],
@@ -44,6 +46,7 @@ def previous_values(unified: DataFrame, split_depth: int = 3) -> DataFrame:
         split_depth=split_depth,
         bucket=amount_bucket,
     )
+    return lagged.withColumn("budget_id", line_group_id()).select(*unified.columns, "prev_year_credito", "prev_year_ejecucion")
 
 
 def enrich(with_prev: DataFrame) -> DataFrame:

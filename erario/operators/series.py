@@ -52,9 +52,11 @@ def lag_in_series(
     split, rest = order[:split_depth], order[split_depth:]
     df = df.withColumn("_bucket", bucket(F.col(rest[0])) if bucket is not None else F.lit(0))
     split = split + ["_bucket"]
-    gk = F.struct(*[F.col(c) for c in series + split])
+    keys = series + split
+    # The key columns travel once, inside ``_gk``, and are taken out of it at the end.
+    gk = F.struct(*[F.col(c) for c in keys]).alias("_gk")
     within = Window.partitionBy("_gk").orderBy(*[F.col(c).asc_nulls_first() for c in rest])
-    lagged = df.withColumn("_gk", gk).select(
+    lagged = df.select(gk, *[c for c in df.columns if c not in keys or c in values]).select(
         "*",
         F.row_number().over(within).alias("_rn"),
         *[F.lag(v).over(within).alias(f"_lag{i}") for i, v in enumerate(values)],
@@ -74,7 +76,7 @@ def lag_in_series(
     before = last.select("_gk", F.lag("_last").over(prior).alias("_prev"))
     joined = lagged.join(before, "_gk", "left")
     first = F.col("_rn") == 1
-    cols = [c for c in df.columns if c != "_bucket"]
+    cols = [F.col(f"_gk.{c}").alias(c) if c in keys else F.col(c) for c in df.columns if c != "_bucket"]
     cols += [
         F.when(first, F.col(f"_prev.v{i}")).otherwise(F.col(f"_lag{i}")).alias(o)
         for i, (v, o) in enumerate(zip(values, out))
