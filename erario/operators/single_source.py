@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 SOURCE_ORDER = ("credits_2011_2019", "credits_2021", "credits_2020_resumen", "pdf_extraction")
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    """Equal rows as one with their number; when they were loaded doesn't tell rows apart."""
-    return rows.drop("loaded_at").groupBy(*[c for c in rows.columns if c != "loaded_at"]).agg(F.count(F.lit(1)).alias("copies"))
+def _distinct(rows: DataFrame, *texts: str) -> DataFrame:
+    """Equal rows as one with their number; when they were loaded doesn't tell rows apart.
+
+    Of the text columns only ``texts`` are kept. The others are compared by
+    a 128-bit digest, so that a row takes little memory while it is grouped.
+    """
+    others = [name for name, kind in rows.dtypes if kind == "string" and name not in texts]
+    rest = [name for name in rows.columns if name not in ("loaded_at", *others)]
+    # Each text after its length, so that different rows never join to the same text.
+    sized = [F.coalesce(F.concat(F.octet_length(name).cast("string"), F.lit(":"), name), F.lit("-")) for name in others]
+    digest = F.unhex(F.md5(F.concat(F.lit(""), *sized)))
+    return rows.select(*rest, digest.alias("_texts")).groupBy(*rest, "_texts").agg(F.count(F.lit(1)).alias("copies")).drop("_texts")
 
 
 def deduplicated_budget_series(stg_credits: DataFrame, stg_pdf: DataFrame) -> DataFrame:
@@ -23,9 +32,9 @@ def deduplicated_budget_series(stg_credits: DataFrame, stg_pdf: DataFrame) -> Da
     the fact does. The sums of all sources stand side by side in one row
     before one of them is chosen, so the lines are read once.
     """
-    lines = _distinct(stg_credits).select(
+    lines = _distinct(stg_credits, "data_source").select(
         "fiscal_year", F.col("org_id").alias("inciso"), "data_source", F.col("monto_vigente").alias("credito"), F.coalesce("monto_ejecutado", F.lit(0.0)).alias("ejecucion"), "copies"
-    ).unionByName(_distinct(stg_pdf).select("fiscal_year", "inciso", "data_source", F.col("monto").alias("credito"), F.lit(0.0).alias("ejecucion"), "copies"))
+    ).unionByName(_distinct(stg_pdf, "data_source").select("fiscal_year", "inciso", "data_source", F.col("monto").alias("credito"), F.lit(0.0).alias("ejecucion"), "copies"))
     of = {source: F.col("data_source") == source for source in SOURCE_ORDER}
     sums = [
         F.struct(
@@ -56,7 +65,7 @@ def programme_change_drivers(stg_credits: DataFrame) -> DataFrame:
     A missing amount counts as 0 and a missing programme name is a programme.
     """
     rank = F.array_position(F.array(*map(F.lit, SOURCE_ORDER)), F.col("data_source"))
-    sums = _distinct(stg_credits).groupBy("fiscal_year", F.col("org_id").alias("inciso"), "programa", rank.alias("rank")).agg(F.sum(F.coalesce("monto_vigente", F.lit(0.0))).alias("credit"))
+    sums = _distinct(stg_credits, "data_source", "programa").groupBy("fiscal_year", F.col("org_id").alias("inciso"), "programa", rank.alias("rank")).agg(F.sum(F.coalesce("monto_vigente", F.lit(0.0))).alias("credit"))
     agency_year = Window.partitionBy("fiscal_year", "inciso")
     kept = sums.withColumn("first", F.min("rank").over(agency_year)).filter("rank = first")
     none = F.lit(None).cast("double")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from erario.operators import marts
+from erario.operators import marts, single_source
 from erario.plans.models import models_from_dir
 
 
@@ -14,6 +14,15 @@ def _keys(df) -> str:
     return " ".join(a + b for a, b in re.findall(r"hashpartitioning\((.*)|Aggregate\(keys=\[(.*?)\]", plan))
 
 
+def test_equal_lines_are_found_without_grouping_by_their_texts(spark, sf_odd):
+    m = models_from_dir(spark, sf_odd)
+    series = _keys(single_source.deduplicated_budget_series(m.stg_budget_credits, m.stg_pdf_extractions))
+    drivers = _keys(single_source.programme_change_drivers(m.stg_budget_credits))
+    assert "monto_vigente" in series and "monto_vigente" in drivers
+    for text in ("org_nombre", "ue_nombre", "area_programatica", "tipo_gasto", "pdf_source_file"):
+        assert text not in series and text not in drivers
+
+
 def test_previous_values_shuffle_no_line_group_id(spark, sf_odd):
     m = models_from_dir(spark, sf_odd)
     lines = marts.previous_values(m.int_budget_unified)
