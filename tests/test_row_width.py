@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from erario.operators import marts, single_source
 from erario.plans.models import models_from_dir
 
@@ -23,6 +25,12 @@ def test_equal_lines_are_found_without_grouping_by_their_texts(spark, sf_odd):
         assert text not in series and text not in drivers
 
 
+def test_lines_whose_texts_only_join_alike_stay_apart(spark):
+    texts = [("a", "b"), ("a", "b"), ("ab", ""), ("", "ab"), ("ab", None), (None, "ab"), ("1:a", "b"), ("a1:b", None), (None, None), ("-", None)]
+    rows = spark.createDataFrame([(1, *t) for t in texts], "n long, x string, y string").withColumn("loaded_at", F.current_timestamp())
+    assert sorted(r["copies"] for r in single_source._distinct(rows).collect()) == [1] * 8 + [2]
+
+
 def test_previous_values_shuffle_no_line_group_id(spark, sf_odd):
     m = models_from_dir(spark, sf_odd)
     lines = marts.previous_values(m.int_budget_unified)
