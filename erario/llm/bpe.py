@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,13 +70,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
 
     NULL counts as the empty text, which has no ids. Rows are kept as they
     are, repeated ones too; an existing column named ``ids`` is replaced.
+    Ids stay in flat arrays of four bytes each: as Python numbers, those of
+    one batch would take about ten times the memory.
     """
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = vocabulary.encoder()
         for texts in batches:
-            yield pd.Series([encode_text(encoder, t or "").astype(np.int32) for t in texts], dtype=object)
+            lists = [encode_text(encoder, t.as_py() or "").astype(np.int32, copy=False) for t in texts]
+            ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *lists]))
 
     return docs.withColumn(ids, encoded(F.col(text)))
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from erario.llm import bpe
@@ -54,3 +57,33 @@ def test_roundtrip_of_odd_rows(spark, vocabulary):
 
 def test_empty_table(spark, vocabulary):
     assert bpe.roundtrip(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0
+
+
+class PeakMemory:
+    """Stands for a vocabulary and its encoder: every id of a text is the worker's peak memory in KB until then."""
+
+    joins = False
+
+    def encoder(self):
+        with open("/proc/self/clear_refs", "w") as peak:
+            peak.write("5")
+        return self
+
+    def encode(self, text):
+        with open("/proc/self/status") as status:
+            return np.full(2_000, int(re.search(r"VmHWM:\s+(\d+)", status.read())[1]), dtype=np.uint32)
+
+
+def test_ids_of_a_batch_take_few_bytes_each(spark):
+    docs = spark.range(0, 10_001, numPartitions=1).select(F.lit("made up").alias("text"))  # a whole batch, and a text after it
+    peaks = bpe.encode(docs, PeakMemory()).select(F.size("ids").alias("n"), F.element_at("ids", 1).alias("kb"))
+    got = peaks.agg(F.min("n"), F.max("n"), F.max("kb") - F.min("kb")).first()
+    assert got[0] == got[1] == 2_000
+    assert got[2] * 1024 < 20 * 20_000_000  # 20 million ids
+
+
+def test_ids_of_odd_rows(spark, vocabulary):
+    texts = [None, "", "<|endoftext|> tail", "word " * 20_000, "日本語"]
+    got = bpe.encode(spark.createDataFrame(list(enumerate(texts)), "n int, text string"), vocabulary).orderBy("n").collect()
+    library = Tokenizer.from_file(FILE)
+    assert [r["ids"] for r in got] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
