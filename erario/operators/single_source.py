@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: Yearly files before the summary, credit files before documents.
 SOURCE_ORDER = ("credits_2011_2019", "credits_2021", "credits_2020_resumen", "pdf_extraction")
+#: Lines that one task groups, which takes it some 200 MB.
+TASK_LINES = 500_000
 
 
 def _distinct(rows: DataFrame, *texts: str) -> DataFrame:
@@ -16,13 +19,20 @@ def _distinct(rows: DataFrame, *texts: str) -> DataFrame:
 
     Of the text columns only ``texts`` are kept. The others are compared by
     a 128-bit digest, so that a row takes little memory while it is grouped.
+    Tables too large for the session's shuffle partitions are dealt over more,
+    so that the memory of a task doesn't grow with them.
     """
     others = [name for name, kind in rows.dtypes if kind == "string" and name not in texts]
     rest = [name for name in rows.columns if name not in ("loaded_at", *others)]
     # Each text after its length, so that different rows never join to the same text.
     sized = [F.coalesce(F.concat(F.octet_length(name).cast("string"), F.lit(":"), name), F.lit("-")) for name in others]
     digest = F.unhex(F.md5(F.concat(F.lit(""), *sized)))
-    return rows.select(*rest, digest.alias("_texts")).groupBy(*rest, "_texts").agg(F.count(F.lit(1)).alias("copies")).drop("_texts")
+    narrow = rows.select(*rest, digest.alias("_texts"))
+    tasks = math.ceil(rows.count() / TASK_LINES)
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        # Not by the texts that are kept: one may be the same in all lines, and Spark leaves constants out when it groups.
+        narrow = narrow.repartition(tasks, *(name for name, kind in narrow.dtypes if kind != "string"))
+    return narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("copies")).drop("_texts")
 
 
 def deduplicated_budget_series(stg_credits: DataFrame, stg_pdf: DataFrame) -> DataFrame:

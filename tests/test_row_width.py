@@ -31,6 +31,14 @@ def test_lines_whose_texts_only_join_alike_stay_apart(spark):
     assert sorted(r["copies"] for r in single_source._distinct(rows).collect()) == [1] * 8 + [2]
 
 
+def test_large_tables_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(single_source, "TASK_LINES", 10)
+    rows = spark.range(200).select((F.col("id") % 150).alias("n"), (F.col("id") % 3).cast("string").alias("x"), F.lit("a").alias("source"), F.current_timestamp().alias("loaded_at"))
+    once = single_source._distinct(rows, "source").drop("source")
+    assert once.rdd.getNumPartitions() == 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(tuple, once.collect())) == [(n, 2 if n < 50 else 1) for n in range(150)]
+
+
 def test_previous_values_shuffle_no_line_group_id(spark, sf_odd):
     m = models_from_dir(spark, sf_odd)
     lines = marts.previous_values(m.int_budget_unified)
