@@ -15,8 +15,12 @@ from erario.operators.extraction import AGENCY_RANGE, type_extractions, with_onl
 
 
 def with_official_credit(stg_pdf: DataFrame, official: DataFrame) -> DataFrame:
-    """Staged records with the official credit of their agency and year (NULL where there is none) and whether they exceed it."""
-    joined = stg_pdf.join(official, ["inciso", "fiscal_year"], "left")
+    """Staged records with the official credit of their agency and year (NULL where there is none) and whether they exceed it.
+
+    ``official`` has one row per agency and year, so it goes to every task;
+    dealt by these few keys, the records of one would pile up in one task.
+    """
+    joined = stg_pdf.join(F.broadcast(official), ["inciso", "fiscal_year"], "left")
     return joined.withColumn("implausible", F.coalesce(F.col("monto") > F.col("official_credit"), F.lit(False)))
 
 

@@ -233,7 +233,9 @@ def agency_name_resolution(spark: SparkSession, root: str) -> DataFrame:
 def extraction_plausibility_run(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many of its amounts exceed all that their agency was given that year; stores those records with the official credit."""
     m = BudgetModels(RawTables(spark, root))
-    checked = recovery.with_official_credit(m.stg_pdf_extractions, single_source.official_credit(m.stg_budget_credits, m.stg_pdf_extractions))
+    ensure_checkpoint_dir(spark)
+    official = single_source.official_credit(m.stg_budget_credits, m.stg_pdf_extractions).checkpoint(eager=True)  # small, and used twice
+    checked = recovery.with_official_credit(m.stg_pdf_extractions, official)
     lake_table(spark, root, "implausible_extractions").replace(checked.filter("implausible").drop("implausible"))
     return recovery.document_plausibility(checked)
 

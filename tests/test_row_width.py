@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from erario.operators import marts, single_source
+from erario.operators import marts, recovery, single_source
 from erario.plans.models import models_from_dir
 
 
@@ -39,6 +39,19 @@ def test_large_tables_are_grouped_by_more_tasks(spark, monkeypatch):
     assert sorted(map(tuple, once.collect())) == [(n, 2 if n < 50 else 1) for n in range(150)]
 
 
+def test_records_are_not_dealt_by_agency_and_year(spark):
+    records = spark.createDataFrame([(1, 2020, 5.0), (1, 2020, 7.0), (2, 2020, 1.0), (None, 2020, 1.0)], "inciso long, fiscal_year long, monto double")
+    official = spark.createDataFrame([(1, 2020, 6.0)], "inciso long, fiscal_year long, official_credit double").groupBy("inciso", "fiscal_year").agg(F.sum("official_credit").alias("official_credit"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = recovery.with_official_credit(records, official)
+        assert "SortMergeJoin" not in checked._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r["monto"], r["implausible"]) for r in checked.collect()) == [(1.0, False), (1.0, False), (5.0, False), (7.0, True)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_previous_values_shuffle_no_line_group_id(spark, sf_odd):
     m = models_from_dir(spark, sf_odd)
     lines = marts.previous_values(m.int_budget_unified)
